@@ -115,8 +115,8 @@ def pyramid(points: DataFrame, zooms: list[Zoom]) -> DataFrame:
                            for z in rolled])
         expanded = base.select("*", F.explode(shifts).alias("_z")).select(
             F.col("_z.zoom").alias("zoom"),
-            F.shiftright("cell_row", F.col("_z.shift")).alias("cell_row"),
-            F.shiftright("cell_col", F.col("_z.shift")).alias("cell_col"),
+            F.expr("shiftright(cell_row, _z.shift)").alias("cell_row"),
+            F.expr("shiftright(cell_col, _z.shift)").alias("cell_col"),
             "n", "height_sum")
         parts.append(expanded.groupBy("zoom", "cell_row", "cell_col")
                      .agg(F.sum("n").alias("n"), F.sum("height_sum").alias("height_sum")))
