@@ -121,16 +121,26 @@ def pyramid(points: DataFrame, zooms: list[Zoom]) -> DataFrame:
         parts.append(expanded.groupBy("zoom", "cell_row", "cell_col")
                      .agg(F.sum("n").alias("n"), F.sum("height_sum").alias("height_sum")))
     if direct:
-        cells = F.array(*[F.struct(
-            F.lit(z.zoom).alias("zoom"),
-            cell_index(F.col("latitude"), LAT_ORIGIN, z.lat_step, z.n_rows).alias("cell_row"),
-            cell_index(F.col("longitude"), LON_ORIGIN, z.lon_step, z.n_cols).alias("cell_col"))
-            for z in direct])
-        exploded = points.select("height", F.explode(cells).alias("_c")).select("_c.*", "height")
-        parts.append(cell_totals(exploded, ("zoom", "cell_row", "cell_col")))
+        parts.append(cell_totals(zoom_cells(points, direct), ("zoom", "cell_row", "cell_col")))
     totals = parts[0]
     for part in parts[1:]:
         totals = totals.unionByName(part)
+    return with_centres(totals, zooms)
+
+
+def zoom_cells(points: DataFrame, zooms: list[Zoom]) -> DataFrame:
+    """Each point once per zoom, with that zoom's cell: zoom, cell_row,
+    cell_col and height."""
+    cells = F.array(*[F.struct(
+        F.lit(z.zoom).alias("zoom"),
+        cell_index(F.col("latitude"), LAT_ORIGIN, z.lat_step, z.n_rows).alias("cell_row"),
+        cell_index(F.col("longitude"), LON_ORIGIN, z.lon_step, z.n_cols).alias("cell_col"))
+        for z in zooms])
+    return points.select("height", F.explode(cells).alias("_c")).select("_c.*", "height")
+
+
+def with_centres(totals: DataFrame, zooms: list[Zoom]) -> DataFrame:
+    """Per-zoom cell totals (n, height_sum) with the cell's centre and mean."""
     steps = F.array(*[F.struct(F.lit(z.zoom).alias("zoom"), F.lit(z.lat_step).alias("lat_step"),
                                F.lit(z.lon_step).alias("lon_step")) for z in zooms])
     step_of = F.filter(steps, lambda s: s["zoom"] == F.col("zoom"))[0]

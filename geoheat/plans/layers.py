@@ -266,3 +266,9 @@ MARKER_RADIUS_SQL = with_ctes(CITIES_CTE, body="""
 , l AS (SELECT country, CAST(sum(population) AS BIGINT) AS population FROM valid_cities GROUP BY country)
 SELECT country, population,
        CASE WHEN population < 0 THEN 0.0 ELSE sqrt(population) * 20 END AS radius FROM l""")
+
+
+def city_layer_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The four city levels computed without storing them: the valid detail
+    rows and the three layers from one grouping-set aggregation."""
+    return layers.city_layers(_valid(spark, root))
