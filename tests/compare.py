@@ -40,8 +40,13 @@ def _rows(df: pd.DataFrame, columns) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6)) if isinstance(v, float)
-                 else (1, str(v)) for v in row)
+    def one(v):
+        if v is None:
+            return (0, 0.0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, round(float(v), 6), "")
+        return (2, 0.0, str(v))
+    return tuple(one(v) for v in row)
 
 
 def _same(a, b, rel=1e-9):
