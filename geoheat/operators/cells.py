@@ -59,16 +59,19 @@ def cell_value(col: str, kind: str) -> Column:
     return F.col(col).cast("string")
 
 
-def to_cells(rows: DataFrame, family: str, fields: dict[str, tuple[str, str]]) -> DataFrame:
+def to_cells(rows: DataFrame, family: str, fields: dict[str, tuple[str, str]],
+             keep: Sequence[str] = ()) -> DataFrame:
     """Export keyed rows as cells: one text cell per field.
 
     ``fields`` maps each qualifier to (column, kind) with kind 'text',
-    'integer' or 'double'. NULL fields give no cell.
+    'integer' or 'double'. NULL fields give no cell. ``keep`` names columns
+    to carry onto every cell, such as the table name.
     """
     values = [F.struct(F.lit(q).alias("qualifier"), cell_value(c, kind).alias("value"))
               for q, (c, kind) in fields.items()]
-    return (rows.select("row_key", F.explode(F.array(*values)).alias("_cell"))
-            .select("row_key", F.lit(family).alias("family"), "_cell.qualifier", "_cell.value")
+    return (rows.select(*keep, "row_key", F.explode(F.array(*values)).alias("_cell"))
+            .select(*keep, "row_key", F.lit(family).alias("family"), "_cell.qualifier",
+                    "_cell.value")
             .where(F.col("value").isNotNull()))
 
 

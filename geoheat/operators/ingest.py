@@ -49,6 +49,17 @@ def _city_values(parts: Column) -> list[Column]:
     ]
 
 
+def typed_columns(values: list[Column]) -> Column:
+    """Produce parsed values as the columns of a one-row generator.
+
+    A filter on columns computed by a projection is pushed below it with
+    the expressions copied into every predicate, so each line would be cut
+    and read again for every condition. Columns made by a generator stay
+    put: filters on them run above it, on values computed once per line.
+    """
+    return F.inline(F.array(F.struct(*values)))
+
+
 def load_cities(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the seven fields of every city line and drop header lines.
 
@@ -59,7 +70,7 @@ def load_cities(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     parts = F.col(_PARTS)
     return (_with_parts(lines)
             .where(~is_header(parts))
-            .select(*keep, *_city_values(parts)))
+            .select(*keep, typed_columns(_city_values(parts))))
 
 
 def with_population(cities: DataFrame) -> DataFrame:
@@ -117,8 +128,8 @@ def load_elevation(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     numbers. Further pieces are ignored.
     """
     parts = F.col(_PARTS)
-    return _with_parts(lines).select(
-        *keep, *[to_double(piece(parts, i)).alias(c) for i, c in enumerate(ELEVATION_COLUMNS)])
+    return _with_parts(lines).select(*keep, typed_columns(
+        [to_double(piece(parts, i)).alias(c) for i, c in enumerate(ELEVATION_COLUMNS)]))
 
 
 def _elevation_rules() -> list[tuple[str, Column]]:

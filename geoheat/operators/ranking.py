@@ -54,17 +54,26 @@ def key_text_positions(keys: DataFrame, key: str = "bucket") -> DataFrame:
     return keys.select(key, (F.row_number().over(w) - 1).cast("int").alias("position"))
 
 
-def number_rows(df: DataFrame, order: Sequence[Column | str], ordinal: str = "ordinal") -> DataFrame:
-    """Add a gap-free 0-based ``ordinal`` in the given total order.
-
-    No row goes through a single task: rows are range-partitioned on the
-    order and sorted within each partition; each row takes its position in
-    its partition, and a per-partition offset (one row per partition,
-    broadcast) makes the numbers global. The ranged rows are checkpointed
-    first so both uses see the same sampled range bounds. An empty order
-    numbers a stored table in its scan order.
+# Per-(partition, group) offsets are broadcast below this many rows.
+OFFSET_BROADCAST_ROWS = 100_000
+
+
+def number_rows(df: DataFrame, order: Sequence[Column | str], ordinal: str = "ordinal",
+                partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add a gap-free 0-based ``ordinal`` in the given total order, restarting
+    at 0 in each group of ``partition_by``.
+
+    No row goes through a single task: rows are range-partitioned on
+    (groups, order) and sorted within each partition; each row takes its
+    position in its partition, and an offset per (partition, group) makes
+    the numbers global. The offsets table has at most one row per partition
+    plus one per group, and is broadcast only below
+    ``OFFSET_BROADCAST_ROWS`` rows. The ranged rows are checkpointed first
+    so every use sees the same sampled range bounds. An empty order and no
+    groups numbers a stored table in its scan order.
     """
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    groups = list(partition_by)
+    cols = [F.col(c) for c in groups] + [F.col(c) if isinstance(c, str) else c for c in order]
     if cols:
         ensure_checkpoint_dir(df.sparkSession)
         ranged = (df.repartitionByRange(*cols).sortWithinPartitions(*cols)
@@ -77,16 +86,24 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], ordinal: str = "or
         # checkpoint is needed.
         ranged = (df.withColumn("_part", F.spark_partition_id())
                   .withColumn("_mid", F.monotonically_increasing_id()))
-    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    # One row per partition of ``ranged``: bounded by the partition count.
-    return (ranged.join(F.broadcast(offsets), "_part", "inner")
-            .withColumn(ordinal, (F.coalesce("_offset", F.lit(0)) + local).cast("bigint"))
-            .drop("_part", "_mid", "_offset"))
+    ranged = ranged.withColumn(
+        "_local", F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    sizes = ranged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_size"),
+                                                  F.min("_local").alias("_first"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    # Offsets take their own column names, so the join below is not a self-join.
+    keys = ["_part", *groups]
+    renamed = {k: f"_o{i}" for i, k in enumerate(keys)}
+    offsets = sizes.select(*[F.col(k).alias(renamed[k]) for k in keys], "_first",
+                           F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    if not groups or offsets.count() <= OFFSET_BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
+    cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
+    joined = ranged.join(offsets, cond, "inner")
+    return joined.select(
+        *df.columns,
+        (F.col("_offset") + F.col("_local") - F.col("_first")).cast("bigint").alias(ordinal))
 
 
 def row_keys(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:

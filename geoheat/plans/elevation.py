@@ -172,9 +172,10 @@ def build_pyramid(lines: DataFrame, zoom_table: DataFrame, out: str) -> DataFram
     """The elevation build, writing under ``out``:
 
     * one table per zoom, named as in the zoom table, replaced as a whole;
-    * ``grid_cells/table_name=<table>``: each table as cells with qualifiers
-      latitude, longitude and hauteur (the height sum), keyed ROW0, ROW1, ...
-      in (cell_row, cell_col) order.
+    * ``grid_cells``: every zoom table as cells with qualifiers latitude,
+      longitude and hauteur (the height sum), keyed ROW0, ROW1, ... in
+      (cell_row, cell_col) order within each table, partitioned by
+      table_name.
 
     Points are parsed and aggregated once at the finest zoom; coarser zooms
     roll up from those cells. Returns every zoom as stored.
@@ -184,16 +185,17 @@ def build_pyramid(lines: DataFrame, zoom_table: DataFrame, out: str) -> DataFram
     zooms = tables.zoom_list(zoom_table)
     points = ingest.valid_elevation(ingest.load_elevation(lines))
     rows = grid.pyramid(points, zooms).checkpoint(eager=True)
-    written_at = datetime.datetime.now(datetime.timezone.utc)
     for z in zooms:
-        path = f"{out}/{z.table_name}"
-        write_table(rows.where(F.col("zoom") == z.zoom).drop("zoom"), path)
-        keyed = ranking.row_keys(spark.read.parquet(path), ["cell_row", "cell_col"])
-        cells = to_cells(keyed, GRID_FAMILY, {
-            "latitude": ("latitude", "double"), "longitude": ("longitude", "double"),
-            HEIGHT_QUALIFIER: ("height_sum", "double")})
-        write_table(cells.withColumn("written_at", F.lit(written_at).cast("timestamp")),
-                    f"{out}/grid_cells/table_name={z.table_name}")
+        write_table(rows.where(F.col("zoom") == z.zoom).drop("zoom"), f"{out}/{z.table_name}")
+    names = F.create_map(*[F.lit(x) for z in zooms for x in (z.zoom, z.table_name)])
+    keyed = ranking.number_rows(rows, ["cell_row", "cell_col"], partition_by=["zoom"])
+    keyed = keyed.withColumn("row_key", F.concat(F.lit("ROW"), F.col("ordinal").cast("string")))
+    cells = to_cells(keyed.withColumn("table_name", names[F.col("zoom")]), GRID_FAMILY, {
+        "latitude": ("latitude", "double"), "longitude": ("longitude", "double"),
+        HEIGHT_QUALIFIER: ("height_sum", "double")}, keep=("table_name",))
+    written_at = F.lit(datetime.datetime.now(datetime.timezone.utc)).cast("timestamp")
+    write_table(cells.withColumn("written_at", written_at), f"{out}/grid_cells",
+                partition_by=["table_name"])
     return stored_pyramid(spark, zooms, out)
 
 

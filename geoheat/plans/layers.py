@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoheat.operators import ingest, layers, markers, ranking
-from geoheat.operators.cells import to_cells
+from geoheat.operators.cells import cell_value, to_cells
 from geoheat.plans.cities import _valid
 from geoheat.plans.sql import CITIES_CTE, with_ctes
 from geoheat.schemas import ALL_QUALIFIERS, CITY_FAMILY, CITY_TABLES, KEY_QUALIFIERS, PALETTE
@@ -105,37 +105,54 @@ def build_city_layers(lines: DataFrame, out: str) -> DataFrame:
 
     * ``cities_all``: the valid detail rows, repeats kept;
     * ``cities_country``, ``cities_region``, ``cities_city``: the layers;
-    * ``layer_cells/table_name=<table>``: each table as text cells keyed
-      ROW0, ROW1, ...
-
-    Each table is replaced as a whole. The lines are parsed once: the
-    layers are aggregated from the stored detail table with grouping sets
-    (one scan, one shuffle). Returns the four levels read back, and logs
-    the row count of each level.
+    * ``layer_cells``: every table as text cells keyed ROW0, ROW1, ...
+      within the table, partitioned by table_name.
+
+    Each table is replaced as a whole. The lines are parsed once; the layers
+    are aggregated from the stored detail table with grouping sets (one scan,
+    one shuffle), and the three layers are numbered in key order together,
+    restarting at ROW0 per table. Returns the four levels read back, and
+    logs the row count of each level.
     """
     spark = lines.sparkSession
     ensure_checkpoint_dir(spark)
     valid = ingest.valid_cities(ingest.load_cities(lines)).select(*DETAIL_COLUMNS)
-    write_table(valid, f"{out}/{CITY_TABLES['all']}")
-    detail = spark.read.parquet(f"{out}/{CITY_TABLES['all']}")
+    detail_path = f"{out}/{CITY_TABLES['all']}"
+    write_table(valid, detail_path)
+    detail = spark.read.parquet(detail_path)
 
     levels = layers.aggregate_levels(detail).checkpoint(eager=True)
     counts = {r.level: r.n for r in levels.groupBy("level").agg(
         F.sum(F.when(F.col("level") == "all", F.col("n_rows")).otherwise(1)).alias("n")).collect()}
     log.info("city layer row counts: %s", counts)
+    keyed_levels = levels.where(F.col("level") != "all")
     for level in layers.LEVELS:
-        write_table(levels.where(F.col("level") == level).select(
+        write_table(keyed_levels.where(F.col("level") == level).select(
             level, "population", "latitude", "longitude"), f"{out}/{CITY_TABLES[level]}")
 
-    written_at = datetime.datetime.now(datetime.timezone.utc)
-    _export_cells(spark, f"{out}/{CITY_TABLES['all']}", CITY_TABLES["all"], None,
-                  {ALL_QUALIFIERS[c]: (c, _kind(c)) for c in DETAIL_COLUMNS}, out, written_at)
-    for level in layers.LEVELS:
-        fields = {KEY_QUALIFIERS[level]: (level, "text"),
-                  "population": ("population", "integer"),
-                  "latitude": ("latitude", "double"), "longitude": ("longitude", "double")}
-        _export_cells(spark, f"{out}/{CITY_TABLES[level]}", CITY_TABLES[level], [level],
-                      fields, out, written_at)
+    written_at = F.lit(datetime.datetime.now(datetime.timezone.utc)).cast("timestamp")
+    detail_cells = to_cells(
+        _with_row_key(ranking.number_rows(detail, order=[])), CITY_FAMILY,
+        {ALL_QUALIFIERS[c]: (c, _kind(c)) for c in DETAIL_COLUMNS}
+    ).withColumn("table_name", F.lit(CITY_TABLES["all"]))
+    key = F.coalesce("country", "region", "city")
+    numbered = _with_row_key(ranking.number_rows(
+        keyed_levels.withColumn("key", key), ["key"], partition_by=["level"]))
+    table_of = F.create_map(*[F.lit(x) for lv in layers.LEVELS for x in (lv, CITY_TABLES[lv])])
+    qualifier_of = F.create_map(*[F.lit(x) for lv in layers.LEVELS
+                                  for x in (lv, KEY_QUALIFIERS[lv])])
+    layer_cells = (numbered.select(
+        table_of[F.col("level")].alias("table_name"), "row_key",
+        F.explode(F.array(
+            F.struct(qualifier_of[F.col("level")].alias("qualifier"), F.col("key").alias("value")),
+            *[F.struct(F.lit(q).alias("qualifier"), cell_value(c, k).alias("value"))
+              for q, (c, k) in {"population": ("population", "integer"),
+                                "latitude": ("latitude", "double"),
+                                "longitude": ("longitude", "double")}.items()])).alias("_c"))
+        .select("table_name", "row_key", F.lit(CITY_FAMILY).alias("family"), "_c.qualifier",
+                "_c.value").where(F.col("value").isNotNull()))
+    cells = detail_cells.unionByName(layer_cells).withColumn("written_at", written_at)
+    write_table(cells, f"{out}/layer_cells", partition_by=["table_name"])
     return stored_city_layers(spark, out)
 
 
@@ -143,21 +160,7 @@ def _kind(column: str) -> str:
     return {"population": "integer", "latitude": "double", "longitude": "double"}.get(column, "text")
 
 
-def _export_cells(spark, table_path, table_name, order, fields, out, written_at) -> None:
-    """Write one stored table as cells under layer_cells/table_name=<name>.
-
-    Keyed tables are numbered in key order; the detail table, which has no
-    key, is numbered in its stored order, which needs no shuffle.
-    """
-    rows = spark.read.parquet(table_path)
-    keyed = ranking.row_keys(rows, order) if order else _stored_order_keys(rows)
-    cells = to_cells(keyed, CITY_FAMILY, fields).withColumn(
-        "written_at", F.lit(written_at).cast("timestamp"))
-    write_table(cells, f"{out}/layer_cells/table_name={table_name}")
-
-
-def _stored_order_keys(rows: DataFrame) -> DataFrame:
-    numbered = ranking.number_rows(rows, order=[])
+def _with_row_key(numbered: DataFrame) -> DataFrame:
     return numbered.withColumn("row_key", F.concat(F.lit("ROW"), F.col("ordinal").cast("string")))
 
 
