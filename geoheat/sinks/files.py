@@ -41,11 +41,17 @@ def write_text(df: DataFrame, path: str, columns: Sequence[str | Column] | None
 
 
 def _with_heading(lines: DataFrame, heading: str) -> DataFrame:
-    """The heading's one partition comes first, so a later ``coalesce(1)``
-    writes it above the rows, which keep their order."""
+    """The heading above the rows, which keep their order.
+
+    Row ids follow the current partition order, and one sort on (heading
+    first, id) puts the heading on top; the output is bounded, as
+    ``single_file`` requires.
+    """
     spark = lines.sparkSession
-    head = spark.createDataFrame([(heading,)], "value string")
-    return head.union(lines)
+    head = spark.createDataFrame([(heading, 0, 0)], "value string, _o int, _i bigint")
+    body = lines.select("value", F.lit(1).alias("_o"),
+                        F.monotonically_increasing_id().alias("_i"))
+    return head.unionByName(body).orderBy("_o", "_i").select("value")
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -18,7 +18,7 @@ def read_lines(spark: SparkSession, path: str, encoding: str | None = None) -> D
         df = spark.read.text(path).withColumnRenamed("value", "line")
     else:
         df = (spark.read.option("encoding", encoding).option("sep", "\u0000")
-              .option("quote", "").option("escape", "").option("comment", None)
+              .option("quote", "").option("escape", "")
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false")
               .schema("line string").csv(path))
