@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from geoheat.operators import cells as cell_ops
 from geoheat.operators import markers, ranking
 from geoheat.plans.layers import _class_sql, _colour_sql
-from geoheat.plans.sql import CURRENT_CELLS_CTE, _double, with_ctes
+from geoheat.plans.sql import CITIES_CTE, CURRENT_CELLS_CTE, _double, with_ctes
 from geoheat.schemas import CITY_FAMILY, GRID_FAMILY, HEIGHT_QUALIFIER
 from geoheat.session import output_root
 from geoheat.sinks.files import write_json_lines
@@ -213,3 +213,58 @@ def elevation_markers(spark: SparkSession, root: str) -> DataFrame:
 
 ELEVATION_MARKERS_SQL = with_ctes(CURRENT_CELLS_CTE, body=_markers_sql(
     "elevation_1", "grid", [], HEIGHT_QUALIFIER))
+
+
+# --- drift between stored and recomputed layers -----------------------------------
+
+def layer_drift(stored_layer: DataFrame, fresh: DataFrame, key: str, stored_key: str) -> DataFrame:
+    """Stored layer rows beside the freshly computed ones, matched by key.
+
+    status is 'current' when population and position agree (positions to
+    1e-9 degrees), 'stale' when they differ, 'not_stored' for a key only in
+    the fresh layer and 'not_in_input' for a stored key the input no longer
+    gives. The fresh layer has one row per key; a stored key repeated over
+    rows gives one output row per stored row. Both sides are layer-sized.
+    """
+    s = stored_layer.select("row_key", F.col(stored_key).alias(key),
+                            F.col("population").alias("stored_population"),
+                            F.col("latitude").alias("stored_latitude"),
+                            F.col("longitude").alias("stored_longitude"))
+    f = fresh.select(key, "population", "latitude", "longitude")
+    joined = s.join(f, key, "full_outer")
+    same = ((F.col("stored_population") == F.col("population"))
+            & (F.abs(F.col("stored_latitude") - F.col("latitude")) <= 1e-9)
+            & (F.abs(F.col("stored_longitude") - F.col("longitude")) <= 1e-9))
+    status = (F.when(F.col("row_key").isNull(), "not_stored")
+              .when(F.col("population").isNull() & F.col("latitude").isNull(), "not_in_input")
+              .when(F.coalesce(same, F.lit(False)), "current").otherwise("stale"))
+    return joined.select(key, "row_key", "stored_population", "population",
+                         (F.col("population") - F.col("stored_population")).alias("population_diff"),
+                         "stored_latitude", "latitude", "stored_longitude", "longitude",
+                         status.alias("status"))
+
+
+def stored_layer_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The stored country layer against the one the city lines give today."""
+    from geoheat.plans.layers import country_layer
+    stored_layer = read_layer(_current(spark, root), "cities_country", "pays")
+    return layer_drift(stored_layer, country_layer(spark, root), "country", "pays")
+
+
+STORED_LAYER_DRIFT_SQL = with_ctes(CURRENT_CELLS_CTE, CITIES_CTE, body=_rebuilt_sql(
+    "cities_country", "layer", ["pays"], ["population", "latitude", "longitude"]).replace(
+    "\nSELECT * FROM t ", "\n, s AS (SELECT * FROM t ") + """)
+, f AS (
+  SELECT country, CAST(sum(population) AS BIGINT) AS population, avg(latitude) AS latitude,
+         avg(longitude) AS longitude
+  FROM valid_cities GROUP BY country
+)
+SELECT coalesce(s.pays, f.country) AS country, s.row_key, s.population AS stored_population,
+       f.population, f.population - s.population AS population_diff,
+       s.latitude AS stored_latitude, f.latitude, s.longitude AS stored_longitude, f.longitude,
+       CASE WHEN s.row_key IS NULL THEN 'not_stored'
+            WHEN f.population IS NULL AND f.latitude IS NULL THEN 'not_in_input'
+            WHEN coalesce(s.population = f.population AND abs(s.latitude - f.latitude) <= 1e-9
+                          AND abs(s.longitude - f.longitude) <= 1e-9, false) THEN 'current'
+            ELSE 'stale' END AS status
+FROM s FULL OUTER JOIN f ON s.pays = f.country""")
