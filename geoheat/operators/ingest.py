@@ -68,9 +68,9 @@ def load_cities(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     seventh are ignored. ``keep`` names input columns to carry along.
     """
     parts = F.col(_PARTS)
-    return (_with_parts(lines)
-            .where(~is_header(parts))
-            .select(*keep, typed_columns(_city_values(parts))))
+    flagged = _with_parts(lines).select(
+        *keep, typed_columns([is_header(parts).alias("_header"), *_city_values(parts)]))
+    return flagged.where(~F.col("_header")).drop("_header")
 
 
 def with_population(cities: DataFrame) -> DataFrame:

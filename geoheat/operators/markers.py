@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoheat.functions.numbers import colour_class, colour_of, floored_max, marker_radius
+from geoheat.operators.ranking import thin_layer
 from geoheat.schemas import DEFAULT_CLASSES, DEFAULT_RADIUS_SCALE
 
 
@@ -33,6 +36,15 @@ def with_colour_class(layer: DataFrame, value: str = "population",
 
 
 def markers(layer: DataFrame, value: str = "population", classes: int = DEFAULT_CLASSES,
-            scale: float = DEFAULT_RADIUS_SCALE) -> DataFrame:
-    """Colour class, colour and radius of every point of a layer."""
+            scale: float = DEFAULT_RADIUS_SCALE, every: int = 1,
+            order: Sequence[Column | str] = ()) -> DataFrame:
+    """Colour class, colour and radius of the points of a layer.
+
+    With ``every`` above 1 the layer is first thinned to positions 0,
+    every, 2 * every, ... of ``order``; the maximum is taken after thinning.
+    """
+    if every > 1:
+        if not order:
+            raise ValueError("thinning needs an order")
+        layer = thin_layer(layer, order, every)
     return with_radius(with_colour_class(layer, value, classes), value, scale)

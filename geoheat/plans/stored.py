@@ -183,8 +183,8 @@ def city_markers(spark: SparkSession, root: str) -> DataFrame:
     """Markers of the stored city layer, thinned to every second row in
     (city, row_key) order before classes and radii are computed."""
     layer = _complete(read_layer(_current(spark, root), "cities_city", "city"))
-    thinned = ranking.thin_layer(layer, [F.col("city").asc_nulls_first(), F.col("row_key")], 2)
-    return markers.markers(thinned).select("row_key", "city", "latitude", "longitude",
+    order = [F.col("city").asc_nulls_first(), F.col("row_key")]
+    return markers.markers(layer, every=2, order=order).select("row_key", "city", "latitude", "longitude",
                                            "population", "colour_class", "colour", "radius")
 
 

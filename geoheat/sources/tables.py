@@ -96,3 +96,20 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 def lit_null(type_name: str):
     return F.lit(None).cast(type_name)
+
+
+# Stored tables of the build jobs by dataset and level: the city levels 0
+# (detail rows) to 3, and the elevation zooms.
+CITY_LEVEL_TABLES = {0: "cities_all", 1: "cities_country", 2: "cities_region", 3: "cities_city"}
+
+
+def stored_layer(spark: SparkSession, out: str, dataset: str, level: int) -> DataFrame:
+    """A layer stored by the build jobs under ``out``, chosen by dataset
+    ('cities' or 'elevation') and level (city level 0 to 3, or zoom)."""
+    if dataset == "cities":
+        name = CITY_LEVEL_TABLES[level]
+    elif dataset == "elevation":
+        name = f"elevation_{level}"
+    else:
+        raise ValueError("dataset must be 'cities' or 'elevation'")
+    return spark.read.parquet(f"{out.rstrip('/')}/{name}")

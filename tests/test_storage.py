@@ -129,3 +129,13 @@ def test_pyramid_build_cells_are_keyed_per_table(spark, data_dir, scratch_dir):
         lowest = table.orderBy("cell_row", "cell_col").first()
         assert (first.latitude, first.longitude, first.hauteur) == (
             lowest.latitude, lowest.longitude, lowest.height_sum)
+
+
+def test_stored_layers_are_read_by_dataset_and_level(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/sf0.001"
+    build_city_layers(tables.city_lines(spark, root), scratch_dir)
+    build_pyramid(tables.dem_lines(spark, root), tables.zoom_levels(spark, root), scratch_dir)
+    assert "country" in tables.stored_layer(spark, scratch_dir, "cities", 1).columns
+    assert tables.stored_layer(spark, scratch_dir, "elevation", 2).count() > 0
+    with pytest.raises(ValueError):
+        tables.stored_layer(spark, scratch_dir, "roads", 1)
