@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from geoheat.functions.parsing import (is_header, piece, pieces, text_field, to_double,
                                        to_long, trimmed_fields)
-from geoheat.schemas import (CITY_COLUMNS, CITY_LAT_BOUNDS, CITY_LON_BOUNDS,
-                             ELEVATION_COLUMNS, GLOBE_LAT_BOUNDS, GLOBE_LON_BOUNDS)
+from geoheat.schemas import (CITY_LAT_BOUNDS, CITY_LON_BOUNDS, ELEVATION_COLUMNS,
+                             GLOBE_LAT_BOUNDS, GLOBE_LON_BOUNDS)
 
 _PARTS = "_parts"
 
@@ -155,6 +155,3 @@ def valid_elevation_flag() -> Column:
     """True for a point the grids keep."""
     return _all_of(_elevation_rules())
 
-
-CITY_OUTPUT = list(CITY_COLUMNS)
-ELEVATION_OUTPUT = list(ELEVATION_COLUMNS)

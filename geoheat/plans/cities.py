@@ -8,7 +8,6 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from geoheat.functions.parsing import pieces, is_header
 from geoheat.operators import approx, ingest, ranking, stats
 from geoheat.plans.sql import CITIES_CTE, bucket_sql, width_sql, with_ctes
 from geoheat.session import new_run_dir, output_root
@@ -151,8 +150,7 @@ def profile_cities(lines: DataFrame, out: str) -> dict:
     input is read once.
     """
     counters = Observation("city_counters")
-    data = lines.withColumn("_parts", pieces(F.col("line"))).where(~is_header(F.col("_parts")))
-    typed = ingest.load_cities(data.drop("_parts"), keep=("line",)).observe(
+    typed = ingest.load_cities(lines, keep=("line",)).observe(
         counters, *stats.city_counter_columns())
     distinct = stats.distinct_populated_lines(typed.select("line"))
     write_text(distinct.orderBy("line"), out, columns=["line"])

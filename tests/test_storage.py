@@ -34,6 +34,7 @@ def test_table_is_replaced_as_a_whole(spark, scratch_dir):
 
 
 def test_read_lines_from_text_files(spark, scratch_dir):
+    # Made-up city files, one in UTF-8 and one in Latin-1.
     folder = f"{scratch_dir}/in"
     os.makedirs(folder)
     with open(f"{folder}/a.csv", "w", encoding="utf-8") as f:

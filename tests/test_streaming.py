@@ -86,6 +86,7 @@ def test_cells_stream_keeps_latest_version(spark, arriving, scratch_dir):
 
 
 def test_cells_stream_ignores_late_older_versions(spark, scratch_dir):
+    # Made-up cell writes: a newer value first, then an older one arriving late.
     t = datetime.datetime(2026, 3, 1)
     newer = [("t", "ROW0", "layer", "pays", "new", t + datetime.timedelta(days=1))]
     older = [("t", "ROW0", "layer", "pays", "old", t), ("t", "ROW1", "layer", "pays", "x", t)]
