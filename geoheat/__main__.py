@@ -3,10 +3,13 @@
     python -m geoheat city-layers   --input DATA --output OUT
     python -m geoheat pyramid       --input DATA --output OUT
     python -m geoheat query NAME    --input DATA --output OUT
+    python -m geoheat city-layers   --text FILES --output OUT [--encoding iso-8859-1]
+    python -m geoheat pyramid       --text FILES --zooms DATA --output OUT
 
-``DATA`` holds the input tables as ``<name>.parquet``. Build jobs write
-their tables under ``OUT``; ``query`` writes the query's rows as Parquet
-to ``OUT``, replacing it.
+``DATA`` holds the input tables as ``<name>.parquet``; ``--text`` reads raw
+comma-separated text files instead. Build jobs write their tables under
+``OUT``; ``query`` writes the query's rows as Parquet to ``OUT/NAME``,
+replacing it.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import inspect
 from geoheat.plans import cities, elevation, layers, stored, streams
 from geoheat.session import OUTPUT_DIR_CONF, build_session
 from geoheat.sources import tables
+from geoheat.sources.text import read_lines
 
 
 def _query_functions():
@@ -34,16 +38,26 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="geoheat")
     parser.add_argument("job", choices=["city-layers", "pyramid", "query"])
     parser.add_argument("name", nargs="?", help="query name, for 'query'")
-    parser.add_argument("--input", required=True)
+    parser.add_argument("--input", help="folder of input tables")
+    parser.add_argument("--text", help="raw text file or folder, instead of --input")
+    parser.add_argument("--encoding", default=None, help="encoding of --text files")
+    parser.add_argument("--zooms", help="folder holding zoom_levels.parquet, for --text")
     parser.add_argument("--output", required=True)
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if not (args.input or args.text) or (args.job == "query" and not args.input):
+        parser.error("give --input (or --text for a build job)")
     spark = build_session("geoheat", args.master, {OUTPUT_DIR_CONF: args.output})
+    text = read_lines(spark, args.text, args.encoding) if args.text else None
     if args.job == "city-layers":
-        layers.build_city_layers(tables.city_lines(spark, args.input), args.output)
+        lines = text if text is not None else tables.city_lines(spark, args.input)
+        layers.build_city_layers(lines, args.output)
     elif args.job == "pyramid":
-        elevation.build_pyramid(tables.dem_lines(spark, args.input),
-                                tables.zoom_levels(spark, args.input), args.output)
+        lines = text if text is not None else tables.dem_lines(spark, args.input)
+        zoom_root = args.zooms or args.input
+        if not zoom_root:
+            parser.error("the pyramid needs --zooms or --input for its zoom table")
+        elevation.build_pyramid(lines, tables.zoom_levels(spark, zoom_root), args.output)
     else:
         queries = _query_functions()
         if args.name not in queries:

@@ -137,9 +137,12 @@ def city_profile(spark: SparkSession, root: str) -> DataFrame:
     """Distinct lines carrying population text, written sorted as text to a
     new folder; the three city counters are reported from the same scan."""
     out = new_run_dir(output_root(spark), "city_profile")
-    counters = profile_cities(tables.city_lines(spark, root), out)
+    lines = tables.city_lines(spark, root)
+    counters = profile_cities(lines, out)
     log.info("city profile counters: %s", counters)
-    return spark.read.text(out).withColumnRenamed("value", "line")
+    # The rows as computed: a text file read back would split a line that
+    # holds a carriage return.
+    return stats.distinct_populated_lines(ingest.drop_header(lines))
 
 
 def profile_cities(lines: DataFrame, out: str) -> dict:

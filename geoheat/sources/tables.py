@@ -62,15 +62,16 @@ def zoom_list(zooms: DataFrame) -> list[Zoom]:
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table read as a stream of files arriving in its folder.
+    """A table read as a stream of files arriving under ``<name>.parquet``.
 
-    ``root`` may hold the table as ``<name>.parquet`` (a file or a folder of
-    files); new files matching that name are picked up as they arrive.
+    The table may be one Parquet file or a folder of part files. A glob
+    that matches exactly that name lets a file stream source take either:
+    a matched folder is listed, a matched file is read.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: str,
