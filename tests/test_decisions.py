@@ -1,4 +1,5 @@
-"""Behaviour chosen where the original jobs were unclear or faulty."""
+"""Edge cases: headers anywhere, special numbers, empty names, 64-bit sums,
+place keys, histogram files, numeric maxima and field output."""
 
 import pytest
 from pyspark.sql import functions as F
