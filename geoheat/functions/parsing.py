@@ -39,8 +39,10 @@ def to_long(text: Column) -> Column:
 
 
 def to_double(text: Column) -> Column:
-    """Read a decimal number, exponent allowed; NULL for anything else."""
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
+    """Read a decimal number, exponent allowed; NULL for anything else,
+    including a number too large for a double (such as 1e400)."""
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def is_header(parts: Column) -> Column:

@@ -16,8 +16,9 @@ def _long(x: str) -> str:
 
 
 def _double(x: str) -> str:
-    return (f"CASE WHEN regexp_full_match({x}, {_DEC}) "
-            rf"THEN try_cast(regexp_replace({x}, '^\s+|\s+$', '', 'g') AS DOUBLE) END")
+    value = rf"try_cast(regexp_replace({x}, '^\s+|\s+$', '', 'g') AS DOUBLE)"
+    return (f"CASE WHEN regexp_full_match({x}, {_DEC}) AND NOT isinf({value}) "
+            f"THEN {value} END")
 
 
 CITIES_CTE = f"""

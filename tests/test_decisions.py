@@ -23,9 +23,9 @@ def test_header_is_dropped_wherever_it_occurs(spark):
 def test_special_numbers_are_missing_but_minus_one_height_is_kept(spark):
     points = ingest.load_elevation(dem_lines(spark, [
         "1.0,2.0,-1", "1.0,2.0,Infinity", "NaN,2.0,5", "1.0,2.0,-32768", "1.0,2.0,1e3",
-        "1.0,2.0,0x1p3", "1.0,2.0,1d"]))
+        "1.0,2.0,0x1p3", "1.0,2.0,1d", "1.0,2.0,1e400"]))
     heights = [r.height for r in points.collect()]
-    assert heights == [-1.0, None, 5.0, -32768.0, 1000.0, None, None]
+    assert heights == [-1.0, None, 5.0, -32768.0, 1000.0, None, None, None]
     # Kept: -1, -32768 and 1e3; the row with a NaN latitude is dropped.
     assert ingest.valid_elevation(points).count() == 3
 
