@@ -21,12 +21,14 @@ BUCKET_FRAGMENTS = 20
 TOP_K = 10
 
 
-def _cities(spark: SparkSession, root: str) -> DataFrame:
+def city_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Typed city rows of a data folder."""
     return ingest.load_cities(tables.city_lines(spark, root))
 
 
-def _valid(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.valid_cities(_cities(spark, root))
+def valid_city_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Valid city rows of a data folder."""
+    return ingest.valid_cities(city_rows(spark, root))
 
 
 def _data_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +39,7 @@ def _data_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def load_cities(spark: SparkSession, root: str) -> DataFrame:
     """Typed city rows; header lines dropped, unreadable values NULL."""
-    return _cities(spark, root)
+    return city_rows(spark, root)
 
 
 LOAD_CITIES_SQL = with_ctes(CITIES_CTE, body="SELECT * FROM cities")
@@ -45,7 +47,7 @@ LOAD_CITIES_SQL = with_ctes(CITIES_CTE, body="SELECT * FROM cities")
 
 def valid_cities(spark: SparkSession, root: str) -> DataFrame:
     """City rows fit for the map layers."""
-    return _valid(spark, root)
+    return valid_city_rows(spark, root)
 
 
 VALID_CITIES_SQL = with_ctes(CITIES_CTE, body="SELECT * FROM valid_cities")
@@ -63,7 +65,7 @@ WHERE string_split(line, ',')[5] IS DISTINCT FROM 'Population'"""
 
 def populated_cities(spark: SparkSession, root: str) -> DataFrame:
     """City rows with a readable population."""
-    return ingest.with_population(_cities(spark, root))
+    return ingest.with_population(city_rows(spark, root))
 
 
 POPULATED_CITIES_SQL = with_ctes(CITIES_CTE, body="SELECT * FROM cities WHERE population IS NOT NULL")
@@ -101,7 +103,7 @@ WHERE NOT coalesce(population IS NOT NULL AND population <> -1 AND country IS NO
 
 def city_counters(spark: SparkSession, root: str) -> DataFrame:
     """Rows with country, city and display name; rows with a population; total."""
-    return stats.city_counters(_cities(spark, root))
+    return stats.city_counters(city_rows(spark, root))
 
 
 CITY_COUNTERS_SQL = with_ctes(CITIES_CTE, body="""
@@ -214,7 +216,7 @@ GROUP BY line HAVING count(*) >= 2"""
 # --- country totals ----------------------------------------------------------
 
 def cities_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return stats.cities_by_country(_cities(spark, root))
+    return stats.cities_by_country(city_rows(spark, root))
 
 
 CITIES_BY_COUNTRY_SQL = with_ctes(CITIES_CTE, body="""
@@ -223,7 +225,7 @@ WHERE country IS NOT NULL AND city IS NOT NULL GROUP BY country""")
 
 
 def population_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return stats.population_by_country(_cities(spark, root))
+    return stats.population_by_country(city_rows(spark, root))
 
 
 POPULATION_BY_COUNTRY_SQL = with_ctes(CITIES_CTE, body="""
@@ -232,7 +234,7 @@ WHERE country IS NOT NULL AND population IS NOT NULL GROUP BY country""")
 
 
 def country_totals(spark: SparkSession, root: str) -> DataFrame:
-    return stats.country_totals(_cities(spark, root))
+    return stats.country_totals(city_rows(spark, root))
 
 
 COUNTRY_TOTALS_SQL = with_ctes(CITIES_CTE, body="""
@@ -243,7 +245,7 @@ GROUP BY country""")
 
 
 def mean_population_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return stats.mean_population_by_country(_valid(spark, root))
+    return stats.mean_population_by_country(valid_city_rows(spark, root))
 
 
 MEAN_POPULATION_BY_COUNTRY_SQL = with_ctes(CITIES_CTE, body="""
@@ -255,7 +257,7 @@ FROM valid_cities GROUP BY country""")
 # --- places and histograms -----------------------------------------------------
 
 def max_population_by_place(spark: SparkSession, root: str) -> DataFrame:
-    return stats.max_population_by_place(_cities(spark, root))
+    return stats.max_population_by_place(city_rows(spark, root))
 
 
 MAX_POPULATION_BY_PLACE_SQL = with_ctes(CITIES_CTE, body="""
@@ -265,7 +267,7 @@ GROUP BY city, latitude, longitude""")
 
 
 def places_with_several_populations(spark: SparkSession, root: str) -> DataFrame:
-    return stats.places_with_several_populations(_cities(spark, root))
+    return stats.places_with_several_populations(city_rows(spark, root))
 
 
 PLACES_WITH_SEVERAL_POPULATIONS_SQL = with_ctes(CITIES_CTE, body="""
@@ -278,7 +280,7 @@ GROUP BY city, latitude, longitude HAVING count(DISTINCT population) >= 2""")
 
 def population_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Log-scale histogram of all city rows, ten fragments, no deduplication."""
-    return stats.population_histogram(_cities(spark, root), HISTOGRAM_FRAGMENTS)
+    return stats.population_histogram(city_rows(spark, root), HISTOGRAM_FRAGMENTS)
 
 
 def _histogram_sql(source: str, fragments: int) -> str:
@@ -298,7 +300,7 @@ POPULATION_HISTOGRAM_SQL = with_ctes(
 
 def population_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Width and bucket of every distinct population for twenty fragments."""
-    return stats.population_buckets(_cities(spark, root), BUCKET_FRAGMENTS)
+    return stats.population_buckets(city_rows(spark, root), BUCKET_FRAGMENTS)
 
 
 POPULATION_BUCKETS_SQL = with_ctes(CITIES_CTE, body=f"""
@@ -326,7 +328,7 @@ FROM h""")
 def deduplicated_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Places with their largest population, then the histogram of places;
     written as tab-separated text ordered by bucket text, one heading line."""
-    histogram = stats.deduplicated_histogram(_cities(spark, root), HISTOGRAM_FRAGMENTS)
+    histogram = stats.deduplicated_histogram(city_rows(spark, root), HISTOGRAM_FRAGMENTS)
     out = new_run_dir(output_root(spark), "deduplicated_histogram")
     write_histogram(histogram, out)
     return histogram
@@ -355,7 +357,7 @@ DEDUPLICATED_HISTOGRAM_SQL = with_ctes(CITIES_CTE, body=f"""
 def top_k_cities(spark: SparkSession, root: str) -> DataFrame:
     """The ten largest distinct populations with the greatest display name,
     ascending; also written as 'population,accent_city' lines to a new folder."""
-    top = ranking.top_k_cities(_cities(spark, root), TOP_K)
+    top = ranking.top_k_cities(city_rows(spark, root), TOP_K)
     out = new_run_dir(output_root(spark), "top_k_cities")
     write_top_k(top, out)
     return top
@@ -374,7 +376,7 @@ WHERE population IS NOT NULL GROUP BY population ORDER BY population DESC LIMIT
 
 def top_k_city_rows(spark: SparkSession, root: str) -> DataFrame:
     """The ten rows with the largest populations, ties kept as rows."""
-    return ranking.top_k_cities(_cities(spark, root), TOP_K, ties="rows")
+    return ranking.top_k_cities(city_rows(spark, root), TOP_K, ties="rows")
 
 
 TOP_K_CITY_ROWS_SQL = with_ctes(CITIES_CTE, body=f"""
@@ -386,10 +388,10 @@ ORDER BY population DESC, accent_city COLLATE C DESC NULLS LAST LIMIT {TOP_K}"""
 
 def approx_cities_per_country(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct city names per country (HyperLogLog++, 1% RSD)."""
-    return approx.approx_distinct_per_key(_cities(spark, root), "country", "city").withColumnRenamed(
+    return approx.approx_distinct_per_key(city_rows(spark, root), "country", "city").withColumnRenamed(
         "n", "n_cities")
 
 
 def approx_population_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate population deciles of the valid cities."""
-    return approx.approx_quantiles(_valid(spark, root).select("population"), "population")
+    return approx.approx_quantiles(valid_city_rows(spark, root).select("population"), "population")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from geoheat.operators import ingest, layers, markers, ranking
 from geoheat.operators.cells import cell_value, to_cells
-from geoheat.plans.cities import _valid
-from geoheat.plans.sql import CITIES_CTE, with_ctes
-from geoheat.schemas import ALL_QUALIFIERS, CITY_FAMILY, CITY_TABLES, KEY_QUALIFIERS, PALETTE
+from geoheat.plans.cities import valid_city_rows
+from geoheat.plans.sql import CITIES_CTE, class_sql, colour_sql, with_ctes
+from geoheat.schemas import ALL_QUALIFIERS, CITY_FAMILY, CITY_TABLES, KEY_QUALIFIERS
 from geoheat.session import ensure_checkpoint_dir, output_root
 from geoheat.sinks.files import write_table
 from geoheat.sources import tables
@@ -29,7 +29,7 @@ FROM valid_cities GROUP BY {keys}""")
 
 def country_layer(spark: SparkSession, root: str) -> DataFrame:
     """Total population and mean position of the valid cities per country."""
-    return layers.country_layer(_valid(spark, root))
+    return layers.country_layer(valid_city_rows(spark, root))
 
 
 COUNTRY_LAYER_SQL = _layer_sql("country")
@@ -37,7 +37,7 @@ COUNTRY_LAYER_SQL = _layer_sql("country")
 
 def region_layer(spark: SparkSession, root: str) -> DataFrame:
     """The same per region code alone."""
-    return layers.region_layer(_valid(spark, root))
+    return layers.region_layer(valid_city_rows(spark, root))
 
 
 REGION_LAYER_SQL = _layer_sql("region")
@@ -45,21 +45,21 @@ REGION_LAYER_SQL = _layer_sql("region")
 
 def city_layer(spark: SparkSession, root: str) -> DataFrame:
     """The same per city name alone."""
-    return layers.city_layer(_valid(spark, root))
+    return layers.city_layer(valid_city_rows(spark, root))
 
 
 CITY_LAYER_SQL = _layer_sql("city")
 
 
 def region_layer_qualified(spark: SparkSession, root: str) -> DataFrame:
-    return layers.region_layer(_valid(spark, root), qualified=True)
+    return layers.region_layer(valid_city_rows(spark, root), qualified=True)
 
 
 REGION_LAYER_QUALIFIED_SQL = _layer_sql("country, region")
 
 
 def city_layer_qualified(spark: SparkSession, root: str) -> DataFrame:
-    return layers.city_layer(_valid(spark, root), qualified=True)
+    return layers.city_layer(valid_city_rows(spark, root), qualified=True)
 
 
 CITY_LAYER_QUALIFIED_SQL = _layer_sql("country, region, city")
@@ -67,7 +67,7 @@ CITY_LAYER_QUALIFIED_SQL = _layer_sql("country, region, city")
 
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of each of the four city levels."""
-    return layers.layer_counts(_valid(spark, root))
+    return layers.layer_counts(valid_city_rows(spark, root))
 
 
 LAYER_COUNTS_SQL = with_ctes(CITIES_CTE, body="""
@@ -243,21 +243,11 @@ def colour_class(spark: SparkSession, root: str) -> DataFrame:
         "country", "population", "colour_class", "colour")
 
 
-def _class_sql(value: str, maximum: str) -> str:
-    w = f"(CAST({maximum} AS DOUBLE) / 5)"
-    return (f"CAST(CASE WHEN {value} < {w} * 1 THEN 1 WHEN {value} < {w} * 2 THEN 2 "
-            f"WHEN {value} < {w} * 3 THEN 3 WHEN {value} < {w} * 4 THEN 4 ELSE 5 END AS INTEGER)")
-
-
-def _colour_sql(klass: str) -> str:
-    return f"[{', '.join(repr(c) for c in PALETTE)}][{klass}]"
-
-
 COLOUR_CLASS_SQL = with_ctes(CITIES_CTE, body=f"""
 , l AS (SELECT country, CAST(sum(population) AS BIGINT) AS population FROM valid_cities GROUP BY country)
 , m AS (SELECT greatest(coalesce(max(population), 0), 0) AS mx FROM l)
-, c AS (SELECT country, population, {_class_sql('population', 'mx')} AS colour_class FROM l, m)
-SELECT country, population, colour_class, {_colour_sql('colour_class')} AS colour FROM c""")
+, c AS (SELECT country, population, {class_sql('population', 'mx')} AS colour_class FROM l, m)
+SELECT country, population, colour_class, {colour_sql('colour_class')} AS colour FROM c""")
 
 
 def marker_radius(spark: SparkSession, root: str) -> DataFrame:
@@ -274,4 +264,4 @@ SELECT country, population,
 def city_layer_levels(spark: SparkSession, root: str) -> DataFrame:
     """The four city levels computed without storing them: the valid detail
     rows and the three layers from one grouping-set aggregation."""
-    return layers.city_layers(_valid(spark, root))
+    return layers.city_layers(valid_city_rows(spark, root))

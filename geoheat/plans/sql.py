@@ -4,18 +4,22 @@ They are written for DuckDB over the input tables registered as views under
 their own names, and give the typed views of the line tables.
 """
 
+from geoheat.schemas import PALETTE
+
 # Whole decimal integer, and decimal number with optional exponent, as in
 # geoheat.functions.parsing; white space around the text is allowed.
 _INT = r"'\s*[+-]?[0-9]+\s*'"
 _DEC = r"'\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'"
 
 
-def _long(x: str) -> str:
+def long_sql(x: str) -> str:
+    """A whole integer read from text, as in geoheat.functions.parsing.to_long."""
     return (f"CASE WHEN regexp_full_match({x}, {_INT}) "
             rf"THEN try_cast(regexp_replace({x}, '^\s+|\s+$', '', 'g') AS BIGINT) END")
 
 
-def _double(x: str) -> str:
+def double_sql(x: str) -> str:
+    """A decimal number read from text, as in geoheat.functions.parsing.to_double."""
     value = rf"try_cast(regexp_replace({x}, '^\s+|\s+$', '', 'g') AS DOUBLE)"
     return (f"CASE WHEN regexp_full_match({x}, {_DEC}) AND NOT isinf({value}) "
             f"THEN {value} END")
@@ -29,9 +33,9 @@ cities_full AS (
   SELECT file_name, line_no, line, loaded_at,
          nullif(p[1], '') AS country, nullif(p[2], '') AS city,
          nullif(p[3], '') AS accent_city, nullif(p[4], '') AS region,
-         {_long('p[5]')} AS population,
-         {_double('p[6]')} AS latitude,
-         {_double('p[7]')} AS longitude
+         {long_sql('p[5]')} AS population,
+         {double_sql('p[6]')} AS latitude,
+         {double_sql('p[7]')} AS longitude
   FROM city_parts WHERE p[5] IS DISTINCT FROM 'Population'
 ),
 cities AS (
@@ -50,9 +54,9 @@ dem_parts AS (
 ),
 elevation_full AS (
   SELECT tile, file_name, line_no, line,
-         {_double('p[1]')} AS latitude,
-         {_double('p[2]')} AS longitude,
-         {_double('p[3]')} AS height
+         {double_sql('p[1]')} AS latitude,
+         {double_sql('p[2]')} AS longitude,
+         {double_sql('p[3]')} AS height
   FROM dem_parts
 ),
 elevation AS (SELECT latitude, longitude, height FROM elevation_full),
@@ -81,3 +85,15 @@ def width_sql(p: str, fragments: int) -> str:
 
 def with_ctes(*ctes: str, body: str) -> str:
     return "WITH " + ",".join(ctes) + "\n" + body
+
+
+def class_sql(value: str, maximum: str, classes: int = 5) -> str:
+    """The equal-width colour class of a value, from zero to the maximum."""
+    w = f"(CAST({maximum} AS DOUBLE) / {classes})"
+    whens = " ".join(f"WHEN {value} < {w} * {i} THEN {i}" for i in range(1, classes))
+    return f"CAST(CASE {whens} ELSE {classes} END AS INTEGER)"
+
+
+def colour_sql(klass: str) -> str:
+    """The colour of a class 1 to 5."""
+    return f"[{', '.join(repr(c) for c in PALETTE)}][{klass}]"

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from geoheat.operators import cells as cell_ops
 from geoheat.operators import markers, ranking
-from geoheat.plans.layers import _class_sql, _colour_sql
-from geoheat.plans.sql import CITIES_CTE, CURRENT_CELLS_CTE, _double, with_ctes
+from geoheat.plans.layers import country_layer
+from geoheat.plans.sql import (CITIES_CTE, CURRENT_CELLS_CTE, class_sql, colour_sql,
+                               double_sql, with_ctes)
 from geoheat.schemas import CITY_FAMILY, GRID_FAMILY, HEIGHT_QUALIFIER
 from geoheat.session import output_root
 from geoheat.sinks.files import write_json_lines
@@ -47,7 +48,7 @@ CURRENT_CELLS_SQL = with_ctes(CURRENT_CELLS_CTE, body="SELECT * FROM current_cel
 def _rebuilt_sql(table: str, family: str, text: list[str], numbers: list[str],
                  where: str = "") -> str:
     picks = [f"max(value) FILTER (WHERE qualifier = '{q}') AS {q}" for q in [*text, *numbers]]
-    outs = [*text, *[f"{_double(q)} AS {q}" for q in numbers]]
+    outs = [*text, *[f"{double_sql(q)} AS {q}" for q in numbers]]
     return f"""
 , r AS (
   SELECT row_key, {', '.join(picks)} FROM current_cells
@@ -170,8 +171,8 @@ def _markers_sql(table: str, family: str, key: list[str], value: str,
     cols = ", ".join(["row_key", *key, "latitude", "longitude", value])
     return base.replace("\nSELECT * FROM t ", "\n, k AS (SELECT * FROM t ") + ")" + thin + f"""
 , m AS (SELECT greatest(coalesce(max({value}), 0), 0) AS mx FROM {kept})
-, c AS (SELECT {cols}, {_class_sql(value, 'mx')} AS colour_class FROM {kept}, m)
-SELECT {cols}, colour_class, {_colour_sql('colour_class')} AS colour,
+, c AS (SELECT {cols}, {class_sql(value, 'mx')} AS colour_class FROM {kept}, m)
+SELECT {cols}, colour_class, {colour_sql('colour_class')} AS colour,
        CASE WHEN {value} < 0 THEN 0.0 ELSE sqrt({value}) * 20 END AS radius FROM c"""
 
 
@@ -246,7 +247,6 @@ def layer_drift(stored_layer: DataFrame, fresh: DataFrame, key: str, stored_key:
 
 def stored_layer_drift(spark: SparkSession, root: str) -> DataFrame:
     """The stored country layer against the one the city lines give today."""
-    from geoheat.plans.layers import country_layer
     stored_layer = read_layer(_current(spark, root), "cities_country", "pays")
     return layer_drift(stored_layer, country_layer(spark, root), "country", "pays")
 
