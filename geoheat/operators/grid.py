@@ -20,9 +20,9 @@ LON_ORIGIN = -180.0
 
 # Side of the coarse cells used to match points with boxes, in degrees.
 BOX_CELL_DEGREES = 1.0
-# Box cells at most this many rows are broadcast to the points; more are
-# joined by a shuffle on the cell key.
-BOX_BROADCAST_ROWS = 2_000_000
+# Box cells at most this many rows (about 64 bytes each, so some 64 MB) are
+# broadcast to the points; more are joined by a shuffle on the cell key.
+BOX_BROADCAST_ROWS = 1_000_000
 
 
 def assign_cell(points: DataFrame, zoom: Zoom = ZOOM_1) -> DataFrame:
