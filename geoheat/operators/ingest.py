@@ -115,6 +115,11 @@ def valid_cities(cities: DataFrame) -> DataFrame:
     return cities.where(_all_of(_city_rules()))
 
 
+def flag_valid_cities(cities: DataFrame) -> DataFrame:
+    """Add ``valid``: True for a row the map layers keep."""
+    return cities.withColumn("valid", _all_of(_city_rules()))
+
+
 def city_rejects(cities: DataFrame) -> DataFrame:
     """Rows the map layers reject, with ``reason``, the first rule broken."""
     rules = _city_rules()

@@ -169,3 +169,16 @@ def combine_measures(frames: list[DataFrame], key: str | list[str]) -> DataFrame
     for frame in frames[1:]:
         result = result.join(frame, on=key, how="inner")
     return result
+
+
+def country_validity(flagged: DataFrame) -> DataFrame:
+    """Per exact country text (NULL included): rows, rows with a population,
+    rows kept by the map layers and their share.
+
+    ``flagged`` holds typed city rows with a boolean ``valid`` column.
+    """
+    return (flagged.groupBy("country")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.count("population").alias("n_with_population"),
+                 F.count_if("valid").cast("bigint").alias("n_valid"))
+            .withColumn("valid_share", F.col("n_valid") / F.col("n_rows")))

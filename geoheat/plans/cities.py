@@ -254,6 +254,26 @@ SELECT country, count(*) AS n, CAST(sum(population) AS BIGINT) AS population_sum
 FROM valid_cities GROUP BY country""")
 
 
+def country_validity(spark: SparkSession, root: str) -> DataFrame:
+    """Per country: rows, rows with a population, rows reaching the map
+    layers and their share; shows where the map thins out."""
+    return stats.country_validity(ingest.flag_valid_cities(city_rows(spark, root)))
+
+
+COUNTRY_VALIDITY_SQL = with_ctes(CITIES_CTE, body="""
+, f AS (
+  SELECT country, population,
+         coalesce(population IS NOT NULL AND population <> -1 AND country IS NOT NULL
+                  AND region IS NOT NULL AND city IS NOT NULL AND latitude > -91
+                  AND latitude < 91 AND longitude > -181 AND longitude < 181, false) AS valid
+  FROM cities
+)
+SELECT country, count(*) AS n_rows, count(population) AS n_with_population,
+       count(*) FILTER (WHERE valid) AS n_valid,
+       CAST(count(*) FILTER (WHERE valid) AS DOUBLE) / count(*) AS valid_share
+FROM f GROUP BY country""")
+
+
 # --- places and histograms -----------------------------------------------------
 
 def max_population_by_place(spark: SparkSession, root: str) -> DataFrame:
