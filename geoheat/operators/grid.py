@@ -60,14 +60,20 @@ def _with_centre(totals: DataFrame, zoom: Zoom) -> DataFrame:
 
 
 def grid_cells(zooms: DataFrame) -> DataFrame:
-    """Every cell of every zoom, empty or not, with its bounds."""
-    idx = F.explode(F.sequence(F.lit(0), F.col("n_rows") * F.col("n_cols") - 1)).alias("i")
-    cells = zooms.select("zoom", "lat_step", "lon_step", "n_cols", idx)
+    """Every cell of every zoom, empty or not, with its bounds.
+
+    Rows of cells are generated first and spread over the cluster; each
+    task then generates the columns of its rows, so no task makes a whole
+    fine grid on its own.
+    """
+    rows = zooms.select("zoom", "lat_step", "lon_step", "n_cols",
+                        F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)).alias("cell_row"))
+    spread = rows.repartition("zoom", "cell_row")
+    cells = spread.select("zoom", "lat_step", "lon_step", "cell_row",
+                          F.explode(F.sequence(F.lit(0), F.col("n_cols") - 1)).alias("cell_col"))
     return cells.select(
-        "zoom", F.expr("int(i div n_cols)").alias("cell_row"),
-        (F.col("i") % F.col("n_cols")).cast("int").alias("cell_col"), "lat_step", "lon_step"
-    ).select(
-        "zoom", "cell_row", "cell_col",
+        "zoom", F.col("cell_row").cast("int").alias("cell_row"),
+        F.col("cell_col").cast("int").alias("cell_col"),
         (F.lit(LAT_ORIGIN) + F.col("cell_row") * F.col("lat_step")).alias("lat_min"),
         (F.lit(LAT_ORIGIN) + F.col("cell_row") * F.col("lat_step") + F.col("lat_step")).alias("lat_max"),
         (F.lit(LON_ORIGIN) + F.col("cell_col") * F.col("lon_step")).alias("lon_min"),

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from geoheat.operators import cells as cell_ops
 from geoheat.operators import grid, ingest, layers, ranking, stats
-from geoheat.schemas import CITY_TABLES, Zoom
+from geoheat.schemas import CITY_TABLES, LAYER_CELLS_SCHEMA, Zoom
 from geoheat.session import ensure_checkpoint_dir
 from geoheat.sinks.files import write_table
 from geoheat.streaming.common import read_latest_version, run, write_version
 
 TOP_K_SCHEMA = "population bigint, accent_city string"
+# The stored cell table, with its partition columns typed explicitly so a
+# table name that looks like a number stays text.
+STORED_CELLS_SCHEMA = LAYER_CELLS_SCHEMA + ", bucket int"
 # Stored cells are partitioned by table and by a hash bucket of the row key,
 # so a batch rewrites only the partitions it touches.
 CELL_BUCKETS = 16
@@ -165,7 +168,7 @@ def run_current_cells(cells: DataFrame, out: str, checkpoint: str, once: bool =
         ensure_checkpoint_dir(spark)
         latest = cell_ops.current_cells(batch).withColumn("bucket", _bucket())
         try:
-            stored = spark.read.parquet(out)
+            stored = spark.read.schema(STORED_CELLS_SCHEMA).parquet(out)
         except AnalysisException:
             stored = None
         if stored is not None:
@@ -181,4 +184,5 @@ def run_current_cells(cells: DataFrame, out: str, checkpoint: str, once: bool =
 
 
 def published_cells(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*cell_ops.CELL_KEY, "value", "written_at")
+    return spark.read.schema(STORED_CELLS_SCHEMA).parquet(out).select(
+        *cell_ops.CELL_KEY, "value", "written_at")
