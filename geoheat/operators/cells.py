@@ -90,8 +90,9 @@ def point_json(rows: DataFrame, value: str = "population") -> DataFrame:
 
 
 # The layer document holds every point in one value, so it is meant for
-# layers of bounded size, such as one row per country.
-MAX_DOCUMENT_POINTS = 1_000_000
+# layers of bounded size, such as one row per country (about 50 bytes a
+# point, so some 5 MB at the bound).
+MAX_DOCUMENT_POINTS = 100_000
 
 
 def layer_document(points: DataFrame, max_points: int = MAX_DOCUMENT_POINTS) -> DataFrame:
