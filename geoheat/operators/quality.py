@@ -45,3 +45,12 @@ def tile_profile(points: DataFrame) -> DataFrame:
         F.count_if(F.col("height").isNull()).cast("bigint").alias("n_no_height"),
         F.min(F.when(kept, F.col("height"))).alias("height_min"),
         F.max(F.when(kept, F.col("height"))).alias("height_max"))
+
+
+def height_bands(points: DataFrame, width: float = 100.0) -> DataFrame:
+    """Per tile and band of ``width`` metres: kept points whose height lies
+    in [band_min, band_min + width). A fill value such as -32768 shows as a
+    band far below the rest."""
+    kept = points.where(valid_elevation_flag())
+    band = (F.floor(F.col("height") / F.lit(width)) * F.lit(width)).cast("double")
+    return kept.groupBy("tile", band.alias("band_min")).agg(F.count(F.lit(1)).alias("n"))

@@ -85,6 +85,22 @@ SELECT tile, count(*) AS n_lines, count(*) FILTER (WHERE kept) AS n_valid,
 FROM f GROUP BY tile""")
 
 
+HEIGHT_BAND_METRES = 100.0
+
+
+def tile_height_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Per tile, kept points in 100 m height bands."""
+    points = ingest.load_elevation(tables.dem_lines(spark, root), keep=("tile",))
+    return quality.height_bands(points, HEIGHT_BAND_METRES)
+
+TILE_HEIGHT_BANDS_SQL = with_ctes(ELEVATION_CTE, body="""
+SELECT tile, CAST(floor(height / 100.0) * 100.0 AS DOUBLE) AS band_min, count(*) AS n
+FROM elevation_full
+WHERE height IS NOT NULL AND latitude > -90 AND latitude < 90
+  AND longitude > -180 AND longitude < 180
+GROUP BY tile, band_min""")
+
+
 # --- the grid ------------------------------------------------------------------
 
 _Z1 = ZOOM_1
