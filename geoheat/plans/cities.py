@@ -59,7 +59,7 @@ def city_data_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 CITY_DATA_LINES_SQL = """
-SELECT file_name, line_no, line, loaded_at FROM city_lines
+SELECT file_name, line_no, line, timezone('UTC', loaded_at) AS loaded_at FROM city_lines
 WHERE string_split(line, ',')[5] IS DISTINCT FROM 'Population'"""
 
 

@@ -308,7 +308,8 @@ WITH l AS (
   UNION ALL SELECT 'dem_lines', file_name, line_no, loaded_at FROM dem_lines
 )
 SELECT source, file_name, count(*) AS n_rows, count(DISTINCT line_no) AS n_lines,
-       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+       timezone('UTC', min(loaded_at)) AS first_loaded_at,
+       timezone('UTC', max(loaded_at)) AS last_loaded_at
 FROM l GROUP BY source, file_name HAVING count(*) > count(DISTINCT line_no)"""
 
 

@@ -73,6 +73,12 @@ current_cells AS (
   FROM layer_cells GROUP BY table_name, row_key, family, qualifier
 )"""
 
+# Timestamps are returned as UTC wall-clock times without a zone.
+CURRENT_CELLS_SELECT = """
+SELECT table_name, row_key, family, qualifier, value,
+       timezone('UTC', written_at) AS written_at
+FROM current_cells"""
+
 # The bucket of F1 for a non-negative population p and a fragment count.
 def bucket_sql(p: str, fragments: int) -> str:
     width = f"(CAST(pow(10, length(CAST({p} AS VARCHAR))) AS HUGEINT) // {fragments})"

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from geoheat.operators import cells as cell_ops
 from geoheat.operators import markers, ranking
 from geoheat.plans.layers import country_layer
-from geoheat.plans.sql import (CITIES_CTE, CURRENT_CELLS_CTE, class_sql, colour_sql,
-                               double_sql, with_ctes)
+from geoheat.plans.sql import (CITIES_CTE, CURRENT_CELLS_CTE, CURRENT_CELLS_SELECT, class_sql,
+                               colour_sql, double_sql, with_ctes)
 from geoheat.schemas import CITY_FAMILY, GRID_FAMILY, HEIGHT_QUALIFIER
 from geoheat.session import output_root
 from geoheat.sinks.files import write_json_lines
@@ -42,7 +42,7 @@ def current_cells(spark: SparkSession, root: str) -> DataFrame:
     return _current(spark, root)
 
 
-CURRENT_CELLS_SQL = with_ctes(CURRENT_CELLS_CTE, body="SELECT * FROM current_cells")
+CURRENT_CELLS_SQL = with_ctes(CURRENT_CELLS_CTE, body=CURRENT_CELLS_SELECT)
 
 
 def _rebuilt_sql(table: str, family: str, text: list[str], numbers: list[str],
