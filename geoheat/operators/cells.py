@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from geoheat.functions.numbers import plain_digits
 from geoheat.functions.parsing import to_double
+from geoheat.session import ensure_checkpoint_dir
 
 CELL_KEY = ("table_name", "row_key", "family", "qualifier")
 
@@ -98,9 +99,12 @@ MAX_DOCUMENT_POINTS = 100_000
 def layer_document(points: DataFrame, max_points: int = MAX_DOCUMENT_POINTS) -> DataFrame:
     """One JSON document {"pays": [{pop, lat, lon}, ...]} ordered by row_key.
 
-    The whole layer becomes one value, so the layer's size is checked first;
-    larger layers should be served as JSON Lines instead.
+    The whole layer becomes one value, so the layer's size is checked first
+    (on a checkpoint, so the layer is computed once); larger layers should
+    be served as JSON Lines instead.
     """
+    ensure_checkpoint_dir(points.sparkSession)
+    points = points.checkpoint(eager=True)
     n = points.count()
     if n > max_points:
         raise ValueError(f"layer has {n} points; a document holds at most {max_points}")
