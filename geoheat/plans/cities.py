@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from geoheat.operators import approx, ingest, ranking, stats
 from geoheat.plans.sql import CITIES_CTE, bucket_sql, width_sql, with_ctes
-from geoheat.session import new_run_dir, output_root
+from geoheat.session import ensure_checkpoint_dir, new_run_dir, output_root
 from geoheat.sinks.files import write_table, write_text
 from geoheat.sources import tables
 
@@ -139,27 +139,26 @@ def city_profile(spark: SparkSession, root: str) -> DataFrame:
     """Distinct lines carrying population text, written sorted as text to a
     new folder; the three city counters are reported from the same scan."""
     out = new_run_dir(output_root(spark), "city_profile")
-    lines = tables.city_lines(spark, root)
-    counters = profile_cities(lines, out)
+    distinct, counters = profile_cities(tables.city_lines(spark, root), out)
     log.info("city profile counters: %s", counters)
-    # The rows as computed: a text file read back would split a line that
-    # holds a carriage return.
-    return stats.distinct_populated_lines(ingest.drop_header(lines))
+    return distinct
 
 
-def profile_cities(lines: DataFrame, out: str) -> dict:
+def profile_cities(lines: DataFrame, out: str) -> tuple[DataFrame, dict]:
     """Write the distinct populated lines sorted by text, refusing an
-    existing folder, and return nb_cities, nb_pop and total_pop.
+    existing folder; return those lines and nb_cities, nb_pop, total_pop.
 
-    The counters are observed on the rows as the write scans them, so the
-    input is read once.
+    The counters are observed on the rows as they are scanned, and the
+    distinct lines are checkpointed, so the input is read once for the
+    write, the counters and the returned rows.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     counters = Observation("city_counters")
     typed = ingest.load_cities(lines, keep=("line",)).observe(
         counters, *stats.city_counter_columns())
-    distinct = stats.distinct_populated_lines(typed.select("line"))
+    distinct = stats.distinct_populated_lines(typed.select("line")).checkpoint(eager=True)
     write_text(distinct.orderBy("line"), out, columns=["line"])
-    return counters.get
+    return distinct, counters.get
 
 
 CITY_PROFILE_SQL = """
@@ -348,7 +347,9 @@ FROM h""")
 def deduplicated_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Places with their largest population, then the histogram of places;
     written as tab-separated text ordered by bucket text, one heading line."""
-    histogram = stats.deduplicated_histogram(city_rows(spark, root), HISTOGRAM_FRAGMENTS)
+    ensure_checkpoint_dir(spark)
+    histogram = stats.deduplicated_histogram(
+        city_rows(spark, root), HISTOGRAM_FRAGMENTS).checkpoint(eager=True)
     out = new_run_dir(output_root(spark), "deduplicated_histogram")
     write_histogram(histogram, out)
     return histogram
@@ -377,7 +378,8 @@ DEDUPLICATED_HISTOGRAM_SQL = with_ctes(CITIES_CTE, body=f"""
 def top_k_cities(spark: SparkSession, root: str) -> DataFrame:
     """The ten largest distinct populations with the greatest display name,
     ascending; also written as 'population,accent_city' lines to a new folder."""
-    top = ranking.top_k_cities(city_rows(spark, root), TOP_K)
+    ensure_checkpoint_dir(spark)
+    top = ranking.top_k_cities(city_rows(spark, root), TOP_K).checkpoint(eager=True)
     out = new_run_dir(output_root(spark), "top_k_cities")
     write_top_k(top, out)
     return top

@@ -12,7 +12,7 @@ from geoheat.plans.layers import country_layer
 from geoheat.plans.sql import (CITIES_CTE, CURRENT_CELLS_CTE, CURRENT_CELLS_SELECT, class_sql,
                                colour_sql, double_sql, with_ctes)
 from geoheat.schemas import CITY_FAMILY, GRID_FAMILY, HEIGHT_QUALIFIER
-from geoheat.session import output_root
+from geoheat.session import ensure_checkpoint_dir, output_root
 from geoheat.sinks.files import write_json_lines
 from geoheat.sources import tables
 
@@ -85,7 +85,8 @@ READ_STORED_LAYER_SQL = with_ctes(CURRENT_CELLS_CTE, body=_rebuilt_sql(
 def layer_json(spark: SparkSession, root: str) -> DataFrame:
     """The stored country layer as JSON objects of strings, also written as
     JSON Lines."""
-    points = cell_ops.point_json(cells_to_layer(spark, root))
+    ensure_checkpoint_dir(spark)
+    points = cell_ops.point_json(cells_to_layer(spark, root)).checkpoint(eager=True)
     write_json_lines(points, f"{output_root(spark)}/layer_json/pays")
     return points
 

@@ -140,3 +140,15 @@ def test_stored_layers_are_read_by_dataset_and_level(spark, data_dir, scratch_di
     assert tables.stored_layer(spark, scratch_dir, "elevation", 2).count() > 0
     with pytest.raises(ValueError):
         tables.stored_layer(spark, scratch_dir, "roads", 1)
+
+
+def test_profile_reports_counters_from_the_same_scan(spark, data_dir, scratch_dir):
+    from geoheat.operators import stats
+    from geoheat.plans.cities import profile_cities
+    lines = tables.city_lines(spark, f"{data_dir}/odd")
+    distinct, counters = profile_cities(lines, f"{scratch_dir}/p")
+    expected = stats.city_counters(ingest.load_cities(lines)).first().asDict()
+    assert {k: counters[k] for k in expected} == expected
+    written = [r.value for r in spark.read.text(f"{scratch_dir}/p").collect()]
+    assert written == sorted(written, key=lambda t: t.encode())
+    assert len(written) == distinct.count()
