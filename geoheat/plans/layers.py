@@ -131,29 +131,44 @@ def build_city_layers(lines: DataFrame, out: str) -> DataFrame:
             level, "population", "latitude", "longitude"), f"{out}/{CITY_TABLES[level]}")
 
     written_at = F.lit(datetime.datetime.now(datetime.timezone.utc)).cast("timestamp")
-    detail_cells = to_cells(
-        _with_row_key(ranking.number_rows(detail, order=[])), CITY_FAMILY,
-        {ALL_QUALIFIERS[c]: (c, _kind(c)) for c in DETAIL_COLUMNS}
-    ).withColumn("table_name", F.lit(CITY_TABLES["all"]))
+    detail_cells = _detail_cells(detail)
+    layer_cells = _layer_cells(keyed_levels)
+    cells = detail_cells.unionByName(layer_cells).withColumn("written_at", written_at)
+    write_table(cells, f"{out}/layer_cells", partition_by=["table_name"])
+    return stored_city_layers(spark, out)
+
+
+def _detail_cells(detail: DataFrame) -> DataFrame:
+    """Cells of the stored detail table, numbered in its scan order."""
+    numbered = _with_row_key(ranking.number_rows(detail, order=[]))
+    fields = {ALL_QUALIFIERS[c]: (c, _kind(c)) for c in DETAIL_COLUMNS}
+    return (to_cells(numbered, CITY_FAMILY, fields)
+            .withColumn("table_name", F.lit(CITY_TABLES["all"])))
+
+
+def _layer_cells(keyed_levels: DataFrame) -> DataFrame:
+    """Cells of the three layers, numbered in key order within each layer.
+
+    The key cell's qualifier depends on the level ('pays', 'region' or
+    'city'); population, latitude and longitude follow.
+    """
     key = F.coalesce("country", "region", "city")
     numbered = _with_row_key(ranking.number_rows(
         keyed_levels.withColumn("key", key), ["key"], partition_by=["level"]))
     table_of = F.create_map(*[F.lit(x) for lv in layers.LEVELS for x in (lv, CITY_TABLES[lv])])
     qualifier_of = F.create_map(*[F.lit(x) for lv in layers.LEVELS
                                   for x in (lv, KEY_QUALIFIERS[lv])])
-    layer_cells = (numbered.select(
-        table_of[F.col("level")].alias("table_name"), "row_key",
-        F.explode(F.array(
-            F.struct(qualifier_of[F.col("level")].alias("qualifier"), F.col("key").alias("value")),
-            *[F.struct(F.lit(q).alias("qualifier"), cell_value(c, k).alias("value"))
-              for q, (c, k) in {"population": ("population", "integer"),
-                                "latitude": ("latitude", "double"),
-                                "longitude": ("longitude", "double")}.items()])).alias("_c"))
-        .select("table_name", "row_key", F.lit(CITY_FAMILY).alias("family"), "_c.qualifier",
-                "_c.value").where(F.col("value").isNotNull()))
-    cells = detail_cells.unionByName(layer_cells).withColumn("written_at", written_at)
-    write_table(cells, f"{out}/layer_cells", partition_by=["table_name"])
-    return stored_city_layers(spark, out)
+    measures = {"population": ("population", "integer"), "latitude": ("latitude", "double"),
+                "longitude": ("longitude", "double")}
+    values = [F.struct(qualifier_of[F.col("level")].alias("qualifier"),
+                       F.col("key").alias("value")),
+              *[F.struct(F.lit(q).alias("qualifier"), cell_value(c, kind).alias("value"))
+                for q, (c, kind) in measures.items()]]
+    return (numbered.select(table_of[F.col("level")].alias("table_name"), "row_key",
+                            F.explode(F.array(*values)).alias("_c"))
+            .select("table_name", "row_key", F.lit(CITY_FAMILY).alias("family"),
+                    "_c.qualifier", "_c.value")
+            .where(F.col("value").isNotNull()))
 
 
 def _kind(column: str) -> str:
