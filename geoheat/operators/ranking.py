@@ -71,6 +71,9 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], ordinal: str = "or
     ``OFFSET_BROADCAST_ROWS`` rows. The ranged rows are checkpointed first
     so every use sees the same sampled range bounds. An empty order and no
     groups numbers a stored table in its scan order.
+
+    The order should be total, as keys of a layer are: rows with equal
+    order values share one range partition.
     """
     groups = list(partition_by)
     cols = [F.col(c) for c in groups] + [F.col(c) if isinstance(c, str) else c for c in order]
