@@ -215,6 +215,7 @@ GROUP BY line HAVING count(*) >= 2"""
 # --- country totals ----------------------------------------------------------
 
 def cities_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """City rows per exact country text, among rows naming a country and a city."""
     return stats.cities_by_country(city_rows(spark, root))
 
 
@@ -224,6 +225,7 @@ WHERE country IS NOT NULL AND city IS NOT NULL GROUP BY country""")
 
 
 def population_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """64-bit population total per exact country text, over every row giving one."""
     return stats.population_by_country(city_rows(spark, root))
 
 
@@ -233,6 +235,7 @@ WHERE country IS NOT NULL AND population IS NOT NULL GROUP BY country""")
 
 
 def country_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Named city rows and total population per country, side by side."""
     return stats.country_totals(city_rows(spark, root))
 
 
@@ -244,6 +247,7 @@ GROUP BY country""")
 
 
 def mean_population_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Valid rows, population total and mean city population per country."""
     return stats.mean_population_by_country(valid_city_rows(spark, root))
 
 
@@ -276,6 +280,7 @@ FROM f GROUP BY country""")
 # --- places and histograms -----------------------------------------------------
 
 def max_population_by_place(spark: SparkSession, root: str) -> DataFrame:
+    """One row per place (name and position) with its largest population, floored at 0."""
     return stats.max_population_by_place(city_rows(spark, root))
 
 
@@ -286,6 +291,7 @@ GROUP BY city, latitude, longitude""")
 
 
 def places_with_several_populations(spark: SparkSession, root: str) -> DataFrame:
+    """Places seen with two or more population values, with their spread."""
     return stats.places_with_several_populations(city_rows(spark, root))
 
 

@@ -52,6 +52,7 @@ CITY_LAYER_SQL = _layer_sql("city")
 
 
 def region_layer_qualified(spark: SparkSession, root: str) -> DataFrame:
+    """The region layer with regions told apart by their country."""
     return layers.region_layer(valid_city_rows(spark, root), qualified=True)
 
 
@@ -59,6 +60,7 @@ REGION_LAYER_QUALIFIED_SQL = _layer_sql("country, region")
 
 
 def city_layer_qualified(spark: SparkSession, root: str) -> DataFrame:
+    """The city layer with cities told apart by country and region."""
     return layers.city_layer(valid_city_rows(spark, root), qualified=True)
 
 
