@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 import tempfile
 import uuid
 
@@ -58,11 +59,36 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder holding the tables the build jobs write."""
+    """Folder holding the tables the build jobs write.
+
+    ``spark.geoheat.outputDir`` when set; else the session's warehouse
+    folder, unless that is a local folder this process cannot write, in
+    which case the shared folder of ``spark.checkpoint.dir``.
+    """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/geoheat"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not _local_writable(warehouse):
+        return shared_dir(spark) + "/geoheat-output"
+    return warehouse + "/geoheat"
+
+
+def _local_writable(path: str) -> bool:
+    """False only for a local path whose nearest existing folder is read-only."""
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+        while path.startswith("//"):
+            path = path[1:]
+    elif "://" in path:
+        return True
+    folder = os.path.abspath(path)
+    while not os.path.exists(folder):
+        parent = os.path.dirname(folder)
+        if parent == folder:
+            break
+        folder = parent
+    return os.access(folder, os.W_OK)
 
 
 def new_run_dir(base: str, name: str) -> str:
