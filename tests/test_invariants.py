@@ -68,3 +68,11 @@ def test_rejects_and_valid_rows_partition_the_input(spark, data_dir):
     points = ingest.load_elevation(tables.dem_lines(spark, root))
     assert (ingest.valid_elevation(points).count() + ingest.elevation_rejects(points).count()
             == points.count())
+
+
+def test_distinct_populated_lines_are_idempotent(spark, data_dir):
+    lines = ingest.drop_header(tables.city_lines(spark, f"{data_dir}/odd"))
+    once = stats.distinct_populated_lines(lines)
+    twice = stats.distinct_populated_lines(once)
+    assert once.count() == twice.count()
+    assert once.exceptAll(twice).count() == 0
