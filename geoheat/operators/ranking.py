@@ -12,18 +12,28 @@ from geoheat.session import ensure_checkpoint_dir
 DEFAULT_K = 10
 
 
-def top_k_cities(cities: DataFrame, k: int = DEFAULT_K, ties: str = "collapse") -> DataFrame:
+def top_k_cities(cities: DataFrame, k: int = DEFAULT_K, ties: str = "collapse",
+                 bound_from: DataFrame | None = None) -> DataFrame:
     """The K largest populations with a display name, in ascending order.
 
     ``ties='collapse'`` keeps one row per distinct population, named by the
     greatest display name among its rows (NULL only when all are NULL).
     ``ties='rows'`` keeps K rows ordered by population, then display name,
     both descending, NULL names last. Both plans end in a bounded top-K
-    (``TakeOrderedAndProject``): no full sort and no row beyond K per task
-    reaches the final merge.
+    (``TakeOrderedAndProject``).
+
+    Collapsing ties aggregates per population before the top-K, which would
+    shuffle every distinct population. ``bound_from`` holds typed rows of
+    any subset of the input, such as one file: its K-th largest distinct
+    population can only be lower than the whole input's, so rows below it
+    are dropped before the shuffle and the result stays exact. With fewer
+    than K distinct values in the subset, nothing is dropped.
     """
     populated = cities.where(F.col("population").isNotNull())
     if ties == "collapse":
+        if bound_from is not None:
+            bound = population_floor(bound_from, k).scalar()
+            populated = populated.where(bound.isNull() | (F.col("population") >= bound))
         ranked = (populated.groupBy("population")
                   .agg(F.max("accent_city").alias("accent_city"))
                   .orderBy(F.col("population").desc()).limit(k))
@@ -36,6 +46,14 @@ def top_k_cities(cities: DataFrame, k: int = DEFAULT_K, ties: str = "collapse")
     return ranked.orderBy("population", F.col("accent_city").asc_nulls_first())
 
 
+def population_floor(cities: DataFrame, k: int) -> DataFrame:
+    """One row: the K-th largest distinct population, or NULL when there are
+    fewer than K distinct populations."""
+    top = (cities.where(F.col("population").isNotNull()).select("population").distinct()
+           .orderBy(F.col("population").desc()).limit(k))
+    return top.agg(F.when(F.count(F.lit(1)) >= k, F.min("population")).alias("floor"))
+
+
 def sort_by_key_text(df: DataFrame, key: str, as_text: bool = True) -> DataFrame:
     """Total order on the key's decimal text (so 100 sorts before 20), or on
     its value when ``as_text`` is False."""

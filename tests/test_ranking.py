@@ -56,3 +56,24 @@ def test_top_k_matches_brute_force(spark):
     ordered = sorted(rows, key=lambda r: (-r[0], 0 if r[1] is not None else 1,
                                           tuple(-b for b in r[1].encode()) if r[1] else ()))
     assert sorted(got_rows, key=str) == sorted(ordered[:10], key=str)
+
+
+def test_top_k_bound_from_a_subset_keeps_the_result(spark, data_dir, scratch_dir):
+    from geoheat.operators import ingest
+    from geoheat.plans import cities as city_plans
+    from geoheat.sources import tables
+    lines = tables.city_lines(spark, f"{data_dir}/sf0.01")
+    lines.repartition(5).write.parquet(f"{scratch_dir}/city_lines.parquet")
+    split = tables.city_lines(spark, scratch_dir)
+    typed = ingest.load_cities(split)
+    subset = ingest.load_cities(spark.read.parquet(sorted(split.inputFiles())[0]))
+    bounded = ranking.top_k_cities(typed, 10, bound_from=subset)
+    plain = ranking.top_k_cities(typed, 10)
+    assert [tuple(r) for r in bounded.collect()] == [tuple(r) for r in plain.collect()]
+    assert "Subquery" in bounded._jdf.queryExecution().executedPlan().toString()
+    registered = city_plans.top_k_cities(spark, scratch_dir)
+    assert [tuple(r) for r in registered.collect()] == [tuple(r) for r in plain.collect()]
+    # A subset with fewer than K distinct values drops nothing.
+    tiny = typed.limit(3)
+    assert [tuple(r) for r in ranking.top_k_cities(typed, 10, bound_from=tiny).collect()] == \
+        [tuple(r) for r in plain.collect()]
