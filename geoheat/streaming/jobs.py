@@ -137,7 +137,9 @@ def run_top_k(lines: DataFrame, out: str, checkpoint: str, k: int = ranking.DEFA
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = read_latest_version(spark, out, batch_id, TOP_K_SCHEMA)
-        merged = ranking.top_k_cities(batch.unionByName(previous), k)
+        # The previous top K bounds the new one from below, so most of the
+        # batch is dropped before its shuffle.
+        merged = ranking.top_k_cities(batch.unionByName(previous), k, bound_from=previous)
         write_version(merged, out, batch_id)
 
     writer = cities.writeStream.outputMode("append").foreachBatch(publish)
