@@ -98,6 +98,47 @@ def _nests(fine: Zoom, coarse: Zoom) -> int | None:
     return k
 
 
+def split_zooms(zooms: list[Zoom]) -> tuple[Zoom, dict[int, int], list[Zoom]]:
+    """The finest zoom, the power-of-two factor of each zoom that nests in
+    it (itself included, factor 1), and the zooms that do not nest."""
+    if not zooms:
+        raise ValueError("no zoom levels")
+    fine = min(zooms, key=lambda z: (z.lat_step, z.lon_step))
+    factors = {z.zoom: _nests(fine, z) for z in zooms}
+    direct = [z for z in zooms if factors[z.zoom] is None]
+    return fine, {k: v for k, v in factors.items() if v is not None}, direct
+
+
+def pyramid_cells(points: DataFrame, zooms: list[Zoom]) -> DataFrame:
+    """The cells that are counted: each point once at the finest zoom, and
+    once more per zoom that does not nest in it. Columns zoom, cell_row,
+    cell_col, height."""
+    fine, _, direct = split_zooms(zooms)
+    return zoom_cells(points, [fine, *direct])
+
+
+def roll_up(totals: DataFrame, zooms: list[Zoom]) -> DataFrame:
+    """Per-zoom totals (n, height_sum) from the totals of ``pyramid_cells``:
+    finest cells are rolled up into every zoom that nests in the finest,
+    with cell indexes shifted right; other zooms pass through. The rolled
+    part aggregates cells, never points."""
+    fine, factors, direct = split_zooms(zooms)
+    shifts = F.array(*[F.struct(F.lit(z).alias("zoom"), F.lit(k.bit_length() - 1).alias("shift"))
+                       for z, k in factors.items()])
+    finest = totals.where(F.col("zoom") == fine.zoom)
+    rolled = (finest.select("*", F.explode(shifts).alias("_z")).select(
+        F.col("_z.zoom").alias("zoom"),
+        F.expr("shiftright(cell_row, _z.shift)").alias("cell_row"),
+        F.expr("shiftright(cell_col, _z.shift)").alias("cell_col"), "n", "height_sum")
+        .groupBy("zoom", "cell_row", "cell_col")
+        .agg(F.sum("n").alias("n"), F.sum("height_sum").alias("height_sum")))
+    if not direct:
+        return rolled
+    others = totals.where(F.col("zoom") != fine.zoom).select(
+        "zoom", "cell_row", "cell_col", "n", "height_sum")
+    return rolled.unionByName(others)
+
+
 def pyramid(points: DataFrame, zooms: list[Zoom]) -> DataFrame:
     """Height sum, count and mean per non-empty cell at every zoom level.
 
@@ -107,31 +148,8 @@ def pyramid(points: DataFrame, zooms: list[Zoom]) -> DataFrame:
     Zooms that do not nest are computed from the points directly. Means are
     divided last, from sums and counts.
     """
-    if not zooms:
-        raise ValueError("no zoom levels")
-    fine = min(zooms, key=lambda z: (z.lat_step, z.lon_step))
-    nested = {z.zoom: _nests(fine, z) for z in zooms}
-    direct = [z for z in zooms if nested[z.zoom] is None]
-    parts = []
-    base = cell_totals(assign_cell(points, fine))
-    rolled = [z for z in zooms if nested[z.zoom] is not None]
-    if rolled:
-        shifts = F.array(*[F.struct(F.lit(z.zoom).alias("zoom"),
-                                    F.lit(nested[z.zoom].bit_length() - 1).alias("shift"))
-                           for z in rolled])
-        expanded = base.select("*", F.explode(shifts).alias("_z")).select(
-            F.col("_z.zoom").alias("zoom"),
-            F.expr("shiftright(cell_row, _z.shift)").alias("cell_row"),
-            F.expr("shiftright(cell_col, _z.shift)").alias("cell_col"),
-            "n", "height_sum")
-        parts.append(expanded.groupBy("zoom", "cell_row", "cell_col")
-                     .agg(F.sum("n").alias("n"), F.sum("height_sum").alias("height_sum")))
-    if direct:
-        parts.append(cell_totals(zoom_cells(points, direct), ("zoom", "cell_row", "cell_col")))
-    totals = parts[0]
-    for part in parts[1:]:
-        totals = totals.unionByName(part)
-    return with_centres(totals, zooms)
+    totals = cell_totals(pyramid_cells(points, zooms), ("zoom", "cell_row", "cell_col"))
+    return with_centres(roll_up(totals, zooms), zooms)
 
 
 def zoom_cells(points: DataFrame, zooms: list[Zoom]) -> DataFrame:

@@ -79,9 +79,11 @@ def published_city_layers(spark: SparkSession, out: str) -> DataFrame:
 # --- elevation pyramid ---------------------------------------------------------
 
 def pyramid_state(lines: DataFrame, zooms: list[Zoom]) -> DataFrame:
-    """Running height sums and point counts per zoom and cell."""
+    """Running height sums and point counts per finest cell (and per cell of
+    any zoom that does not nest in the finest); coarser zooms are rolled up
+    from them when published."""
     points = ingest.valid_elevation(ingest.load_elevation(lines))
-    return grid.cell_totals(grid.zoom_cells(points, zooms), ("zoom", "cell_row", "cell_col"))
+    return grid.cell_totals(grid.pyramid_cells(points, zooms), ("zoom", "cell_row", "cell_col"))
 
 
 def run_pyramid(lines: DataFrame, zooms: list[Zoom], out: str, checkpoint: str,
@@ -89,7 +91,7 @@ def run_pyramid(lines: DataFrame, zooms: list[Zoom], out: str, checkpoint: str,
     """Keep one table per zoom current under ``out``; means are divided from
     the running sums and counts when published."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = grid.with_centres(batch, zooms).persist()
+        rows = grid.with_centres(grid.roll_up(batch, zooms), zooms).persist()
         for z in zooms:
             write_table(rows.where(F.col("zoom") == z.zoom).drop("zoom"), f"{out}/{z.table_name}")
         rows.unpersist()
