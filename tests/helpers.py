@@ -1,6 +1,8 @@
-"""Building small line tables for tests."""
+"""Building small line tables for tests, and reading plans."""
 
+import contextlib
 import datetime
+import io
 
 from geoheat.schemas import CITY_LINES_SCHEMA, DEM_LINES_SCHEMA
 
@@ -19,3 +21,11 @@ def dem_lines(spark, lines, tile="N00E000", file_name="tiles/N00E000/batch-000.t
 
 def as_set(df, *cols):
     return {tuple(r) for r in df.select(*cols).collect()}
+
+
+def plan_text(df, mode="simple"):
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()

@@ -4,10 +4,11 @@ exchange for the layers, and no nested-loop joins."""
 from geoheat.operators import grid, ingest, layers, ranking
 from geoheat.plans import cities, elevation, layers as layer_plans, stored
 from geoheat.sources import tables
+from tests.helpers import plan_text
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    return plan_text(df)
 
 
 def _final_plan(df):
@@ -32,10 +33,9 @@ def test_no_python_evaluation_in_queries(spark, data_dir):
 def test_country_layer_has_one_exchange_and_pruned_scan(spark, data_dir):
     valid = ingest.valid_cities(ingest.load_cities(tables.city_lines(spark, f"{data_dir}/sf0.01")))
     df = layers.country_layer(valid)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = _plan(df)
     assert plan.count("Exchange hashpartitioning") == 1
-    assert "ReadSchema: struct<line:string>" in df._jdf.queryExecution().toString() or \
-        "struct<line:string>" in plan
+    assert "ReadSchema: struct<line:string>" in plan
 
 
 def test_three_layers_share_one_exchange(spark, data_dir):

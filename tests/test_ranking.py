@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from geoheat.operators import ranking
+from tests.helpers import plan_text
 
 
 def test_number_rows_matches_sorted_positions(spark):
@@ -70,7 +71,7 @@ def test_top_k_bound_from_a_subset_keeps_the_result(spark, data_dir, scratch_dir
     bounded = ranking.top_k_cities(typed, 10, bound_from=subset)
     plain = ranking.top_k_cities(typed, 10)
     assert [tuple(r) for r in bounded.collect()] == [tuple(r) for r in plain.collect()]
-    assert "Subquery" in bounded._jdf.queryExecution().executedPlan().toString()
+    assert "Subquery" in plan_text(bounded)
     registered = city_plans.top_k_cities(spark, scratch_dir)
     assert [tuple(r) for r in registered.collect()] == [tuple(r) for r in plain.collect()]
     # A subset with fewer than K distinct values drops nothing.

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from geoheat.operators import grid, ingest, layers
-from tests.helpers import city_lines, dem_lines
+from tests.helpers import city_lines, dem_lines, plan_text
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -46,7 +46,7 @@ def test_hot_cell_is_split_in_the_shuffle_join(spark):
     try:
         shuffled = grid.points_in_boxes(points, boxes, broadcast_rows=0)
         got = sorted(map(tuple, shuffled.collect()))
-        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        plan = plan_text(shuffled)
     finally:
         for k, v in saved.items():
             if v is None:
