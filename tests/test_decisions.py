@@ -11,6 +11,8 @@ from tests.helpers import as_set, city_lines, dem_lines
 
 HEADER = "Country,City,AccentCity,Region,Population,Latitude,Longitude"
 
+# Every city and elevation line below is made up for the test.
+
 
 def test_header_is_dropped_wherever_it_occurs(spark):
     # Made-up lines with a second header in the middle of the file.

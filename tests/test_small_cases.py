@@ -194,6 +194,7 @@ def test_bucket_values(spark, p, fragments, width, bucket):
 
 
 def test_colour_classes_edges(spark):
+    # Made-up layers: all zero, then a negative, a middle and a top value.
     # With an all-zero layer no value is below a threshold of 0: every point is class 5.
     layer = spark.createDataFrame([(0,), (0,)], "population bigint")
     assert {r.colour_class for r in markers.markers(layer).collect()} == {5}

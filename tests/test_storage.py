@@ -50,6 +50,7 @@ def test_read_lines_from_text_files(spark, scratch_dir):
 
 
 def test_cells_round_trip(spark):
+    # A made-up two-row layer with awkward numbers.
     layer = spark.createDataFrame(
         [("ROW0", "aa", 10000000, 1.0e-5, -2.29704313), ("ROW1", "bb", -3, 49.440575592720386, 0.0)],
         "row_key string, country string, population bigint, latitude double, longitude double")
@@ -63,6 +64,7 @@ def test_cells_round_trip(spark):
 
 
 def test_point_json_round_trip(spark, scratch_dir):
+    # Made-up layer rows, one without a population.
     rows = spark.createDataFrame([("ROW0", 1.0e7, 1.5, -2.25), ("ROW1", -7.9, 0.1, 3.0),
                                   ("ROW2", None, 1.0, 1.0)],
                                  "row_key string, population double, latitude double, longitude double")
@@ -78,6 +80,7 @@ def test_point_json_round_trip(spark, scratch_dir):
 
 
 def test_current_cells_pick_latest_version(spark):
+    # Made-up cell versions, the newer one listed first.
     cells = spark.createDataFrame([
         ("t", "ROW0", "layer", "pays", "new", "2026-03-02 00:00:00"),
         ("t", "ROW0", "layer", "pays", "old", "2026-03-01 00:00:00"),
