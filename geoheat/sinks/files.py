@@ -1,9 +1,10 @@
 """Result files and tables.
 
 Text outputs refuse an existing folder, so a finished result is never
-mixed with a new one. Tables are replaced as a whole: Spark's file commit
-publishes the new files only when every task has finished, so a stopped
-run leaves the old rows or none, never a mix.
+mixed with a new one. Tables are replaced as a whole: the old files are
+removed before the new ones are committed, and new files appear only when
+the write job commits, so a stopped run never leaves old and new rows
+together, and a rerun replaces the table again.
 """
 
 from __future__ import annotations
