@@ -1,11 +1,13 @@
 """Command line: run a build job or any query over a data folder.
 
+    python -m geoheat build         --input DATA --output OUT
     python -m geoheat city-layers   --input DATA --output OUT
     python -m geoheat pyramid       --input DATA --output OUT
     python -m geoheat query NAME    --input DATA --output OUT
     python -m geoheat city-layers   --text FILES --output OUT [--encoding iso-8859-1]
     python -m geoheat pyramid       --text FILES --zooms DATA --output OUT
 
+``build`` runs the city layers, the pyramid and both quarantine tables.
 ``DATA`` holds the input tables as ``<name>.parquet``; ``--text`` reads raw
 comma-separated text files instead. Build jobs write their tables under
 ``OUT``; ``query`` writes the query's rows as Parquet to ``OUT/NAME``,
@@ -19,6 +21,7 @@ import inspect
 
 from geoheat.plans import cities, elevation, layers, stored, streams
 from geoheat.session import OUTPUT_DIR_CONF, build_session
+from geoheat.sinks.files import write_table
 from geoheat.sources import tables
 from geoheat.sources.text import read_lines
 
@@ -34,9 +37,19 @@ def _query_functions():
     return found
 
 
+def build_all(spark, root: str, out: str) -> None:
+    """The city layers, the elevation pyramid and both quarantine tables."""
+    city_lines = tables.city_lines(spark, root)
+    layers.build_city_layers(city_lines, out)
+    write_table(cities.reject_city_lines(city_lines), f"{out}/cities_rejected")
+    dem_lines = tables.dem_lines(spark, root)
+    elevation.build_pyramid(dem_lines, tables.zoom_levels(spark, root), out)
+    write_table(elevation.reject_elevation_lines(dem_lines), f"{out}/elevation_rejected")
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="geoheat")
-    parser.add_argument("job", choices=["city-layers", "pyramid", "query"])
+    parser.add_argument("job", choices=["build", "city-layers", "pyramid", "query"])
     parser.add_argument("name", nargs="?", help="query name, for 'query'")
     parser.add_argument("--input", help="folder of input tables")
     parser.add_argument("--text", help="raw text file or folder, instead of --input")
@@ -45,11 +58,13 @@ def main(argv=None) -> None:
     parser.add_argument("--output", required=True)
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
-    if not (args.input or args.text) or (args.job == "query" and not args.input):
-        parser.error("give --input (or --text for a build job)")
+    if not (args.input or args.text) or (args.job in ("query", "build") and not args.input):
+        parser.error("give --input (or --text for the city-layers or pyramid job)")
     spark = build_session("geoheat", args.master, {OUTPUT_DIR_CONF: args.output})
     text = read_lines(spark, args.text, args.encoding) if args.text else None
-    if args.job == "city-layers":
+    if args.job == "build":
+        build_all(spark, args.input, args.output)
+    elif args.job == "city-layers":
         lines = text if text is not None else tables.city_lines(spark, args.input)
         layers.build_city_layers(lines, args.output)
     elif args.job == "pyramid":

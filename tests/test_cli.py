@@ -36,6 +36,13 @@ def test_build_commands_write_tables(spark, data_dir, scratch_dir):
             "elevation_1", "elevation_2", "elevation_3", "grid_cells"} <= names
 
 
+def test_build_command_writes_every_table(spark, data_dir, scratch_dir):
+    main(["build", "--input", f"{data_dir}/sf0.001", "--output", scratch_dir])
+    names = set(os.listdir(scratch_dir))
+    assert {"cities_all", "cities_rejected", "elevation_1", "elevation_rejected",
+            "layer_cells", "grid_cells"} <= names
+
+
 def test_text_command_reads_raw_files(spark, scratch_dir):
     # A made-up city file in Latin-1.
     folder = f"{scratch_dir}/text"
