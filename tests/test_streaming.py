@@ -99,3 +99,32 @@ def test_cells_stream_ignores_late_older_versions(spark, scratch_dir):
                            checkpoint)
     got = {(r.row_key, r.value) for r in jobs.published_cells(spark, out).collect()}
     assert got == {("ROW0", "new"), ("ROW1", "x")}
+
+
+@pytest.mark.parametrize("job", ["counters", "layers", "top_k"])
+def test_stop_anywhere_then_restart(spark, data_dir, scratch_dir, job):
+    import time
+    lines = tables.city_lines(spark, f"{data_dir}/sf0.01")
+    folder, out, checkpoint = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    _split_into(lines, folder, 0, 6)
+    start = {"counters": jobs.run_city_counters, "layers": jobs.run_city_layers,
+             "top_k": jobs.run_top_k}[job]
+    stream = tables.stream_folder(spark, f"{folder}/*", CITY_LINES_SCHEMA, max_files_per_trigger=1)
+    running = start(stream, out, checkpoint, once=False)
+    deadline = time.time() + 120
+    while time.time() < deadline and (running.lastProgress is None
+                                      or running.lastProgress["batchId"] < 1):
+        time.sleep(0.2)
+    running.stop()
+    stream = tables.stream_folder(spark, f"{folder}/*", CITY_LINES_SCHEMA, max_files_per_trigger=1)
+    start(stream, out, checkpoint)
+    cities = ingest.load_cities(lines)
+    if job == "counters":
+        assert tuple(spark.read.parquet(out).first()) == tuple(stats.city_counters(cities).first())
+    elif job == "layers":
+        got = jobs.published_city_layers(spark, out)
+        expected = layers.city_layers(ingest.valid_cities(cities)).where("level <> 'all'")
+        assert _same(got.collect(), expected.select(got.columns).collect())
+    else:
+        got = [tuple(r) for r in jobs.published_top_k(spark, out).collect()]
+        assert got == [tuple(r) for r in ranking.top_k_cities(cities, 10).collect()]
