@@ -101,23 +101,29 @@ def test_cells_stream_ignores_late_older_versions(spark, scratch_dir):
     assert got == {("ROW0", "new"), ("ROW1", "x")}
 
 
-@pytest.mark.parametrize("job", ["counters", "layers", "top_k"])
+@pytest.mark.parametrize("job", ["counters", "layers", "top_k", "cells"])
 def test_stop_anywhere_then_restart(spark, data_dir, scratch_dir, job):
     import time
-    lines = tables.city_lines(spark, f"{data_dir}/sf0.01")
+    table, schema = (("layer_cells", LAYER_CELLS_SCHEMA) if job == "cells"
+                     else ("city_lines", CITY_LINES_SCHEMA))
+    lines = tables.read_table(spark, f"{data_dir}/sf0.01", table)
     folder, out, checkpoint = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck"
     _split_into(lines, folder, 0, 6)
     start = {"counters": jobs.run_city_counters, "layers": jobs.run_city_layers,
-             "top_k": jobs.run_top_k}[job]
-    stream = tables.stream_folder(spark, f"{folder}/*", CITY_LINES_SCHEMA, max_files_per_trigger=1)
+             "top_k": jobs.run_top_k, "cells": jobs.run_current_cells}[job]
+    stream = tables.stream_folder(spark, f"{folder}/*", schema, max_files_per_trigger=1)
     running = start(stream, out, checkpoint, once=False)
     deadline = time.time() + 120
     while time.time() < deadline and (running.lastProgress is None
                                       or running.lastProgress["batchId"] < 1):
         time.sleep(0.2)
     running.stop()
-    stream = tables.stream_folder(spark, f"{folder}/*", CITY_LINES_SCHEMA, max_files_per_trigger=1)
+    stream = tables.stream_folder(spark, f"{folder}/*", schema, max_files_per_trigger=1)
     start(stream, out, checkpoint)
+    if job == "cells":
+        got = jobs.published_cells(spark, out)
+        assert _same(got.collect(), cell_ops.current_cells(lines).select(got.columns).collect())
+        return
     cities = ingest.load_cities(lines)
     if job == "counters":
         assert tuple(spark.read.parquet(out).first()) == tuple(stats.city_counters(cities).first())
