@@ -77,7 +77,7 @@ OFFSET_BROADCAST_ROWS = 100_000
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], ordinal: str = "ordinal",
-                partition_by: Sequence[str] = ()) -> DataFrame:
+                partition_by: Sequence[str] = (), max_groups: int | None = None) -> DataFrame:
     """Add a gap-free 0-based ``ordinal`` in the given total order, restarting
     at 0 in each group of ``partition_by``.
 
@@ -86,7 +86,9 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], ordinal: str = "or
     position in its partition, and an offset per (partition, group) makes
     the numbers global. The offsets table has at most one row per partition
     plus one per group, and is broadcast only below
-    ``OFFSET_BROADCAST_ROWS`` rows. The ranged rows are checkpointed first
+    ``OFFSET_BROADCAST_ROWS`` rows: a caller that knows its groups are few
+    passes ``max_groups`` and the bound needs no counting job. The ranged
+    rows are checkpointed first
     so every use sees the same sampled range bounds. An empty order and no
     groups numbers a stored table in its scan order.
 
@@ -118,7 +120,13 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], ordinal: str = "or
     renamed = {k: f"_o{i}" for i, k in enumerate(keys)}
     offsets = sizes.select(*[F.col(k).alias(renamed[k]) for k in keys], "_first",
                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    if not groups or offsets.count() <= OFFSET_BROADCAST_ROWS:
+    if not groups:
+        small = True
+    elif max_groups is not None:
+        small = ranged.rdd.getNumPartitions() + max_groups <= OFFSET_BROADCAST_ROWS
+    else:
+        small = offsets.count() <= OFFSET_BROADCAST_ROWS
+    if small:
         offsets = F.broadcast(offsets)
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
     joined = ranged.join(offsets, cond, "inner")

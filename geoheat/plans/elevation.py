@@ -204,7 +204,8 @@ def build_pyramid(lines: DataFrame, zoom_table: DataFrame, out: str) -> DataFram
     for z in zooms:
         write_table(rows.where(F.col("zoom") == z.zoom).drop("zoom"), f"{out}/{z.table_name}")
     names = F.create_map(*[F.lit(x) for z in zooms for x in (z.zoom, z.table_name)])
-    keyed = ranking.number_rows(rows, ["cell_row", "cell_col"], partition_by=["zoom"])
+    keyed = ranking.number_rows(rows, ["cell_row", "cell_col"], partition_by=["zoom"],
+                                max_groups=len(zooms))
     keyed = keyed.withColumn("row_key", F.concat(F.lit("ROW"), F.col("ordinal").cast("string")))
     cells = to_cells(keyed.withColumn("table_name", names[F.col("zoom")]), GRID_FAMILY, {
         "latitude": ("latitude", "double"), "longitude": ("longitude", "double"),

@@ -156,7 +156,8 @@ def _layer_cells(keyed_levels: DataFrame) -> DataFrame:
     """
     key = F.coalesce("country", "region", "city")
     numbered = _with_row_key(ranking.number_rows(
-        keyed_levels.withColumn("key", key), ["key"], partition_by=["level"]))
+        keyed_levels.withColumn("key", key), ["key"], partition_by=["level"],
+        max_groups=len(layers.LEVELS)))
     table_of = F.create_map(*[F.lit(x) for lv in layers.LEVELS for x in (lv, CITY_TABLES[lv])])
     qualifier_of = F.create_map(*[F.lit(x) for lv in layers.LEVELS
                                   for x in (lv, KEY_QUALIFIERS[lv])])

@@ -78,3 +78,11 @@ def test_top_k_bound_from_a_subset_keeps_the_result(spark, data_dir, scratch_dir
     tiny = typed.limit(3)
     assert [tuple(r) for r in ranking.top_k_cities(typed, 10, bound_from=tiny).collect()] == \
         [tuple(r) for r in plain.collect()]
+
+
+def test_number_rows_with_known_group_count(spark):
+    df = spark.createDataFrame([(g, i) for g in ("a", "b") for i in range(500)], "g string, v int")
+    numbered = ranking.number_rows(df, ["v"], partition_by=["g"], max_groups=2)
+    for g in ("a", "b"):
+        got = sorted((r.v, r.ordinal) for r in numbered.where(F.col("g") == g).collect())
+        assert got == [(i, i) for i in range(500)]
