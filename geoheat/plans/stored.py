@@ -45,16 +45,21 @@ def current_cells(spark: SparkSession, root: str) -> DataFrame:
 CURRENT_CELLS_SQL = with_ctes(CURRENT_CELLS_CTE, body=CURRENT_CELLS_SELECT)
 
 
-def _rebuilt_sql(table: str, family: str, text: list[str], numbers: list[str],
-                 where: str = "") -> str:
+def _rebuilt_ctes(table: str, family: str, text: list[str], numbers: list[str],
+                  name: str = "t") -> str:
+    """CTEs ending in ``name``: one row per row_key of a stored table, text
+    qualifiers as stored and numeric ones read as numbers."""
     picks = [f"max(value) FILTER (WHERE qualifier = '{q}') AS {q}" for q in [*text, *numbers]]
     outs = [*text, *[f"{double_sql(q)} AS {q}" for q in numbers]]
     return f"""
-, r AS (
+, r_{name} AS (
   SELECT row_key, {', '.join(picks)} FROM current_cells
   WHERE table_name = '{table}' AND family = '{family}' GROUP BY row_key
-), t AS (SELECT row_key, {', '.join(outs)} FROM r)
-SELECT * FROM t {where}"""
+), {name} AS (SELECT row_key, {', '.join(outs)} FROM r_{name})"""
+
+
+def _rebuilt_sql(table: str, family: str, text: list[str], numbers: list[str]) -> str:
+    return _rebuilt_ctes(table, family, text, numbers) + "\nSELECT * FROM t"
 
 
 def cells_to_layer(spark: SparkSession, root: str) -> DataFrame:
@@ -158,19 +163,18 @@ def map_markers(spark: SparkSession, root: str) -> DataFrame:
 def _markers_sql(table: str, family: str, key: list[str], value: str,
                  thin_by: str | None = None) -> str:
     numbers = ["latitude", "longitude", value]
-    base = _rebuilt_sql(table, family, key, numbers,
-                        where=f"WHERE {value} IS NOT NULL AND latitude IS NOT NULL "
-                              "AND longitude IS NOT NULL")
     kept = "k"
-    thin = ""
+    sql = _rebuilt_ctes(table, family, key, numbers) + f"""
+, k AS (SELECT * FROM t
+        WHERE {value} IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL)"""
     if thin_by:
-        thin = f"""
+        sql += f"""
 , o AS (SELECT *, row_number() OVER (ORDER BY {thin_by} COLLATE C NULLS FIRST,
                                      row_key COLLATE C) - 1 AS pos FROM k)
 , kk AS (SELECT * EXCLUDE (pos) FROM o WHERE pos % 2 = 0)"""
         kept = "kk"
     cols = ", ".join(["row_key", *key, "latitude", "longitude", value])
-    return base.replace("\nSELECT * FROM t ", "\n, k AS (SELECT * FROM t ") + ")" + thin + f"""
+    return sql + f"""
 , m AS (SELECT greatest(coalesce(max({value}), 0), 0) AS mx FROM {kept})
 , c AS (SELECT {cols}, {class_sql(value, 'mx')} AS colour_class FROM {kept}, m)
 SELECT {cols}, colour_class, {colour_sql('colour_class')} AS colour,
@@ -252,9 +256,8 @@ def stored_layer_drift(spark: SparkSession, root: str) -> DataFrame:
     return layer_drift(stored_layer, country_layer(spark, root), "country", "pays")
 
 
-STORED_LAYER_DRIFT_SQL = with_ctes(CURRENT_CELLS_CTE, CITIES_CTE, body=_rebuilt_sql(
-    "cities_country", "layer", ["pays"], ["population", "latitude", "longitude"]).replace(
-    "\nSELECT * FROM t ", "\n, s AS (SELECT * FROM t ") + """)
+STORED_LAYER_DRIFT_SQL = with_ctes(CURRENT_CELLS_CTE, CITIES_CTE, body=_rebuilt_ctes(
+    "cities_country", "layer", ["pays"], ["population", "latitude", "longitude"], name="s") + """
 , f AS (
   SELECT country, CAST(sum(population) AS BIGINT) AS population, avg(latitude) AS latitude,
          avg(longitude) AS longitude
