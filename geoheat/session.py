@@ -37,17 +37,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting must name storage every executor can reach.
-    Only a local session without the setting gets a folder of its own.
+    Only a local session without the setting gets a folder of its own,
+    kept as the context's checkpoint folder for later calls.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+        "spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="geoheat-shared-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        return path
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="geoheat-shared-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
@@ -55,7 +58,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the shared folder."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_dir(spark))
+        folder = shared_dir(spark)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(folder)
 
 
 def output_root(spark: SparkSession) -> str:
