@@ -114,7 +114,13 @@ def pyramid_cells(points: DataFrame, zooms: list[Zoom]) -> DataFrame:
     once more per zoom that does not nest in it. Columns zoom, cell_row,
     cell_col, height."""
     fine, _, direct = split_zooms(zooms)
-    return zoom_cells(points, [fine, *direct])
+    if direct:
+        return zoom_cells(points, [fine, *direct])
+    return points.select(
+        F.lit(fine.zoom).alias("zoom"),
+        cell_index(F.col("latitude"), LAT_ORIGIN, fine.lat_step, fine.n_rows).alias("cell_row"),
+        cell_index(F.col("longitude"), LON_ORIGIN, fine.lon_step, fine.n_cols).alias("cell_col"),
+        "height")
 
 
 def roll_up(totals: DataFrame, zooms: list[Zoom]) -> DataFrame:
@@ -125,7 +131,7 @@ def roll_up(totals: DataFrame, zooms: list[Zoom]) -> DataFrame:
     fine, factors, direct = split_zooms(zooms)
     shifts = F.array(*[F.struct(F.lit(z).alias("zoom"), F.lit(k.bit_length() - 1).alias("shift"))
                        for z, k in factors.items()])
-    finest = totals.where(F.col("zoom") == fine.zoom)
+    finest = totals.where(F.col("zoom") == fine.zoom) if direct else totals
     rolled = (finest.select("*", F.explode(shifts).alias("_z")).select(
         F.col("_z.zoom").alias("zoom"),
         F.expr("shiftright(cell_row, _z.shift)").alias("cell_row"),
