@@ -64,3 +64,26 @@ def test_number_reading(spark, texts):
     rows = df.select(to_long(F.col("t")).alias("i"), to_double(F.col("t")).alias("d")).collect()
     assert [r.i for r in rows] == [read_number_by_hand(t, True) for t in texts]
     assert [r.d for r in rows] == [read_number_by_hand(t, False) for t in texts]
+
+
+def class_by_hand(value: float, maximum: float, classes: int) -> int:
+    for i in range(1, classes):
+        if value < (maximum / classes) * i:
+            return i
+    return classes
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.integers(-1000, 10**9), min_size=1, max_size=40), st.integers(1, 5))
+def test_colour_classes_and_radii(spark, values, classes):
+    from geoheat.operators import markers
+    from geoheat.schemas import PALETTE
+    layer = spark.createDataFrame([(v,) for v in values], "population bigint")
+    rows = markers.markers(layer, classes=classes).collect()
+    top = max(max(values), 0)
+    got = sorted((r.population, r.colour_class, r.colour, r.radius) for r in rows)
+    expected = sorted((v, class_by_hand(float(v), float(top), classes),
+                       PALETTE[class_by_hand(float(v), float(top), classes) - 1],
+                       0.0 if v < 0 else (v ** 0.5) * 20.0) for v in values)
+    assert [g[:3] for g in got] == [e[:3] for e in expected]
+    assert all(abs(g[3] - e[3]) <= 1e-9 * max(1.0, e[3]) for g, e in zip(got, expected))
