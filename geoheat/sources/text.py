@@ -12,7 +12,8 @@ def read_lines(spark: SparkSession, path: str, encoding: str | None = None) -> D
     Gives the same columns as the line tables: file_name, line_no, line and
     loaded_at (the file's modification time). Text files carry no line
     positions, so line_no is NULL. ``encoding`` reads non-UTF-8 files, such
-    as Latin-1 city lists, through the CSV reader with no separator.
+    as Latin-1 city lists, through the CSV reader with no separator and no
+    quoting; that reader skips blank lines, so they are not counted then.
     """
     if encoding is None:
         df = spark.read.text(path).withColumnRenamed("value", "line")
