@@ -57,10 +57,18 @@ def main(argv=None) -> None:
     parser.add_argument("--zooms", help="folder holding zoom_levels.parquet, for --text")
     parser.add_argument("--output", required=True)
     parser.add_argument("--master", default=None)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
+                        help="a Spark setting, e.g. spark.sql.shuffle.partitions=8000")
     args = parser.parse_args(argv)
     if not (args.input or args.text) or (args.job in ("query", "build") and not args.input):
         parser.error("give --input (or --text for the city-layers or pyramid job)")
-    spark = build_session("geoheat", args.master, {OUTPUT_DIR_CONF: args.output})
+    settings = {OUTPUT_DIR_CONF: args.output}
+    for item in args.conf:
+        key, sep, value = item.partition("=")
+        if not sep:
+            parser.error(f"--conf needs KEY=VALUE, got {item!r}")
+        settings[key] = value
+    spark = build_session("geoheat", args.master, settings)
     text = read_lines(spark, args.text, args.encoding) if args.text else None
     if args.job == "build":
         build_all(spark, args.input, args.output)

@@ -22,7 +22,10 @@ def keep_output_setting(spark):
 
 def test_query_command_writes_rows(spark, data_dir, scratch_dir):
     root = f"{data_dir}/sf0.001"
-    main(["query", "country_layer", "--input", root, "--output", scratch_dir])
+    main(["query", "country_layer", "--input", root, "--output", scratch_dir,
+          "--conf", "spark.sql.shuffle.partitions=4"])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
     written = spark.read.parquet(f"{scratch_dir}/country_layer")
     assert written.count() == layers.country_layer(spark, root).count()
 
