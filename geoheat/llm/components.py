@@ -17,7 +17,8 @@ def components(links: DataFrame) -> DataFrame:
     """Each linked node (long) with the smallest node it can reach.
 
     ``links`` has columns a and b; direction, repeats and self-links don't matter.
-    Nodes without a link to another one are left out. Every round moves all
+    Nodes without a link to another one, and the smallest node of each component, are
+    left out. Every round moves all
     neighbours of a node to the smallest one among them, first the larger
     neighbours and then the smaller ones, until only stars are left. The number
     of rounds grows with the logarithm of the largest component.
