@@ -8,11 +8,13 @@ lists of the pairs it touches.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import json
 import os
 import re
 import unicodedata
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,9 @@ from geoheat.sources.tables import read_table
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Encodings of words kept in a worker before it starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
+# Words of the texts that are encoded together.
+BLOCK_WORDS = 500_000
 
 
 class Merges:
@@ -127,8 +131,6 @@ class Codec:
         self.merges = Merges([(vocabulary[a], vocabulary[b], vocabulary[a + b])
                               for a, b in spec["model"]["merges"]])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        names = {i: t for t, i in (vocabulary | self.special).items()}
-        self.tokens = [names.get(i, "") for i in range(max(names) + 1)]
         # Symbols of single bytes: inside a word, and as its last one. The vocabulary
         # writes a printable Latin-1 byte as its character, the others from U+0100 on.
         end = spec["model"]["end_of_word_suffix"] or ""
@@ -183,33 +185,50 @@ class Codec:
             self.words[word] = packed[at:at + 4 * count]
             at += 4 * count
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        out = []
-        for first in range(0, len(texts), 4096):
-            if len(self.known) + len(self.words) > REMEMBERED_WORDS:
-                self.known.clear()
-                self.words.clear()
-            for name, i in self.special.items():
-                self.words[name] = i.to_bytes(4, "little")
-            split = [self.parts(text or "") for text in texts[first:first + 4096]]
-            self.learn([*set().union(*split) - self.words.keys()])
-            out += [b"".join(map(self.words.__getitem__, words)) for words in split]
-        return out
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        out: list[bytes] = []
+        block: list[list[str]] = []
+        n = 0
+        for text in texts:
+            block.append(self.parts(text or ""))
+            n += len(block[-1])
+            if n > BLOCK_WORDS:
+                out += self.pack(block)
+                block, n = [], 0
+        return out + self.pack(block)
+
+    def pack(self, block: list[list[str]]) -> list[bytes]:
+        """Packed ids of texts given as words."""
+        if len(self.known) + len(self.words) > REMEMBERED_WORDS:
+            self.known.clear()
+            self.words.clear()
+        for name, i in self.special.items():
+            self.words[name] = i.to_bytes(4, "little")
+        self.learn([*set().union(*block) - self.words.keys()])
+        return [b"".join(map(self.words.__getitem__, words)) for words in block]
+
+
+def token_names(definition: str) -> list[str]:
+    """Tokens by id, special ones included."""
+    spec = json.loads(definition)
+    names = {i: t for t, i in spec["model"]["vocab"].items()}
+    names |= {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return [names.get(i, "") for i in range(max(names) + 1)]
+
 
-    def decode(self, ids: bytes | None) -> str:
-        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+def unpack(names: list[str], ids: bytes | None) -> str:
+    """Text of packed ids."""
+    return " ".join(map(names.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
 
-_codecs: dict[int, Codec] = {}
+@functools.lru_cache(maxsize=1)
+def _codec(definition: str) -> Codec:
+    return Codec(definition)
 
 
-def _codec(definition: Broadcast) -> Codec:
-    """The worker's codec for a tokenizer, built once."""
-    key = hash(definition.value)
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = Codec(definition.value)
-    return _codecs[key]
+@functools.lru_cache(maxsize=1)
+def _token_names(definition: str) -> list[str]:
+    return token_names(definition)
 
 
 def load_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -226,7 +245,7 @@ def encode(tokenizer: Broadcast, text: Column | str) -> Column:
     """
     @F.pandas_udf(BinaryType())
     def packed(texts: pd.Series) -> pd.Series:
-        return pd.Series(_codec(tokenizer).encode(texts.tolist()), dtype=object)
+        return pd.Series(_codec(tokenizer.value).encode(texts), dtype=object)
 
     # Several columns use the ids; the mark keeps Spark from encoding for each.
     return packed.asNondeterministic()(text)
@@ -236,7 +255,8 @@ def decode(tokenizer: Broadcast, ids: Column | str) -> Column:
     """Text of packed token ids: the tokens joined by spaces, special ones included."""
     @F.pandas_udf(StringType())
     def text(packed: pd.Series) -> pd.Series:
-        return pd.Series(list(map(_codec(tokenizer).decode, packed)), dtype=object)
+        names = _token_names(tokenizer.value)
+        return pd.Series([unpack(names, ids) for ids in packed], dtype=object)
 
     return text(ids)
 
