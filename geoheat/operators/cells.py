@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from geoheat.functions.numbers import plain_digits
 from geoheat.functions.parsing import to_double
-from geoheat.session import ensure_checkpoint_dir
 
 CELL_KEY = ("table_name", "row_key", "family", "qualifier")
 
@@ -90,38 +89,11 @@ def point_json(rows: DataFrame, value: str = "population") -> DataFrame:
             .withColumn("json", F.to_json(F.struct("pop", "lat", "lon"))))
 
 
-# The layer document holds every point in one value, so it is meant for
-# layers of bounded size, such as one row per country (about 50 bytes a
-# point, so some 5 MB at the bound).
-MAX_DOCUMENT_POINTS = 100_000
-
-
-def layer_document(points: DataFrame, max_points: int = MAX_DOCUMENT_POINTS) -> DataFrame:
-    """One JSON document {"pays": [{pop, lat, lon}, ...]} ordered by row_key.
-
-    The whole layer becomes one value, so the layer's size is checked first
-    (on a checkpoint, so the layer is computed once); larger layers should
-    be served as JSON Lines instead.
-    """
-    ensure_checkpoint_dir(points.sparkSession)
-    points = points.checkpoint(eager=True)
-    n = points.count()
-    if n > max_points:
-        raise ValueError(f"layer has {n} points; a document holds at most {max_points}")
-    ordered = F.array_sort(F.collect_list(F.struct("row_key", "pop", "lat", "lon")))
-    doc = points.agg(ordered.alias("_points"))
-    return doc.select(
-        F.to_json(F.struct(F.transform("_points", lambda p: F.struct(
-            p["pop"].alias("pop"), p["lat"].alias("lat"), p["lon"].alias("lon"))).alias("pays")))
-        .alias("document"),
-        F.size("_points").cast("bigint").alias("n_points"))
-
-
-def stored_text_json(cells: DataFrame) -> DataFrame:
-    """Rows whose population, latitude and longitude cells all exist, as a
-    JSON object of the stored texts, unchanged."""
-    rows = from_cells(cells, text=("population", "latitude", "longitude"),
-                      require=("population", "latitude", "longitude"))
+def stored_text_json(cells: DataFrame, value: str = "population") -> DataFrame:
+    """Rows whose value, latitude and longitude cells all exist, as a JSON
+    object of the stored texts, unchanged."""
+    fields = (value, "latitude", "longitude")
+    rows = from_cells(cells, text=fields, require=fields)
     return rows.select("row_key", F.to_json(F.struct(
-        F.col("population").alias("pop"), F.col("latitude").alias("lat"),
+        F.col(value).alias("pop"), F.col("latitude").alias("lat"),
         F.col("longitude").alias("lon"))).alias("json"))

@@ -251,8 +251,8 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, degrees: float = BOX_CE
         "latitude", "longitude", "height",
         _coarse(F.col("latitude"), LAT_ORIGIN, n_lat, degrees).alias("_r"),
         _coarse(F.col("longitude"), LON_ORIGIN, n_lon, degrees).alias("_c"))
-    if cells.count() <= broadcast_rows:
-        cells = F.broadcast(cells)
+    # Without a hint Spark may still broadcast cells whose size it underestimates.
+    cells = F.broadcast(cells) if cells.count() <= broadcast_rows else cells.hint("merge")
     joined = keyed.join(cells, ["_r", "_c"], "inner")
     return within_bounds(joined).select("box_id", "latitude", "longitude", "height")
 

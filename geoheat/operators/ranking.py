@@ -97,18 +97,13 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], ordinal: str = "or
     """
     groups = list(partition_by)
     cols = [F.col(c) for c in groups] + [F.col(c) if isinstance(c, str) else c for c in order]
+    ensure_checkpoint_dir(df.sparkSession)
     if cols:
-        ensure_checkpoint_dir(df.sparkSession)
-        ranged = (df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-                  .withColumn("_part", F.spark_partition_id())
-                  .withColumn("_mid", F.monotonically_increasing_id())
-                  .checkpoint(eager=True))
-    else:
-        # No order: number a stored table in its scan order. A file scan
-        # splits the same files the same way each time, so no shuffle or
-        # checkpoint is needed.
-        ranged = (df.withColumn("_part", F.spark_partition_id())
-                  .withColumn("_mid", F.monotonically_increasing_id()))
+        df = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    # Both uses below must see the same partitions and positions.
+    ranged = (df.withColumn("_part", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     ranged = ranged.withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.col("_part").cast("bigint"), 33))
     sizes = ranged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_size"),
@@ -126,8 +121,7 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], ordinal: str = "or
         small = ranged.rdd.getNumPartitions() + max_groups <= OFFSET_BROADCAST_ROWS
     else:
         small = offsets.count() <= OFFSET_BROADCAST_ROWS
-    if small:
-        offsets = F.broadcast(offsets)
+    offsets = F.broadcast(offsets) if small else offsets.hint("merge")
     cond = [F.col(k).eqNullSafe(F.col(renamed[k])) for k in keys]
     joined = ranged.join(offsets, cond, "inner")
     return joined.select(

@@ -179,9 +179,7 @@ def city_field_split(spark: SparkSession, root: str) -> DataFrame:
 
 def write_fields(split: DataFrame, out: str) -> None:
     """Write file name, line number and each field, tab-separated, one line per input line."""
-    write_text(split.select(F.concat_ws("\t", F.col("file_name"), F.col("line_no").cast("string"),
-                                        F.array_join("fields", "\t")).alias("v")),
-               out, columns=["v"])
+    write_text(split, out, columns=["file_name", "line_no", F.array_join("fields", "\t")])
 
 
 def city_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -385,24 +383,13 @@ def top_k_cities(spark: SparkSession, root: str) -> DataFrame:
     """The ten largest distinct populations with the greatest display name,
     ascending; also written as 'population,accent_city' lines to a new folder."""
     ensure_checkpoint_dir(spark)
-    lines = tables.city_lines(spark, root)
-    top = ranking.top_k_cities(ingest.load_cities(lines), TOP_K,
-                               bound_from=_first_file_cities(spark, lines))
+    top = ranking.top_k_cities(ingest.load_cities(tables.city_lines(spark, root)), TOP_K)
     top = top.checkpoint(eager=True)
     out = new_run_dir(output_root(spark), "top_k_cities")
     write_top_k(top, out)
     return top
 
 
-def _first_file_cities(spark: SparkSession, lines: DataFrame) -> DataFrame | None:
-    """Typed rows of the first file of a line table stored as several files,
-    the subset that bounds the top-K; None for a single file."""
-    files = sorted(lines.inputFiles())
-    if len(files) < 2:
-        return None
-    return ingest.load_cities(spark.read.parquet(files[0]))
-
-
 def write_top_k(top: DataFrame, out: str) -> None:
     """K lines 'population,accent_city' in ascending order, in one file;
     fails when the folder exists."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geoheat.operators import cells as cell_ops
 from geoheat.operators import markers, ranking
-from geoheat.plans.layers import country_layer
+from geoheat.plans.layers import country_layer, region_layer_qualified
 from geoheat.plans.sql import (CITIES_CTE, CURRENT_CELLS_CTE, CURRENT_CELLS_SELECT, class_sql,
                                colour_sql, double_sql, with_ctes)
 from geoheat.schemas import CITY_FAMILY, GRID_FAMILY, HEIGHT_QUALIFIER
@@ -78,6 +78,8 @@ def read_stored_layer(spark: SparkSession, root: str, dataset: str = "elevation"
     current = _current(spark, root)
     if dataset == "elevation":
         return read_layer(current, f"elevation_{level}", value=HEIGHT_QUALIFIER)
+    if level == 0:
+        return read_stored_cities(spark, root)
     table, key = {1: ("cities_country", "pays"), 2: ("cities_region", "region"),
                   3: ("cities_city", "city")}[level]
     return read_layer(current, table, key)
@@ -87,6 +89,14 @@ READ_STORED_LAYER_SQL = with_ctes(CURRENT_CELLS_CTE, body=_rebuilt_sql(
     "elevation_2", "grid", [], ["latitude", "longitude", "hauteur"]))
 
 
+def read_stored_cities(spark: SparkSession, root: str) -> DataFrame:
+    """The stored detail level: one typed row per stored city."""
+    cells = _current(spark, root).where(
+        (F.col("table_name") == "cities_all") & (F.col("family") == CITY_FAMILY))
+    return cell_ops.from_cells(cells, text=("pays", "ville", "region"),
+                               numbers=("population", "latitude", "longitude"))
+
+
 def layer_json(spark: SparkSession, root: str) -> DataFrame:
     """The stored country layer as JSON objects of strings, also written as
     JSON Lines."""
@@ -96,11 +106,6 @@ def layer_json(spark: SparkSession, root: str) -> DataFrame:
     return points
 
 
-def layer_document(spark: SparkSession, root: str) -> DataFrame:
-    """The stored country layer as one JSON document under 'pays'."""
-    return cell_ops.layer_document(cell_ops.point_json(cells_to_layer(spark, root)))
-
-
 def json_feeds(current: DataFrame) -> DataFrame:
     """The viewer's feeds of stored text values; the city feed is thinned to
     every second row_key in text order."""
@@ -146,6 +151,23 @@ def _feed_sql() -> str:
 LAYER_JSON_FEED_SQL = with_ctes(CURRENT_CELLS_CTE, body=_feed_sql())
 
 
+def elevation_json_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every point of the three stored elevation layers as a JSON object of
+    stored texts, also served as one JSON Lines folder per layer. The height is
+    called pop, the member the map page sizes its circles by."""
+    ensure_checkpoint_dir(spark)
+    current = _current(spark, root).where(F.col("family") == GRID_FAMILY).checkpoint(eager=True)
+    feeds = None
+    for zoom in (1, 2, 3):
+        name = f"elevation_{zoom}"
+        feed = cell_ops.stored_text_json(current.where(F.col("table_name") == name),
+                                         HEIGHT_QUALIFIER)
+        write_json_lines(feed, f"{output_root(spark)}/elevation_json_feed/{name}")
+        feed = feed.select(F.lit(name).alias("feed"), "row_key", "json")
+        feeds = feed if feeds is None else feeds.unionByName(feed)
+    return feeds
+
+
 # --- markers -----------------------------------------------------------------------
 
 def _complete(layer: DataFrame, value: str = "population") -> DataFrame:
@@ -205,6 +227,14 @@ def region_markers(spark: SparkSession, root: str) -> DataFrame:
                                          "population", "colour_class", "colour", "radius")
 
 
+def region_markers_qualified(spark: SparkSession, root: str) -> DataFrame:
+    """Markers of the region layer with regions told apart by country, so that
+    none lands between two countries sharing a region code."""
+    return markers.markers(region_layer_qualified(spark, root)).select(
+        "country", "region", "latitude", "longitude", "population", "colour_class", "colour",
+        "radius")
+
+
 REGION_MARKERS_SQL = with_ctes(CURRENT_CELLS_CTE, body=_markers_sql(
     "cities_region", "layer", ["region"], "population"))
 

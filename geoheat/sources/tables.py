@@ -10,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoheat.schemas import Zoom
 
-MAX_ZOOM_LEVELS = 64
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -49,13 +47,10 @@ def zoom_levels(spark: SparkSession, root: str) -> DataFrame:
 def zoom_list(zooms: DataFrame) -> list[Zoom]:
     """The zoom parameter table as plan-time constants.
 
-    This is a small parameter table, one row per zoom level; more rows than
-    ``MAX_ZOOM_LEVELS`` means the wrong table was passed.
+    This is a small parameter table, one row per zoom level.
     """
     rows = (zooms.select("zoom", "lat_step", "lon_step", "n_rows", "n_cols", "table_name")
-            .orderBy("zoom").limit(MAX_ZOOM_LEVELS + 1).collect())
-    if len(rows) > MAX_ZOOM_LEVELS:
-        raise ValueError(f"a zoom table has at most {MAX_ZOOM_LEVELS} rows")
+            .orderBy("zoom").collect())
     return [Zoom(int(r.zoom), float(r.lat_step), float(r.lon_step), int(r.n_rows),
                  int(r.n_cols), r.table_name) for r in rows]
 

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from geoheat.session import output_root, shared_dir
 
 VERSION = "version"
+# Spark's error for a folder that does not exist yet.
+NOTHING_STORED = "PATH_NOT_FOUND"
 
 
 def stream_locations(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -44,7 +46,9 @@ def read_latest_version(spark: SparkSession, path: str, before: int, schema: str
     """
     try:
         versions = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != NOTHING_STORED:
+            raise
         return spark.createDataFrame([], schema)
     older = versions.where(F.col(VERSION) < before)
     newest = older.agg(F.max(VERSION)).scalar()

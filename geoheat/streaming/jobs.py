@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from geoheat.operators import cells as cell_ops
 from geoheat.operators import grid, ingest, layers, ranking, stats
 from geoheat.schemas import CITY_TABLES, LAYER_CELLS_SCHEMA, Zoom
-from geoheat.session import ensure_checkpoint_dir
 from geoheat.sinks.files import write_table
-from geoheat.streaming.common import read_latest_version, run, write_version
+from geoheat.streaming.common import (NOTHING_STORED, VERSION, read_latest_version, run,
+                                      write_version)
 
 TOP_K_SCHEMA = "population bigint, accent_city string"
 # The stored cell table, with its partition columns typed explicitly so a
 # table name that looks like a number stays text.
-STORED_CELLS_SCHEMA = LAYER_CELLS_SCHEMA + ", bucket int"
+STORED_CELLS_SCHEMA = LAYER_CELLS_SCHEMA + f", bucket int, {VERSION} long"
 # Stored cells are partitioned by table and by a hash bucket of the row key,
 # so a batch rewrites only the partitions it touches.
 CELL_BUCKETS = 16
@@ -154,39 +154,50 @@ def published_top_k(spark: SparkSession, out: str) -> DataFrame:
 
 # --- stored cells ----------------------------------------------------------------------
 
-def _bucket(col: str = "row_key"):
-    return F.pmod(F.xxhash64(col), F.lit(CELL_BUCKETS)).cast("int")
-
-
-def run_current_cells(cells: DataFrame, out: str, checkpoint: str, once: bool = True):
+def _newest_cells(spark: SparkSession, out: str, before: int) -> DataFrame | None:
+    """Stored rows in the newest version below ``before`` of each partition, or
+    None when nothing was stored yet."""
+    try:
+        versions = spark.read.schema(STORED_CELLS_SCHEMA).parquet(out)
+    except AnalysisException as error:
+        if error.getCondition() != NOTHING_STORED:
+            raise
+        return None
+    versions = versions.where(F.col(VERSION) < before)
+    newest = versions.groupBy("table_name", "bucket").agg(F.max(VERSION).alias(VERSION))
+    return versions.join(newest, ["table_name", "bucket", VERSION], "left_semi")
+
+
+def run_current_cells(cells: DataFrame, out: str, checkpoint: str, once: bool = True,
+                      buckets: int = CELL_BUCKETS):
     """Upsert cell writes into the stored cell table at ``out``.
 
     Each batch is reduced to its latest version per cell, then merged with
     the stored rows of the partitions it touches; a value is replaced only
-    by a later version, so older writes arriving late change nothing and a
-    repeated batch gives the same table. Only touched partitions are
-    rewritten (dynamic partition overwrite).
+    by a later version, so older writes arriving late change nothing. Every
+    touched partition is written as a new version beside the one it was read
+    from, so a stop at any moment loses nothing and a repeated batch gives
+    the same table. ``buckets`` splits each table: more of them make a batch
+    rewrite less. An output belongs to one checkpoint and number of buckets.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
-        latest = cell_ops.current_cells(batch).withColumn("bucket", _bucket())
-        try:
-            stored = spark.read.schema(STORED_CELLS_SCHEMA).parquet(out)
-        except AnalysisException:
-            stored = None
+        bucket = F.pmod(F.xxhash64("row_key"), F.lit(buckets)).cast("int")
+        latest = cell_ops.current_cells(batch).withColumn("bucket", bucket)
+        stored = _newest_cells(batch.sparkSession, out, batch_id)
         if stored is not None:
             touched = latest.select("table_name", "bucket").distinct()
             old = stored.join(touched, ["table_name", "bucket"], "left_semi").select(*latest.columns)
-            latest = cell_ops.current_cells(old.unionByName(latest)).withColumn("bucket", _bucket())
-        merged = latest.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("table_name", "bucket").parquet(out))
+            latest = cell_ops.current_cells(old.unionByName(latest)).withColumn("bucket", bucket)
+        (latest.withColumn(VERSION, F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("table_name", "bucket", VERSION).parquet(out))
 
     writer = cells.writeStream.outputMode("append").foreachBatch(publish)
     return run(writer, checkpoint, once)
 
 
 def published_cells(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(STORED_CELLS_SCHEMA).parquet(out).select(
-        *cell_ops.CELL_KEY, "value", "written_at")
+    stored = _newest_cells(spark, out, 2**62)
+    if stored is None:
+        stored = spark.createDataFrame([], STORED_CELLS_SCHEMA)
+    return stored.select(*cell_ops.CELL_KEY, "value", "written_at")

@@ -74,9 +74,6 @@ def test_point_json_round_trip(spark, scratch_dir):
                    "ROW1": {"pop": "-7", "lat": "0.1", "lon": "3.0"}}
     write_json_lines(points, f"{scratch_dir}/j")
     assert spark.read.json(f"{scratch_dir}/j").count() == 2
-    doc = cell_ops.layer_document(points).first()
-    assert doc.n_points == 2
-    assert json.loads(doc.document)["pays"][0] == got["ROW0"]
 
 
 def test_current_cells_pick_latest_version(spark):
