@@ -116,11 +116,6 @@ def places_with_several_populations(cities: DataFrame) -> DataFrame:
             .where(F.col("n_values") >= 2))
 
 
-def with_bucket(df: DataFrame, fragments: int, column: str = "population") -> DataFrame:
-    """Add the log-scale ``bucket`` of a non-negative column."""
-    return df.withColumn("bucket", population_bucket(F.col(column), fragments))
-
-
 def population_buckets(cities: DataFrame, fragments: int = 20) -> DataFrame:
     """Width and bucket of each distinct non-negative population."""
     values = cities.where(F.col("population") >= 0).select("population").distinct()
