@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from geoheat.functions.numbers import cell_centre, cell_index
 from geoheat.schemas import ZOOM_1, Zoom
+from geoheat.session import ensure_checkpoint_dir
 
 LAT_ORIGIN = -90.0
 LON_ORIGIN = -180.0
@@ -23,6 +24,7 @@ BOX_CELL_DEGREES = 1.0
 # Box cells at most this many rows (about 64 bytes each, so some 64 MB) are
 # broadcast to the points; more are joined by a shuffle on the cell key.
 BOX_BROADCAST_ROWS = 1_000_000
+HEIGHT_TOTALS = ("n", "height_sum", "height_min", "height_max")
 
 
 def assign_cell(points: DataFrame, zoom: Zoom = ZOOM_1) -> DataFrame:
@@ -234,6 +236,18 @@ def box_cells(boxes: DataFrame, degrees: float = BOX_CELL_DEGREES) -> DataFrame:
                     F.explode(F.sequence(F.col("_c0"), F.col("_c1"))).alias("_c")))
 
 
+def _keyed_points(points: DataFrame, degrees: float) -> DataFrame:
+    return points.select(
+        "latitude", "longitude", "height",
+        _coarse(F.col("latitude"), LAT_ORIGIN, int(round(180.0 / degrees)), degrees).alias("_r"),
+        _coarse(F.col("longitude"), LON_ORIGIN, int(round(360.0 / degrees)), degrees).alias("_c"))
+
+
+def _bounded(side: DataFrame, broadcast_rows: int) -> DataFrame:
+    # Without a hint Spark may still broadcast rows whose size it underestimates.
+    return F.broadcast(side) if side.count() <= broadcast_rows else side.hint("merge")
+
+
 def points_in_boxes(points: DataFrame, boxes: DataFrame, degrees: float = BOX_CELL_DEGREES,
                     broadcast_rows: int = BOX_BROADCAST_ROWS) -> DataFrame:
     """Range join: every (box, point) with the point strictly inside the box.
@@ -244,16 +258,8 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame, degrees: float = BOX_CE
     when its row count is below ``broadcast_rows``; otherwise both sides are
     shuffled on the cell and adaptive execution splits skewed cells.
     """
-    n_lat = int(round(180.0 / degrees))
-    n_lon = int(round(360.0 / degrees))
-    cells = box_cells(boxes, degrees)
-    keyed = points.select(
-        "latitude", "longitude", "height",
-        _coarse(F.col("latitude"), LAT_ORIGIN, n_lat, degrees).alias("_r"),
-        _coarse(F.col("longitude"), LON_ORIGIN, n_lon, degrees).alias("_c"))
-    # Without a hint Spark may still broadcast cells whose size it underestimates.
-    cells = F.broadcast(cells) if cells.count() <= broadcast_rows else cells.hint("merge")
-    joined = keyed.join(cells, ["_r", "_c"], "inner")
+    joined = _keyed_points(points, degrees).join(
+        _bounded(box_cells(boxes, degrees), broadcast_rows), ["_r", "_c"], "inner")
     return within_bounds(joined).select("box_id", "latitude", "longitude", "height")
 
 
@@ -263,15 +269,40 @@ def within_bounds(joined: DataFrame) -> DataFrame:
                         & (F.col("longitude") < F.col("lon_max")))
 
 
-def box_height_summary(pairs: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Per box with four bounds: points inside and their height statistics.
+def box_height_summary(points: DataFrame, boxes: DataFrame, degrees: float = BOX_CELL_DEGREES,
+                       broadcast_rows: int = BOX_BROADCAST_ROWS) -> DataFrame:
+    """Per box with four bounds: points strictly inside and their height statistics.
 
-    Boxes holding no point get n = 0 and NULL statistics.
+    Points are totalled once per coarse cell, together with the extent they really
+    cover. A box takes the totals of every cell whose points all lie inside it;
+    single points are tested only in cells that a box cuts through. Boxes holding
+    no point get n = 0 and NULL statistics.
     """
-    stats = pairs.groupBy("box_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("height").alias("height_sum"),
-        F.min("height").alias("height_min"), F.max("height").alias("height_max"),
-        F.avg("height").alias("height_mean"))
+    keyed = _keyed_points(points, degrees)
+    totals = keyed.groupBy("_r", "_c").agg(
+        *_height_totals(F.count(F.lit(1)), "height", "height", "height"),
+        F.min("latitude").alias("_south"), F.max("latitude").alias("_north"),
+        F.min("longitude").alias("_west"), F.max("longitude").alias("_east"))
+    ensure_checkpoint_dir(points.sparkSession)
+    met = totals.join(_bounded(box_cells(boxes, degrees), broadcast_rows), ["_r", "_c"])
+    met = met.withColumn("_whole", (F.col("_south") > F.col("lat_min"))
+                         & (F.col("_north") < F.col("lat_max"))
+                         & (F.col("_west") > F.col("lon_min"))
+                         & (F.col("_east") < F.col("lon_max"))).checkpoint()
+    cut = met.where(~F.col("_whole") & (F.col("_north") > F.col("lat_min"))
+                    & (F.col("_south") < F.col("lat_max")) & (F.col("_east") > F.col("lon_min"))
+                    & (F.col("_west") < F.col("lon_max"))).select(
+        "_r", "_c", "box_id", "lat_min", "lat_max", "lon_min", "lon_max")
+    single = within_bounds(keyed.join(_bounded(cut, broadcast_rows), ["_r", "_c"])).groupBy(
+        "box_id").agg(*_height_totals(F.count(F.lit(1)), "height", "height", "height"))
+    parts = met.where("_whole").select("box_id", *HEIGHT_TOTALS).unionByName(single)
+    stats = parts.groupBy("box_id").agg(*_height_totals(F.sum("n"), *HEIGHT_TOTALS[1:]))
     return (usable_boxes(boxes).select("box_id").join(stats, "box_id", "left")
             .select("box_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-                    "height_sum", "height_min", "height_max", "height_mean"))
+                    "height_sum", "height_min", "height_max",
+                    (F.col("height_sum") / F.col("n")).alias("height_mean")))
+
+
+def _height_totals(count, total: str, least: str, greatest: str) -> list:
+    return [count.alias("n"), F.sum(total).alias("height_sum"), F.min(least).alias("height_min"),
+            F.max(greatest).alias("height_max")]

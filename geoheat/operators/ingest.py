@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from geoheat.functions.parsing import (is_header, piece, pieces, text_field, to_double,
                                        to_long, trimmed_fields)
-from geoheat.schemas import (CITY_LAT_BOUNDS, CITY_LON_BOUNDS, ELEVATION_COLUMNS,
+from geoheat.schemas import (CITY_COLUMNS, CITY_LAT_BOUNDS, CITY_LON_BOUNDS, ELEVATION_COLUMNS,
                              GLOBE_LAT_BOUNDS, GLOBE_LON_BOUNDS)
 
 _PARTS = "_parts"
@@ -37,16 +37,13 @@ def explode_tokens(split: DataFrame, keep: Sequence[str] = ("file_name", "line_n
         *keep, (F.col("position") + 1).cast("int").alias("position"), "token")
 
 
-def _city_values(parts: Column) -> list[Column]:
-    return [
-        text_field(parts, 0).alias("country"),
-        text_field(parts, 1).alias("city"),
-        text_field(parts, 2).alias("accent_city"),
-        text_field(parts, 3).alias("region"),
-        to_long(piece(parts, 4)).alias("population"),
-        to_double(piece(parts, 5)).alias("latitude"),
-        to_double(piece(parts, 6)).alias("longitude"),
-    ]
+def _city_value(parts: Column, name: str) -> Column:
+    position = CITY_COLUMNS.index(name)
+    if name == "population":
+        return to_long(piece(parts, position)).alias(name)
+    if name in ("latitude", "longitude"):
+        return to_double(piece(parts, position)).alias(name)
+    return text_field(parts, position).alias(name)
 
 
 def typed_columns(values: list[Column]) -> Column:
@@ -60,16 +57,20 @@ def typed_columns(values: list[Column]) -> Column:
     return F.inline(F.array(F.struct(*values)))
 
 
-def load_cities(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Type the seven fields of every city line and drop header lines.
+def load_cities(lines: DataFrame, keep: Sequence[str] = (),
+                columns: Sequence[str] = CITY_COLUMNS) -> DataFrame:
+    """Type the fields of every city line and drop header lines.
+
+    ``columns`` names the fields to read, all seven by default. Reading numbers
+    is most of the work on a line, so a job names only the fields it uses.
 
     Absent or empty pieces give NULL; the population must be a whole number
     and the coordinates decimal numbers, otherwise NULL. Pieces after the
     seventh are ignored. ``keep`` names input columns to carry along.
     """
     parts = F.col(_PARTS)
-    flagged = _with_parts(lines).select(
-        *keep, typed_columns([is_header(parts).alias("_header"), *_city_values(parts)]))
+    flagged = _with_parts(lines).select(*keep, typed_columns(
+        [is_header(parts).alias("_header"), *[_city_value(parts, c) for c in columns]]))
     return flagged.where(~F.col("_header")).drop("_header")
 
 

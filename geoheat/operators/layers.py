@@ -73,10 +73,14 @@ def city_layers(valid: DataFrame) -> DataFrame:
 def layer_counts(valid: DataFrame) -> DataFrame:
     """Row count of each level: valid rows, then distinct countries, regions
     and cities, from the same grouping-set aggregation as the layers."""
-    levels = aggregate_levels(valid)
+    return count_levels(aggregate_levels(valid))
+
+
+def count_levels(levels: DataFrame) -> DataFrame:
+    """Row count of each level of ``aggregate_levels``; an empty level gives 0."""
     counted = levels.groupBy("level").agg(
         F.sum(F.when(F.col("level") == "all", F.col("n_rows")).otherwise(F.lit(1)))
         .cast("bigint").alias("n"))
-    wanted = valid.sparkSession.createDataFrame([(lv,) for lv in ("all", *LEVELS)], "level string")
+    wanted = levels.sparkSession.createDataFrame([(lv,) for lv in ("all", *LEVELS)], "level string")
     return (F.broadcast(wanted).join(counted, "level", "left")
             .select("level", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))

@@ -21,16 +21,18 @@ def repeated_lines(data_lines: DataFrame) -> DataFrame:
 def reloaded_files(lines: DataFrame) -> DataFrame:
     """Files whose line numbers occur on several rows: files read twice.
 
-    Expects source, file_name, line_no and loaded_at. Aggregates per line
-    number first and per file second, so a very large file is still spread
-    over many tasks.
+    Expects source, file_name, line_no and loaded_at. Line numbers are dense, so
+    different ones are counted exactly in bitmaps, one per file and block of
+    32,768 lines: a task sends one row per block it has read instead of one row
+    per line, and a very large file is still spread over many tasks.
     """
-    per_line = lines.groupBy("source", "file_name", "line_no").agg(
-        F.count(F.lit(1)).alias("_rows"), F.min("loaded_at").alias("_first"),
-        F.max("loaded_at").alias("_last"))
-    return (per_line.groupBy("source", "file_name")
+    per_block = (lines.groupBy("source", "file_name", F.bitmap_bucket_number("line_no").alias("_block"))
+                 .agg(F.count(F.lit(1)).alias("_rows"),
+                      F.bitmap_construct_agg(F.bitmap_bit_position("line_no")).alias("_seen"),
+                      F.min("loaded_at").alias("_first"), F.max("loaded_at").alias("_last")))
+    return (per_block.groupBy("source", "file_name")
             .agg(F.sum("_rows").cast("bigint").alias("n_rows"),
-                 F.count(F.lit(1)).alias("n_lines"),
+                 F.sum(F.bitmap_count("_seen")).cast("bigint").alias("n_lines"),
                  F.min("_first").alias("first_loaded_at"),
                  F.max("_last").alias("last_loaded_at"))
             .where(F.col("n_rows") > F.col("n_lines")))

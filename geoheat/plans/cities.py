@@ -3,27 +3,26 @@ place deduplication, histograms and top-K, and the jobs writing them."""
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoheat.operators import approx, ingest, ranking, stats
 from geoheat.plans.sql import CITIES_CTE, bucket_sql, width_sql, with_ctes
+from geoheat.schemas import CITY_COLUMNS
 from geoheat.session import ensure_checkpoint_dir, new_run_dir, output_root
 from geoheat.sinks.files import write_table, write_text
 from geoheat.sources import tables
 
-log = logging.getLogger(__name__)
-
 HISTOGRAM_FRAGMENTS = 10
 BUCKET_FRAGMENTS = 20
 TOP_K = 10
+# Fields the three profile counters look at.
+COUNTED = ("country", "city", "accent_city", "population")
 
 
-def city_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Typed city rows of a data folder."""
-    return ingest.load_cities(tables.city_lines(spark, root))
+def city_rows(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Typed city rows of a data folder, with the named columns or all seven."""
+    return ingest.load_cities(tables.city_lines(spark, root), columns=columns or CITY_COLUMNS)
 
 
 def valid_city_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +74,7 @@ def city_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every data line the map layers reject, with the first rule it breaks;
     the rows are also written as a quarantine table beside the layers."""
     rejects = reject_city_lines(tables.city_lines(spark, root))
-    path = f"{output_root(spark)}/cities_rejected"
+    path = new_run_dir(output_root(spark), "cities_rejected")
     write_table(rejects, path)
     return spark.read.parquet(path)
 
@@ -103,7 +102,7 @@ WHERE NOT coalesce(population IS NOT NULL AND population <> -1 AND country IS NO
 
 def city_counters(spark: SparkSession, root: str) -> DataFrame:
     """Rows with country, city and display name; rows with a population; total."""
-    return stats.city_counters(city_rows(spark, root))
+    return stats.city_counters(city_rows(spark, root, *COUNTED))
 
 
 CITY_COUNTERS_SQL = with_ctes(CITIES_CTE, body="""
@@ -137,10 +136,9 @@ FROM g""")
 
 def city_profile(spark: SparkSession, root: str) -> DataFrame:
     """Distinct lines carrying population text, written sorted as text to a
-    new folder; the three city counters are reported from the same scan."""
+    new folder; the three city counters are stored in a table beside it."""
     out = new_run_dir(output_root(spark), "city_profile")
-    distinct, counters = profile_cities(tables.city_lines(spark, root), out)
-    log.info("city profile counters: %s", counters)
+    distinct, _ = profile_cities(tables.city_lines(spark, root), out)
     return distinct
 
 
@@ -148,17 +146,16 @@ def profile_cities(lines: DataFrame, out: str) -> tuple[DataFrame, dict]:
     """Write the distinct populated lines sorted by text, refusing an
     existing folder; return those lines and nb_cities, nb_pop, total_pop.
 
-    The counters are observed on the rows as they are scanned, and the
-    distinct lines are checkpointed, so the input is read once for the
-    write, the counters and the returned rows.
+    The counters are also stored as the one-row table ``<out>-counters``. They
+    come from an aggregate of their own: values observed during the scan would
+    count a task twice that runs again after its executor is lost.
     """
-    ensure_checkpoint_dir(lines.sparkSession)
-    counters = Observation("city_counters")
-    typed = ingest.load_cities(lines, keep=("line",)).observe(
-        counters, *stats.city_counter_columns())
-    distinct = stats.distinct_populated_lines(typed.select("line")).checkpoint(eager=True)
+    spark = lines.sparkSession
+    ensure_checkpoint_dir(spark)
+    distinct = stats.distinct_populated_lines(ingest.drop_header(lines)).checkpoint(eager=True)
     write_text(distinct.orderBy("line"), out, columns=["line"])
-    return distinct, counters.get
+    write_table(stats.city_counters(ingest.load_cities(lines, columns=COUNTED)), f"{out}-counters")
+    return distinct, spark.read.parquet(f"{out}-counters").first().asDict()
 
 
 CITY_PROFILE_SQL = """
@@ -214,7 +211,7 @@ GROUP BY line HAVING count(*) >= 2"""
 
 def cities_by_country(spark: SparkSession, root: str) -> DataFrame:
     """City rows per exact country text, among rows naming a country and a city."""
-    return stats.cities_by_country(city_rows(spark, root))
+    return stats.cities_by_country(city_rows(spark, root, "country", "city"))
 
 
 CITIES_BY_COUNTRY_SQL = with_ctes(CITIES_CTE, body="""
@@ -224,7 +221,7 @@ WHERE country IS NOT NULL AND city IS NOT NULL GROUP BY country""")
 
 def population_by_country(spark: SparkSession, root: str) -> DataFrame:
     """64-bit population total per exact country text, over every row giving one."""
-    return stats.population_by_country(city_rows(spark, root))
+    return stats.population_by_country(city_rows(spark, root, "country", "population"))
 
 
 POPULATION_BY_COUNTRY_SQL = with_ctes(CITIES_CTE, body="""
@@ -234,7 +231,7 @@ WHERE country IS NOT NULL AND population IS NOT NULL GROUP BY country""")
 
 def country_totals(spark: SparkSession, root: str) -> DataFrame:
     """Named city rows and total population per country, side by side."""
-    return stats.country_totals(city_rows(spark, root))
+    return stats.country_totals(city_rows(spark, root, "country", "city", "population"))
 
 
 COUNTRY_TOTALS_SQL = with_ctes(CITIES_CTE, body="""
@@ -279,7 +276,7 @@ FROM f GROUP BY country""")
 
 def max_population_by_place(spark: SparkSession, root: str) -> DataFrame:
     """One row per place (name and position) with its largest population, floored at 0."""
-    return stats.max_population_by_place(city_rows(spark, root))
+    return stats.max_population_by_place(city_rows(spark, root, *stats.PLACE, "population"))
 
 
 MAX_POPULATION_BY_PLACE_SQL = with_ctes(CITIES_CTE, body="""
@@ -290,7 +287,8 @@ GROUP BY city, latitude, longitude""")
 
 def places_with_several_populations(spark: SparkSession, root: str) -> DataFrame:
     """Places seen with two or more population values, with their spread."""
-    return stats.places_with_several_populations(city_rows(spark, root))
+    return stats.places_with_several_populations(
+        city_rows(spark, root, *stats.PLACE, "population"))
 
 
 PLACES_WITH_SEVERAL_POPULATIONS_SQL = with_ctes(CITIES_CTE, body="""
@@ -303,7 +301,7 @@ GROUP BY city, latitude, longitude HAVING count(DISTINCT population) >= 2""")
 
 def population_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Log-scale histogram of all city rows, ten fragments, no deduplication."""
-    return stats.population_histogram(city_rows(spark, root), HISTOGRAM_FRAGMENTS)
+    return stats.population_histogram(city_rows(spark, root, "population"), HISTOGRAM_FRAGMENTS)
 
 
 def _histogram_sql(source: str, fragments: int) -> str:
@@ -323,7 +321,7 @@ POPULATION_HISTOGRAM_SQL = with_ctes(
 
 def population_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Width and bucket of every distinct population for twenty fragments."""
-    return stats.population_buckets(city_rows(spark, root), BUCKET_FRAGMENTS)
+    return stats.population_buckets(city_rows(spark, root, "population"), BUCKET_FRAGMENTS)
 
 
 POPULATION_BUCKETS_SQL = with_ctes(CITIES_CTE, body=f"""
@@ -353,7 +351,7 @@ def deduplicated_histogram(spark: SparkSession, root: str) -> DataFrame:
     written as tab-separated text ordered by bucket text, one heading line."""
     ensure_checkpoint_dir(spark)
     histogram = stats.deduplicated_histogram(
-        city_rows(spark, root), HISTOGRAM_FRAGMENTS).checkpoint(eager=True)
+        city_rows(spark, root, *stats.PLACE, "population"), HISTOGRAM_FRAGMENTS).checkpoint(eager=True)
     out = new_run_dir(output_root(spark), "deduplicated_histogram")
     write_histogram(histogram, out)
     return histogram
@@ -383,7 +381,7 @@ def top_k_cities(spark: SparkSession, root: str) -> DataFrame:
     """The ten largest distinct populations with the greatest display name,
     ascending; also written as 'population,accent_city' lines to a new folder."""
     ensure_checkpoint_dir(spark)
-    top = ranking.top_k_cities(ingest.load_cities(tables.city_lines(spark, root)), TOP_K)
+    top = ranking.top_k_cities(city_rows(spark, root, "population", "accent_city"), TOP_K)
     top = top.checkpoint(eager=True)
     out = new_run_dir(output_root(spark), "top_k_cities")
     write_top_k(top, out)
@@ -403,7 +401,8 @@ WHERE population IS NOT NULL GROUP BY population ORDER BY population DESC LIMIT
 
 def top_k_city_rows(spark: SparkSession, root: str) -> DataFrame:
     """The ten rows with the largest populations, ties kept as rows."""
-    return ranking.top_k_cities(city_rows(spark, root), TOP_K, ties="rows")
+    return ranking.top_k_cities(city_rows(spark, root, "population", "accent_city"), TOP_K,
+                                ties="rows")
 
 
 TOP_K_CITY_ROWS_SQL = with_ctes(CITIES_CTE, body=f"""
@@ -415,8 +414,8 @@ ORDER BY population DESC, accent_city COLLATE C DESC NULLS LAST LIMIT {TOP_K}"""
 
 def approx_cities_per_country(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct city names per country (HyperLogLog++, 1% RSD)."""
-    return approx.approx_distinct_per_key(city_rows(spark, root), "country", "city").withColumnRenamed(
-        "n", "n_cities")
+    return approx.approx_distinct_per_key(
+        city_rows(spark, root, "country", "city"), "country", "city").withColumnRenamed("n", "n_cities")
 
 
 def approx_population_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from geoheat.operators import approx, grid, ingest, quality, ranking
 from geoheat.operators.cells import to_cells
 from geoheat.plans.sql import ELEVATION_CTE, with_ctes
 from geoheat.schemas import GRID_FAMILY, HEIGHT_QUALIFIER, ZOOM_1
-from geoheat.session import ensure_checkpoint_dir, output_root
+from geoheat.session import ensure_checkpoint_dir, new_run_dir, output_root
 from geoheat.sinks.files import write_table
 from geoheat.sources import tables
 
@@ -48,7 +48,7 @@ def elevation_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every elevation line the grids reject, with the first rule it breaks;
     also written as a quarantine table beside the grids."""
     rejects = reject_elevation_lines(tables.dem_lines(spark, root))
-    path = f"{output_root(spark)}/elevation_rejected"
+    path = new_run_dir(output_root(spark), "elevation_rejected")
     write_table(rejects, path)
     return spark.read.parquet(path)
 
@@ -168,7 +168,7 @@ def _pyramid_rows(spark: SparkSession, root: str) -> DataFrame:
 def elevation_pyramid(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the pyramid, one table per zoom; return it as stored."""
     return build_pyramid(tables.dem_lines(spark, root), tables.zoom_levels(spark, root),
-                         output_root(spark))
+                         new_run_dir(output_root(spark), "elevation_pyramid"))
 
 
 ELEVATION_PYRAMID_SQL = with_ctes(ELEVATION_CTE, body="""
@@ -272,8 +272,7 @@ FROM valid_elevation p JOIN survey_boxes b
 
 def box_height_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per survey box: points inside and their height statistics."""
-    boxes = tables.survey_boxes(spark, root)
-    return grid.box_height_summary(grid.points_in_boxes(_valid(spark, root), boxes), boxes)
+    return grid.box_height_summary(_valid(spark, root), tables.survey_boxes(spark, root))
 
 
 BOX_HEIGHT_SUMMARY_SQL = with_ctes(ELEVATION_CTE, body="""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +12,10 @@ from geoheat.operators.cells import cell_value, to_cells
 from geoheat.plans.cities import valid_city_rows
 from geoheat.plans.sql import CITIES_CTE, class_sql, colour_sql, with_ctes
 from geoheat.schemas import ALL_QUALIFIERS, CITY_FAMILY, CITY_TABLES, KEY_QUALIFIERS
-from geoheat.session import ensure_checkpoint_dir, output_root
+from geoheat.session import ensure_checkpoint_dir, new_run_dir, output_root
 from geoheat.sinks.files import write_table
 from geoheat.sources import tables
 
-log = logging.getLogger(__name__)
-
 
 def _layer_sql(keys: str) -> str:
     return with_ctes(CITIES_CTE, body=f"""
@@ -83,7 +80,8 @@ UNION ALL SELECT 'city', count(DISTINCT city) FROM valid_cities""")
 
 def city_heat_layers(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the four city levels; return them as stored."""
-    return build_city_layers(tables.city_lines(spark, root), output_root(spark))
+    return build_city_layers(tables.city_lines(spark, root),
+                             new_run_dir(output_root(spark), "city_heat_layers"))
 
 
 CITY_HEAT_LAYERS_SQL = with_ctes(CITIES_CTE, body="""
@@ -108,13 +106,13 @@ def build_city_layers(lines: DataFrame, out: str) -> DataFrame:
     * ``cities_all``: the valid detail rows, repeats kept;
     * ``cities_country``, ``cities_region``, ``cities_city``: the layers;
     * ``layer_cells``: every table as text cells keyed ROW0, ROW1, ...
-      within the table, partitioned by table_name.
+      within the table, partitioned by table_name;
+    * ``layer_counts``: the row count of each level, 0 for an empty one.
 
     Each table is replaced as a whole. The lines are parsed once; the layers
     are aggregated from the stored detail table with grouping sets (one scan,
     one shuffle), and the three layers are numbered in key order together,
-    restarting at ROW0 per table. Returns the four levels read back, and
-    logs the row count of each level.
+    restarting at ROW0 per table. Returns the four levels read back.
     """
     spark = lines.sparkSession
     ensure_checkpoint_dir(spark)
@@ -124,9 +122,7 @@ def build_city_layers(lines: DataFrame, out: str) -> DataFrame:
     detail = spark.read.parquet(detail_path)
 
     levels = layers.aggregate_levels(detail).checkpoint(eager=True)
-    counts = {r.level: r.n for r in levels.groupBy("level").agg(
-        F.sum(F.when(F.col("level") == "all", F.col("n_rows")).otherwise(1)).alias("n")).collect()}
-    log.info("city layer row counts: %s", counts)
+    write_table(layers.count_levels(levels), f"{out}/layer_counts")
     keyed_levels = levels.where(F.col("level") != "all")
     for level in layers.LEVELS:
         write_table(keyed_levels.where(F.col("level") == level).select(
@@ -219,12 +215,12 @@ FROM l""")
 
 def layer_to_cells(spark: SparkSession, root: str) -> DataFrame:
     """The country layer as text cells keyed in country order, also stored
-    as a table replacing any earlier one."""
+    as a table in a new folder."""
     keyed = row_keys(spark, root)
     cells = to_cells(keyed, CITY_FAMILY, {
         "pays": ("country", "text"), "population": ("population", "integer"),
         "latitude": ("latitude", "double"), "longitude": ("longitude", "double")})
-    path = f"{output_root(spark)}/country_layer_cells"
+    path = new_run_dir(output_root(spark), "country_layer_cells")
     write_table(cells, path)
     return spark.read.parquet(path)
 

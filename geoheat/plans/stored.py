@@ -12,7 +12,7 @@ from geoheat.plans.layers import country_layer, region_layer_qualified
 from geoheat.plans.sql import (CITIES_CTE, CURRENT_CELLS_CTE, CURRENT_CELLS_SELECT, class_sql,
                                colour_sql, double_sql, with_ctes)
 from geoheat.schemas import CITY_FAMILY, GRID_FAMILY, HEIGHT_QUALIFIER
-from geoheat.session import ensure_checkpoint_dir, output_root
+from geoheat.session import ensure_checkpoint_dir, new_run_dir, output_root
 from geoheat.sinks.files import write_json_lines
 from geoheat.sources import tables
 
@@ -102,7 +102,7 @@ def layer_json(spark: SparkSession, root: str) -> DataFrame:
     JSON Lines."""
     ensure_checkpoint_dir(spark)
     points = cell_ops.point_json(cells_to_layer(spark, root)).checkpoint(eager=True)
-    write_json_lines(points, f"{output_root(spark)}/layer_json/pays")
+    write_json_lines(points, new_run_dir(output_root(spark), "layer_json"))
     return points
 
 
@@ -124,9 +124,10 @@ def json_feeds(current: DataFrame) -> DataFrame:
 def layer_json_feed(spark: SparkSession, root: str) -> DataFrame:
     """The three feeds, each also served as JSON Lines."""
     feeds = json_feeds(_current(spark, root)).checkpoint(eager=True)
+    out = new_run_dir(output_root(spark), "layer_json_feed")
     for feed, _ in FEEDS:
         write_json_lines(feeds.where(F.col("feed") == feed),
-                         f"{output_root(spark)}/layer_json/{feed}_feed")
+                         f"{out}/{feed}")
     return feeds
 
 
@@ -157,12 +158,13 @@ def elevation_json_feed(spark: SparkSession, root: str) -> DataFrame:
     called pop, the member the map page sizes its circles by."""
     ensure_checkpoint_dir(spark)
     current = _current(spark, root).where(F.col("family") == GRID_FAMILY).checkpoint(eager=True)
+    out = new_run_dir(output_root(spark), "elevation_json_feed")
     feeds = None
     for zoom in (1, 2, 3):
         name = f"elevation_{zoom}"
         feed = cell_ops.stored_text_json(current.where(F.col("table_name") == name),
                                          HEIGHT_QUALIFIER)
-        write_json_lines(feed, f"{output_root(spark)}/elevation_json_feed/{name}")
+        write_json_lines(feed, f"{out}/{name}")
         feed = feed.select(F.lit(name).alias("feed"), "row_key", "json")
         feeds = feed if feeds is None else feeds.unionByName(feed)
     return feeds
