@@ -261,6 +261,22 @@ def decode(tokenizer: Broadcast, ids: Column | str) -> Column:
     return text(ids)
 
 
+def encode_and_decode(tokenizer: Broadcast, text: Column | str) -> Column:
+    """Struct of ``ids`` as by ``encode`` and ``text`` as by ``decode``.
+
+    Both steps run in the same worker process: two would each hold a vocabulary
+    and a copy of the batch.
+    """
+    @F.pandas_udf("ids binary, text string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        packed = _codec(tokenizer.value).encode(texts)
+        names = _token_names(tokenizer.value)
+        return pd.DataFrame({"ids": packed, "text": [unpack(names, ids) for ids in packed]},
+                            dtype=object)
+
+    return both.asNondeterministic()(text)
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``docs`` with ``token_ids`` (packed) and ``decoded_text`` added or replaced.
 
@@ -268,8 +284,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     empty table gives an empty one.
     """
     tokenizer = load_tokenizer(docs.sparkSession, tokenizer_path)
-    return (docs.withColumn("token_ids", encode(tokenizer, docs["text"]))
-            .withColumn("decoded_text", decode(tokenizer, "token_ids")))
+    return docs.withColumn("token_ids", encode_and_decode(tokenizer, docs["text"])).withColumns({
+        "decoded_text": F.col("token_ids.text"), "token_ids": F.col("token_ids.ids")})
 
 
 def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
