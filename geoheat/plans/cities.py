@@ -72,7 +72,7 @@ POPULATED_CITIES_SQL = with_ctes(CITIES_CTE, body="SELECT * FROM cities WHERE po
 
 def city_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every data line the map layers reject, with the first rule it breaks;
-    the rows are also written as a quarantine table beside the layers."""
+    the rows are also written as a quarantine table in a new folder."""
     rejects = reject_city_lines(tables.city_lines(spark, root))
     path = new_run_dir(output_root(spark), "cities_rejected")
     write_table(rejects, path)

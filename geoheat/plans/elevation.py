@@ -46,7 +46,7 @@ VALID_ELEVATION_SQL = with_ctes(ELEVATION_CTE, body="SELECT * FROM valid_elevati
 
 def elevation_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every elevation line the grids reject, with the first rule it breaks;
-    also written as a quarantine table beside the grids."""
+    also written as a quarantine table in a new folder."""
     rejects = reject_elevation_lines(tables.dem_lines(spark, root))
     path = new_run_dir(output_root(spark), "elevation_rejected")
     write_table(rejects, path)
