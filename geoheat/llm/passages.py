@@ -22,7 +22,7 @@ from geoheat.llm.repeats import covered, repeated_windows, same_document, with_v
 from geoheat.sources.tables import read_table
 
 WINDOW_WORDS = 20
-PATH_WORDS = 6
+PATH_WORDS = (6,)
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -52,7 +52,7 @@ def _kept_text(text: Column | str, repeats: Column | str, window: int) -> Column
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS,
-                             path: int = PATH_WORDS) -> DataFrame:
+                             paths: tuple[int, ...] = PATH_WORDS) -> DataFrame:
     """``docs`` with ``passages``: kept (text), n_words and n_removed.
 
     A word goes if it lies in a window of ``window`` words that also starts earlier:
@@ -62,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS,
     all come back alike. A column named passages or version is replaced.
     """
     docs = with_version(docs)
-    repeats = repeated_windows(docs, word_symbols, window, path)
+    repeats = repeated_windows(docs, word_symbols, window, paths)
     own = [docs[c] for c in docs.columns if c not in ("version", "passages")]
     return docs.join(repeats, same_document(docs, repeats), "left").select(
         *own, _kept_text(docs["text"], "repeats", window).alias("passages"))

@@ -7,11 +7,13 @@ identifiers in every task and longer ones build on shorter ones.
 Consecutive windows whose smallest gram stands in the same place form a run. A repeated
 window has a repeated gram, so runs with a unique gram are done. Runs that are
 equal as a whole are settled together: all but the first are repeats. Only where
-different runs share a gram are the first ones opened into single windows.
+different runs share a gram are the first ones cut again, by longer grams into
+shorter runs and at last into single windows.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -51,8 +53,12 @@ def identifiers(symbols: np.ndarray, *lengths: int) -> list[np.ndarray]:
     return out
 
 
-def runs(symbols: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Gram, identifier, first window and number of windows of each run."""
+def runs(symbols: np.ndarray, window: int, gram: int, opened: Iterable[dict] | None = None
+         ) -> tuple[np.ndarray, ...]:
+    """Gram, identifier, first window and number of windows of each run.
+
+    With ``opened``, only for the windows of these runs of a shorter gram, each cut anew.
+    """
     grams, windows = identifiers(symbols, gram, window)
     if not len(windows):
         return windows, windows, np.empty(0, np.int32), np.empty(0, np.int32)
@@ -63,9 +69,15 @@ def runs(symbols: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
         width += step
     # A run ends where a smaller gram comes into the window or its own gram leaves it.
     n = len(least)
-    ends = (least[1:] != least[:-1]) | (grams[:n - 1] == least[:-1])
-    starts = np.concatenate(([0], np.flatnonzero(ends) + 1))
-    sizes = np.diff(starts, append=n)
+    begins = np.ones(n + 1, bool)
+    begins[1:n] = (least[1:] != least[:-1]) | (grams[:n - 1] == least[:-1])
+    wanted = np.full(n, opened is None)
+    for run in opened if opened is not None else ():
+        end = run["start"] + run["size"]
+        begins[[run["start"], end]] = wanted[run["start"]:end] = True
+    edges = np.flatnonzero(begins)
+    starts, sizes = edges[:-1], np.diff(edges)
+    starts, sizes = starts[wanted[starts]], sizes[wanted[starts]]
     names = _joined(windows[starts], windows[starts + sizes - 1] + sizes.astype(np.uint64))
     return least[starts], names, starts.astype(np.int32), sizes.astype(np.int32)
 
@@ -96,56 +108,41 @@ def same_document(left: DataFrame, right: DataFrame) -> Column:
     return (left["doc_id"].eqNullSafe(right["doc_id"])) & (left["version"] == right["version"])
 
 
-def repeated_windows(docs: DataFrame, symbols: Symbols, window: int, gram: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, symbols: Symbols, window: int, grams: Iterable[int]
+                     ) -> DataFrame:
     """doc_id, version and ``repeats``: (start, size) of runs of windows that start earlier.
 
-    ``docs`` has doc_id, version and text. Earlier means in a document with a
+    ``docs`` has doc_id, version and text. ``grams`` are the ascending lengths by which
+    runs are cut before single windows are. Earlier means in a document with a
     smaller doc_id (NULL comes first, equal ones are ordered by version), or
     further left in the same one. Documents without repeats are left out, and
     rows equal in doc_id and text count as one document.
     """
     docs = docs.select("doc_id", "version", F.col("text").cast("binary").alias("text"))
-
-    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            found = [runs(symbols(t.as_py() or b""), window, gram) for t in batch["text"]]
-            yield _rows(batch, found, ["gram", "run", "start", "size"])
-
-    def open_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            found = []
-            for text, opened in zip(batch["text"], batch["opened"]):
-                ids, = identifiers(symbols(text.as_py()), window)
-                opened = opened.as_py()
-                sizes = np.array([o["size"] for o in opened])
-                places = np.repeat([o["start"] for o in opened], sizes) + np.arange(
-                    sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                grams = np.repeat(np.array([o["gram"] for o in opened], np.int64), sizes)
-                found.append((grams, ids[places], places.astype(np.int32)))
-            yield _rows(batch, found, ["gram", "run", "start"])
-
     at = F.struct("doc_id", "version", "start")
-    key = "doc_id long, version int, gram long, run long, start int"
-    listed = docs.mapInArrow(list_runs, f"{key}, size int")
-    shared = listed.groupBy("gram").count().where("count > 1").select("gram")
-    shared = stored(listed.join(shared, "gram", "left_semi"))
-    first = stored(shared.groupBy("gram", "run").agg(
-        F.min(at).alias("first"), F.first("size").alias("size")))
-    whole = (shared.join(first.drop("size"), ["gram", "run"]).where(at != F.col("first"))
-             .select("doc_id", "version", "start", "size"))
-
-    branching = first.groupBy("gram").count().where("count > 1").select("gram")
-    opened = (first.join(branching, "gram", "left_semi").select("first.*", "gram", "size")
-              .groupBy("doc_id", "version")
-              .agg(F.collect_list(F.struct("gram", "start", "size")).alias("opened")))
-    single = stored(docs.join(opened, same_document(docs, opened))
-                    .select(docs["doc_id"], docs["version"], "text", "opened")
-                    .mapInArrow(open_runs, key))
-    earliest = single.groupBy("gram", "run").agg(F.min(at).alias("first"), F.max(at).alias("last"))
-    earliest = earliest.where("first != last").drop("last")
-    single = (single.join(earliest, ["gram", "run"]).where(at != F.col("first"))
-              .select("doc_id", "version", "start", F.lit(1).alias("size")))
-    return (whole.union(single).groupBy("doc_id", "version")
+    texts, found = docs.withColumn("opened", F.lit(None).cast("array<struct<start: int, size: int>>")), []
+    for gram in (*grams, window):
+        def list_runs(batches: Iterator[pa.RecordBatch], gram: int = gram) -> Iterator[pa.RecordBatch]:
+            for batch in _slices(batches):
+                cut = [runs(symbols(text.as_py() or b""), window, gram, opened.as_py())
+                       for text, opened in zip(batch["text"], batch["opened"])]
+                yield _rows(batch, cut, ["gram", "run", "start", "size"])
+
+        listed = texts.mapInArrow(
+            list_runs, "doc_id long, version int, gram long, run long, start int, size int")
+        shared = listed.groupBy("gram").count().where("count > 1").select("gram")
+        shared = stored(listed.join(shared, "gram", "left_semi"))
+        first = stored(shared.groupBy("gram", "run").agg(
+            F.min(at).alias("first"), F.first("size").alias("size")))
+        found.append(shared.join(first.drop("size"), ["gram", "run"]).where(at != F.col("first"))
+                     .select("doc_id", "version", "start", "size"))
+        branching = first.groupBy("gram").count().where("count > 1").select("gram")
+        opened = (first.join(branching, "gram", "left_semi").select("first.*", "size")
+                  .groupBy("doc_id", "version")
+                  .agg(F.collect_list(F.struct("start", "size")).alias("opened")))
+        texts = (docs.join(opened, same_document(docs, opened))
+                 .select(docs["doc_id"], docs["version"], "text", "opened"))
+    return (functools.reduce(DataFrame.union, found).groupBy("doc_id", "version")
             .agg(F.collect_set(F.struct("start", "size")).alias("repeats")))
 
 

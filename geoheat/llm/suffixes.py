@@ -18,7 +18,7 @@ from geoheat.llm.repeats import covered, repeated_windows, same_document, with_v
 from geoheat.sources.tables import read_table
 
 WINDOW_BYTES = 100
-BUCKET_BYTES = 64
+BUCKET_BYTES = (32, 64, 88)
 
 
 def byte_symbols(text: bytes) -> np.ndarray:
@@ -42,7 +42,7 @@ def _kept_bytes(text: Column | str, repeats: Column | str, window: int) -> Colum
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES,
-                          bucket: int = BUCKET_BYTES) -> DataFrame:
+                          buckets: tuple[int, ...] = BUCKET_BYTES) -> DataFrame:
     """doc_id, n_bytes, kept (bytes) and n_spans (removed stretches) of each row of ``docs``.
 
     A byte goes if it lies in a string of ``window`` bytes that also starts earlier:
@@ -51,7 +51,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES,
     are one document and all come back alike.
     """
     docs = with_version(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    repeats = repeated_windows(docs, byte_symbols, window, bucket)
+    repeats = repeated_windows(docs, byte_symbols, window, buckets)
     joined = docs.join(repeats, same_document(docs, repeats), "left").select(
         docs["doc_id"], F.octet_length("text").cast("long").alias("n_bytes"),
         _kept_bytes(F.col("text").cast("binary"), "repeats", window).alias("found"))

@@ -56,6 +56,22 @@ def test_passages_and_byte_strings_match_a_plain_scan(spark):
             == collections.Counter((r.doc_id, bytes(want[r.doc_id, r.text])) for r in rows))
 
 
+def test_edited_copies_lose_exactly_the_windows_they_share(spark):
+    """Copies with edits 70 to 250 bytes apart meet, part and meet again (made-up letters)."""
+    random = np.random.default_rng(7)
+    base = random.choice([*b"abc "], 3000)
+    rows = []
+    for doc_id in range(12):
+        copy = base.copy()
+        for place in np.cumsum(random.integers(70, 250, 20)):
+            copy[place % 3000] = ord("x") + doc_id % 3
+        rows.append((doc_id, bytes(copy[doc_id * 17:].tolist()).decode()))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = repeats_removed(docs.collect(), list, 100)
+    got = {r.doc_id: bytes(r.kept) for r in suffixes.remove_repeated_bytes(docs).collect()}
+    assert got == {i: bytes(want[i, text]) for i, text in rows}
+
+
 def test_simhash_links_and_keeps_one_of_each_group(spark):
     docs = documents(spark)
     got = simhash.near_duplicates(docs).collect()
