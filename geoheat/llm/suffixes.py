@@ -18,7 +18,7 @@ from geoheat.llm.repeats import covered, repeated_windows, same_document, with_v
 from geoheat.sources.tables import read_table
 
 WINDOW_BYTES = 100
-BUCKET_BYTES = (32, 64, 88)
+BUCKET_BYTES = (32, 80)
 
 
 def byte_symbols(text: bytes) -> np.ndarray:
