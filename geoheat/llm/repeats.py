@@ -130,10 +130,9 @@ def repeated_windows(docs: DataFrame, symbols: Symbols, window: int, grams: Iter
 
         listed = texts.mapInArrow(
             list_runs, "doc_id long, version int, gram long, run long, start int, size int")
-        if found:  # few rows by now, and fewer than a second pass over the texts would cost
-            listed = stored(listed)
-        # Read from a table, so that the join can split a gram with very many runs.
-        shared = stored(listed.groupBy("gram").count().where("count > 1").select("gram"))
+        shared = listed.groupBy("gram").count().where("count > 1").select("gram")
+        if not found:  # from a table, the join can split a gram with very many runs
+            shared = stored(shared)
         shared = stored(listed.join(shared, "gram", "left_semi"))
         first = stored(shared.groupBy("gram", "run").agg(
             F.min(at).alias("first"), F.first("size").alias("size")))

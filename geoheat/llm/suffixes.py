@@ -1,7 +1,7 @@
 """Removal of long byte strings that occur earlier in the corpus.
 
-Works on suffixes as bucket-pointer refinement does. Suffixes start in buckets by
-their first 32 bytes, one representative for each stretch of text. A bucket with a
+Works on suffixes as bucket-pointer refinement does. Suffixes start in buckets of
+32 equal bytes, one representative for each stretch of text. A bucket with a
 single suffix is in order and leaves. The others are refined by the bucket
 identifiers at later offsets, which are themselves refined ones, until suffixes
 are told apart by 100 bytes. The first suffix of each final bucket is the original.
@@ -18,7 +18,7 @@ from geoheat.llm.repeats import covered, repeated_windows, same_document, with_v
 from geoheat.sources.tables import read_table
 
 WINDOW_BYTES = 100
-BUCKET_BYTES = (32, 80)
+BUCKET_BYTES = (32, 88)
 
 
 def byte_symbols(text: bytes) -> np.ndarray:
