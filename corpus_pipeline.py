@@ -21,6 +21,8 @@ from geoheat.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: NULL texts and those without a letter."""
     prototypes = language.learn_prototypes(docs)
+    if not prototypes:  # without labels no text can be identified, but clean ones stay
+        return docs.where(language.has_letters("text"))
     return docs.where(language.identify(prototypes, "text")["lang"] != language.UNKNOWN)
 
 

@@ -117,6 +117,15 @@ def learn_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
             for lang, part in rows.groupby("lang")}
 
 
+def has_letters(text: Column | str) -> Column:
+    """Whether a text has a letter; false for NULL. Only such texts have a language."""
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, text or "")) for text in texts], dtype=bool)
+
+    return found(text)
+
+
 def identify(prototypes: dict[str, np.ndarray], text: Column | str) -> Column:
     """Struct of ``lang`` and ``score``, the cosine (0 to 1) with its prototype.
 

@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from geoheat.llm import (bpe, contamination, embeddings, language, passages, quotations, shards,
                          simhash, suffixes, urls)
@@ -224,3 +225,11 @@ def test_pipeline_keeps_clean_documents(spark, data_dir):
         assert spark_docs.columns == docs.columns, name
     kept = {r.doc_id for r in spark_docs.collect()}
     assert {5, 9, 10, 11} <= kept and not kept & {0, 1, 2, 12}
+
+
+def test_pipeline_keeps_texts_of_an_unlabelled_corpus(spark):
+    import corpus_pipeline
+
+    docs = documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {None, *range(3, 12)}
