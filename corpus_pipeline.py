@@ -33,12 +33,14 @@ def first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier; drop documents of which nothing is left."""
-    cut = passages.remove_repeated_passages(docs)
-    text = F.col("passages.kept").alias("text")
-    size = F.length("passages.kept").cast(docs.schema["n_chars"].dataType).alias("n_chars")
-    new = {"text": text, "n_chars": size}
+    # Other columns travel in a struct, where no name can clash with the operator's own.
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    cut = passages.remove_repeated_passages(
+        docs.select("doc_id", "text", F.struct(*others).alias("others")))
+    size = F.length("passages.kept").cast(docs.schema["n_chars"].dataType)
+    new = {"doc_id": F.col("doc_id"), "text": F.col("passages.kept"), "n_chars": size}
     return (cut.where("passages.n_removed = 0 or passages.n_removed < passages.n_words")
-            .select(*[new.get(c, F.col(c)) for c in docs.columns]))
+            .select(*[new.get(c, F.col("others")[c]).alias(c) for c in docs.columns]))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

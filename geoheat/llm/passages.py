@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoheat.llm.repeats import covered, repeated_windows, same_document, with_version
+from geoheat.llm.repeats import covered, repeated_windows, with_version
 from geoheat.sources.tables import read_table
 
 WINDOW_WORDS = 20
@@ -59,13 +59,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS,
     in a document with a smaller doc_id, or further left in the same one. Windows are
     judged on the texts as given. Text without repeats stays as it is; a NULL text
     stays NULL and has no words. Rows equal in doc_id and text are one document and
-    all come back alike. A column named passages or version is replaced.
+    all come back alike. A column named passages is replaced.
     """
-    docs = with_version(docs)
-    repeats = repeated_windows(docs, word_symbols, window, paths)
-    own = [docs[c] for c in docs.columns if c not in ("version", "passages")]
-    return docs.join(repeats, same_document(docs, repeats), "left").select(
-        *own, _kept_text(docs["text"], "repeats", window).alias("passages"))
+    repeats = repeated_windows(with_version(docs.select("doc_id", "text")), word_symbols, window, paths)
+    same = docs["doc_id"].eqNullSafe(repeats["doc_id"]) & (F.hash(docs["text"]) == repeats["version"])
+    own = [docs[c] for c in docs.columns if c.lower() != "passages"]
+    return docs.join(repeats, same, "left").select(
+        *own, _kept_text(docs["text"], repeats["repeats"], window).alias("passages"))
 
 
 def document_passages(spark: SparkSession, root: str) -> DataFrame:

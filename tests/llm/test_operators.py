@@ -218,12 +218,16 @@ def test_operators_take_empty_tables(spark):
 def test_pipeline_keeps_clean_documents(spark, data_dir):
     import corpus_pipeline
 
-    docs = documents(spark).drop("version")
+    extra = {c: F.concat(F.lit(c), "doc_id") for c in ("passages", "repeats", "others")}
+    docs = documents(spark).withColumns(extra)
     spark_docs = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
         spark_docs = stage(spark, spark_docs, f"{data_dir}/sf0.001")
         assert spark_docs.columns == docs.columns, name
-    kept = {r.doc_id for r in spark_docs.collect()}
+    rows = spark_docs.collect()
+    assert all(r[c] == f"{c}{r.doc_id}" for r in rows for c in extra if r.doc_id is not None)
+    assert {r.version for r in rows if r.doc_id == 5} == {"own"}
+    kept = {r.doc_id for r in rows}
     assert {5, 9, 10, 11} <= kept and not kept & {0, 1, 2, 12}
 
 
