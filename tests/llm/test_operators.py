@@ -205,6 +205,20 @@ def test_quotations(spark):
         (4, 1, 1, 1, 1, "Late"), (5, None, 5, 0, 0, ""), (6, None, 6, 0, 1, "")}
 
 
+def test_quoted_parts_and_equal_openings(spark):
+    """Made-up mail: trimmed quotes, answers between quotes, and threads that open alike."""
+    messages = {
+        1: "Hello all", 2: "First point.\n\nSecond\npoint.\n\nThird point.", 3: "Hello all",
+        4: "To three\n> Hello all", 5: "Agreed\n> Second point.", 6: "Hello all",
+        7: "> First point.\nyes\n> Third point.\nno", 8: "Both\n> Agreed\n\n> To three",
+        9: "To three\n> Hello all\n> > other", 10: "Deep\n> To three\n> > Hello all",
+        11: "Lost\n> never sent\n> > Third point."}
+    found = quotations.link_quotations(spark.createDataFrame(
+        [*messages.items()], "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in found} == {
+        1: None, 2: None, 3: None, 4: 3, 5: 2, 6: None, 7: 2, 8: 4, 9: 6, 10: 9, 11: 2}
+
+
 def test_operators_take_empty_tables(spark):
     docs = documents(spark).where("false")
     assert simhash.keep_first(docs).isEmpty()
