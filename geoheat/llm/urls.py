@@ -34,10 +34,44 @@ RULES = (
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 )
-# Terms that block a URL alone, and terms that block it together.
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirls", "escorts", "warez", "keygen")
-SOFT_TERMS = ("adult", "sex", "sexy", "nude", "casino", "poker", "betting", "jackpot", "viagra",
-              "pills", "torrent", "crack", "loan", "payday", "free", "cheap")
+# Terms that block a URL alone, by category. Terms of several words are written as in URLs.
+STRICT_TERMS = tuple("""
+    porn porno porns pornos pornhub pornstar pornstars pornographic pornography xxx hentai milf milfs
+    camgirl camgirls camsex sexcam sexcams livesex sexchat sextube sexshop gangbang gangbangs blowjob
+    blowjobs handjob handjobs cumshot cumshots creampie bukkake bdsm upskirt escorts callgirl
+    callgirls nudes nsfw fuck fucks fucking fucked pussy pussies dildo dildos x-rated adult-x
+    adult-video adult-videos adult-movies adult-cams adult-chat adult-dating adult-toys adult-porn
+    adult-sex adult-film adult-films adult-content
+
+    casinos casino-bonus casino-online casino-games casino-slots casino-vip
+    online-casino live-casino best-casino top-casino free-bets free-bet free-spins freespins
+    sportsbook sportsbooks bookie bookies jackpots win-jackpot slot-machine slot-machines online-slots
+    online-poker poker-online online-betting sports-betting betting-tips betting-odds bet365
+
+    spam-farm spam-farms spamfarm link-farm link-farms linkfarm link-exchange buy-links buy-backlinks
+    buy-followers buy-likes get-rich-quick make-money-fast work-from-home-jobs free-iphone
+
+    viagra cialis levitra kamagra cheap-pills cheap-meds diet-pills buy-pills online-pharmacy
+    payday-loan payday-loans fast-cash quick-cash cheap-loans instant-loans replica-watches
+
+    ads-tracker ads-tracking ad-track ad-tracker ad-tracking adserver adservers adserv
+    ad-server ad-servers ads-server adclick adclicks ad-click clicktrack popunder popunders popads
+    doubleclick adsrv banner-ads
+
+    warez keygen keygens crackz serialz nulled cracked-software free-cracks
+""".split())
+# Terms that also have harmless uses, and block a URL together.
+SOFT_TERMS = tuple("""
+    adult adults sex sexy sexual erotic erotica nude nudity naked escort fetish lingerie webcam webcams
+    swingers hookup hookups hot babes teens
+    casino poker bet bets betting bettor gamble gambler gambling wager wagers jackpot roulette blackjack
+    baccarat slots lottery lotto bingo odds
+    spam spammer spammers spamming backlinks clickbait giveaway giveaways
+    ads adverts advertising popup popups banner banners affiliate affiliates track tracker tracking clicks sponsored
+    pill pills pharmacy meds loan loans payday replica replicas
+    torrent torrents crack cracks cracked serials pirated
+    free cheap cheapest discount bonus win wins winner winners winning
+""".split())
 SOFT_LIMIT = 2
 
 

@@ -195,6 +195,24 @@ def test_urls(spark):
         assert (r.host, r.path, r.rule, r.verdict) == [*made_up.values()][r.page_id]
 
 
+def test_vocabulary_on_unlisted_hosts(spark):
+    """Made-up hosts: sites to keep out of a corpus, and clean ones with some of the same words."""
+    unwanted = ["milfs.example.org", "gambling-bonus.example.org", "backlinks-spam.example.org",
+                "roulette-winners.example.org", "banner-clicks.example.org", "vegas-casino-slots.example.org",
+                "adult-videos.example.org", "sexy-webcams.example.org", "popup-ads.example.org",
+                "payday-loans.example.org", "cracked-serials.example.org", "betting-odds.example.org",
+                "cheap-pharmacy.example.org", "link-farms.example.org", "nude-babes.example.org"]
+    clean = ["adult-education.example.org", "essex.example.org", "free-library.example.org",
+             "student-loans.example.org", "spam-filter.example.org", "organic-farm.example.org",
+             "track-and-field.example.org", "monte-casino.example.org", "sex-education.example.org",
+             "winter-windows.example.org", "uploads.example.org", "alphabets.example.org",
+             "hot-springs.example.org", "pharmacy-school.example.org", "x.example.org"]
+    pages = spark.createDataFrame([(h, f"https://www.{h}/en/1?ref=x") for h in unwanted + clean],
+                                  "page_id string, url string")
+    blocked = {r.page_id for r in urls.judge_urls(pages).collect() if r.verdict == "block"}
+    assert blocked == set(unwanted)
+
+
 def test_quotations(spark):
     messages = [(1, "Hello all"), (2, "Hi\n> Hello all"), (3, "Yes\n> Hi\n> > Hello all"),
                 (4, "Late\n>  hello   ALL"), (5, None), (6, "> never sent"), (None, "x"), (2, "Hi\n> Hello all")]
