@@ -3,16 +3,24 @@
 Every vector keeps a short list of its nearest neighbours. The first lists come
 from small random cells. Each round then compares the neighbours of each vector
 with one another, since a neighbour's neighbour is likely to be near, and keeps the
-best. A sample compared with all vectors audits the links found, and rounds go on
-until it misses none.
+best.
 
-A list is saturated where more vectors are within the threshold than it holds.
-Links never leave a connected group, so the groups' members are compared in blocks
-at the end: that enlarges every list to its full length.
+A list is saturated where more vectors are within the threshold than it holds. So
+that no link is lost to a full list, every comparison also returns links that join
+all its vectors within the threshold into groups. At the end the groups' members
+are compared in blocks, which enlarges every list to its full length.
+
+There are so many random cells that any two linked vectors share one with
+probability ``RECALL``, however few others are linked. A sample compared with all
+vectors audits the result: while it misses a link, rounds go on with new cells, and
+at last all vectors of a label are compared.
 """
 
 from __future__ import annotations
 
+import functools
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,10 +33,10 @@ from geoheat.sources.tables import read_table
 
 MIN_COSINE = 0.98
 NEIGHBOURS = 6
-CELLINGS = 4
+RECALL = 0.999
 CELL_VECTORS = 256
 BLOCK_VECTORS = 1024
-AUDITED = 256
+AUDITED = 1024
 MAX_ROUNDS = 8
 SEED = 5
 
@@ -53,8 +61,24 @@ def unit_rows(vectors: list[bytes]) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _cells(nodes: DataFrame, celling: int) -> DataFrame:
-    """``nodes`` with a random cell: vectors on the same side of some random planes."""
+def _planes(count: Column) -> Column:
+    """Planes that leave about CELL_VECTORS of ``count`` vectors in a cell."""
+    return F.greatest(F.lit(0), F.least(F.lit(62), F.ceil(F.log2(count / CELL_VECTORS)))).cast("int")
+
+
+def cellings_needed(planes: int, min_cosine: float, recall: float = RECALL) -> int:
+    """Cellings after which two vectors at ``min_cosine`` have shared a cell with probability ``recall``."""
+    shared = (1 - math.acos(max(-1.0, min(1.0, min_cosine))) / math.pi) ** planes
+    if shared >= recall:
+        return 1
+    return math.ceil(math.log(1 - recall) / math.log1p(-max(shared, 1e-3)))
+
+
+def _cells(nodes: DataFrame, celling: int | None) -> DataFrame:
+    """``nodes`` with a random cell: vectors on the same side of some random planes.
+
+    Without a ``celling``, all vectors of a label share one cell.
+    """
     @F.pandas_udf("long")
     def sides(vectors: pd.Series, planes: pd.Series) -> pd.Series:
         out, normals = [], {}
@@ -66,20 +90,41 @@ def _cells(nodes: DataFrame, celling: int) -> DataFrame:
             out.append(int(((normals[len(values)][:n] @ values > 0) * (1 << np.arange(n))).sum()))
         return pd.Series(out)
 
-    # About CELL_VECTORS vectors of a label share a cell.
-    labels = nodes.groupBy("label", F.length("v").alias("size")).agg(F.greatest(F.lit(0), F.least(
-        F.lit(62), F.ceil(F.log2(F.count("*") / CELL_VECTORS)))).cast("int").alias("planes"))
-    joined = nodes.withColumn("size", F.length("v")).join(labels, ["label", "size"])
-    return joined.select("node", "v", F.lit(-1.5).alias("floor"), F.struct(
-        "label", "size", sides("v", "planes").alias("side")).alias("cell"))
-
-
-def _nearest(members: DataFrame, neighbours: int) -> DataFrame:
-    """Nearest neighbours (a, b, cosine) among the members of each cell.
-
-    ``members`` has cell, node, v and floor, the cosine a new neighbour must exceed. Large cells are cut at random into parts of bounded size.
+    nodes = nodes.withColumn("size", F.length("v"))
+    if celling is None:
+        side = F.lit(0).cast("long")
+    else:
+        labels = nodes.groupBy("label", "size").agg(_planes(F.count("*")).alias("planes"))
+        nodes, side = nodes.join(labels, ["label", "size"]), sides("v", "planes")
+    return nodes.select("node", "v", F.lit(-1.5).alias("floor"), F.struct(
+        F.lit(-1 if celling is None else celling).alias("celling"), "label", "size",
+        side.alias("side")).alias("cell"))
+
+
+def joining_links(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of rows that join all rows linked in a symmetric matrix into the same groups."""
+    left, out = linked.any(axis=1), []
+    for first in np.flatnonzero(left).tolist():
+        open_rows = [first] if left[first] else []
+        left[first] = False
+        while open_rows:
+            row = open_rows.pop()
+            new = np.flatnonzero(linked[row] & left).tolist()
+            left[new] = False
+            out += [(row, other) for other in new]
+            open_rows += new
+    return out
+
+
+def _compared(members: DataFrame, neighbours: int, min_cosine: float, whole: bool) -> DataFrame:
+    """Neighbours and links (a, b, cosine, joins) among the members of each cell.
+
+    ``members`` has cell, node, v and floor, the cosine a new neighbour must exceed. Rows
+    with ``joins`` are links that join all vectors within ``min_cosine`` of each other.
+    Large cells are cut at random into parts of bounded size; if ``whole``, each part is
+    also compared with every other one.
     """
-    @F.pandas_udf("array<struct<a: long, b: long, cosine: double>>")
+    @F.pandas_udf("array<struct<a: long, b: long, cosine: double, joins: boolean>>")
     def best(cells: pd.Series) -> pd.Series:
         out = []
         for cell in cells:
@@ -91,25 +136,36 @@ def _nearest(members: DataFrame, neighbours: int) -> DataFrame:
             top = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
             near = np.take_along_axis(cosines, top, axis=1)
             at, place = np.nonzero(near > np.array([m["floor"] for m in cell])[:, None])
-            out.append([{"a": a, "b": b, "cosine": c} for a, b, c in zip(
-                nodes[at].tolist(), nodes[top[at, place]].tolist(), near[at, place].tolist())])
+            found = [{"a": a, "b": b, "cosine": c, "joins": False} for a, b, c in zip(
+                nodes[at].tolist(), nodes[top[at, place]].tolist(), near[at, place].tolist())]
+            found += [{"a": int(nodes[i]), "b": int(nodes[j]), "cosine": float(cosines[i, j]),
+                       "joins": True} for i, j in joining_links(cosines >= min_cosine)]
+            out.append(found)
         return pd.Series(out, dtype=object)
 
-    parts = members.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_VECTORS)).alias("parts"))
-    return (members.join(parts, "cell")
-            .groupBy("cell", F.expr("pmod(xxhash64(node, 1), parts)").alias("part"))
+    size = BLOCK_VECTORS if whole else 2 * CELL_VECTORS
+    parts = members.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("parts"))
+    placed = members.join(parts, "cell").withColumn("part", F.expr("pmod(xxhash64(node, 1), parts)"))
+    others = F.expr("sequence(0, parts - 1)") if whole else F.array("part")
+    # With several parts, a part meets itself wherever it meets another one.
+    others = F.when(F.col("parts") > 1, F.filter(others, lambda o: (o != F.col("part")) | F.lit(
+        not whole))).otherwise(F.array("part"))
+    return (placed.withColumn("other", F.explode(others))
+            .groupBy("cell", F.least("part", "other"), F.greatest("part", "other"))
             .agg(F.collect_list(F.struct("node", "v", "floor")).alias("members"))
             .where("size(members) > 1").select(F.explode(best("members")).alias("n")).select("n.*"))
 
 
 def _shortened(lists: DataFrame, neighbours: int) -> DataFrame:
     order = W.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    return stored(lists.distinct().withColumn("place", F.row_number().over(order))
+    return stored(lists.select("a", "b", "cosine").distinct()
+                  .withColumn("place", F.row_number().over(order))
                   .where(F.col("place") <= neighbours).drop("place"))
 
 
-def _refined(lists: DataFrame, nodes: DataFrame, neighbours: int) -> DataFrame:
-    """Neighbour lists after comparing the neighbours of each vector with one another."""
+def _neighbours_compared(lists: DataFrame, nodes: DataFrame, neighbours: int, min_cosine: float
+                         ) -> DataFrame:
+    """What comes of comparing the neighbours of each vector with one another."""
     # A full list only takes what beats its last entry.
     floors = lists.groupBy("a").agg(F.when(F.count("*") >= neighbours, F.min("cosine")).alias("floor"))
     nodes = nodes.join(floors, nodes["node"] == floors["a"], "left").select(
@@ -117,7 +173,7 @@ def _refined(lists: DataFrame, nodes: DataFrame, neighbours: int) -> DataFrame:
     both = lists.select("a", "b").union(lists.select("b", "a")).distinct()
     hubs = both.join(nodes, both["b"] == nodes["node"]).select(
         F.col("a").alias("cell"), "node", "v", "floor")
-    return _shortened(lists.union(_nearest(hubs, neighbours)), neighbours)
+    return stored(_compared(hubs, neighbours, min_cosine, whole=False))
 
 
 def true_links(nodes: DataFrame, min_cosine: float, audited: int) -> DataFrame:
@@ -185,15 +241,21 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, neighbours:
         F.col("label").isNotNull() & F.col("v").isNotNull(), F.xxhash64("label", "v"))))
     nodes = stored(rows.where("node is not null").groupBy("node", "label", "v").agg(
         F.min("vec_id").alias("first"), F.count("*").alias("n")))
-    cells = [_nearest(_cells(nodes, i), neighbours) for i in range(CELLINGS)]
-    lists = cells[0]
-    for more in cells[1:]:
-        lists = lists.union(more)
-    lists = _shortened(lists, neighbours)
+    largest = nodes.groupBy("label", F.length("v")).count().agg(_planes(F.max("count"))).first()[0]
+    cellings = cellings_needed(largest or 0, min_cosine)
     wanted = stored(true_links(nodes, min_cosine, audited))
-    for _ in range(max_rounds):
-        lists = _refined(lists, nodes, neighbours)
-        groups = stored(components(lists.where(F.col("cosine") >= min_cosine).select("a", "b")))
+    lists = links = None
+    for turn in range(max_rounds + 1):
+        numbers = range(turn * cellings, (turn + 1) * cellings) if turn < max_rounds else [None]
+        cells = functools.reduce(DataFrame.union, [_cells(nodes, i) for i in numbers])
+        found = stored(_compared(cells, neighbours, min_cosine, whole=True))
+        near = found.where("not joins").select("a", "b", "cosine")
+        lists = _shortened(near if lists is None else lists.union(near), neighbours)
+        more = _neighbours_compared(lists, nodes, neighbours, min_cosine)
+        lists = _shortened(lists.union(more.where("not joins").select("a", "b", "cosine")), neighbours)
+        new = found.union(more).where("joins").select("a", "b")
+        links = new if links is None else links.union(new)
+        groups = stored(components(links))
         ends = [groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
                 for end in "ab"]
         missed = wanted.join(ends[0], "a", "left").join(ends[1], "b", "left").where(

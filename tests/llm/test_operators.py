@@ -161,6 +161,27 @@ def test_vectors_match_brute_force(spark):
     assert all(r.component_id == r.vec_id and r.kept for r in got if 1000 <= r.vec_id < 1005)
 
 
+@pytest.mark.parametrize("rounds", [0, 8])
+def test_full_lists_do_not_part_linked_sets(spark, rounds):
+    """Two tight sets of 20 vectors, whose cosine across is between 0.98 and 0.99."""
+    random = np.random.default_rng(4)
+    far = np.array([0.985, (1 - 0.985 ** 2) ** 0.5])
+    rows = [(i, [*map(float, np.append((far if i % 2 else np.array([1, 0])), np.zeros(14))
+                      + random.normal(size=16) * 1e-4)], 0) for i in range(40)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = embeddings.link_vectors(vectors, max_rounds=rounds).collect()
+    assert {(r.component_id, r.n_links) for r in got} == {(0, 39)}
+    assert [r.vec_id for r in got if r.kept] == [0]
+
+
+def test_cellings_grow_with_the_table():
+    """Two vectors at the threshold share one of the cells, also among very many vectors."""
+    shared = 1 - np.arccos(0.98) / np.pi
+    for planes in (0, 5, 12, 19):
+        n = embeddings.cellings_needed(planes, 0.98)
+        assert (1 - shared ** planes) ** n <= 0.001 + 1e-12
+
+
 @pytest.mark.parametrize("n", [0, 5, 1000])
 def test_shards_are_even_and_slots_gapless(spark, n):
     rows = spark.range(n).selectExpr("id div 2 as k", "'x' as slot").repartition(7)
