@@ -72,11 +72,11 @@ def main(argv=None) -> None:
     text = read_lines(spark, args.text, args.encoding) if args.text else None
     if args.job == "build":
         build_all(spark, args.input, args.output)
-        spark.read.parquet(f"{args.output}/layer_counts").show()
+        tables.read_stored(spark, f"{args.output}/layer_counts").show()
     elif args.job == "city-layers":
         lines = text if text is not None else tables.city_lines(spark, args.input)
         layers.build_city_layers(lines, args.output)
-        spark.read.parquet(f"{args.output}/layer_counts").show()
+        tables.read_stored(spark, f"{args.output}/layer_counts").show()
     elif args.job == "pyramid":
         lines = text if text is not None else tables.dem_lines(spark, args.input)
         zoom_root = args.zooms or args.input
@@ -87,8 +87,7 @@ def main(argv=None) -> None:
         queries = _query_functions()
         if args.name not in queries:
             parser.error(f"unknown query; choose from: {', '.join(sorted(queries))}")
-        queries[args.name](spark, args.input).write.mode("overwrite").parquet(
-            f"{args.output}/{args.name}")
+        write_table(queries[args.name](spark, args.input), f"{args.output}/{args.name}")
 
 
 if __name__ == "__main__":

@@ -76,7 +76,7 @@ def city_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     rejects = reject_city_lines(tables.city_lines(spark, root))
     path = new_run_dir(output_root(spark), "cities_rejected")
     write_table(rejects, path)
-    return spark.read.parquet(path)
+    return tables.read_stored(spark, path)
 
 
 def reject_city_lines(lines: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def profile_cities(lines: DataFrame, out: str) -> tuple[DataFrame, dict]:
     distinct = stats.distinct_populated_lines(ingest.drop_header(lines)).checkpoint(eager=True)
     write_text(distinct.orderBy("line"), out, columns=["line"])
     write_table(stats.city_counters(ingest.load_cities(lines, columns=COUNTED)), f"{out}-counters")
-    return distinct, spark.read.parquet(f"{out}-counters").first().asDict()
+    return distinct, tables.read_stored(spark, f"{out}-counters").first().asDict()
 
 
 CITY_PROFILE_SQL = """

@@ -50,7 +50,7 @@ def elevation_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     rejects = reject_elevation_lines(tables.dem_lines(spark, root))
     path = new_run_dir(output_root(spark), "elevation_rejected")
     write_table(rejects, path)
-    return spark.read.parquet(path)
+    return tables.read_stored(spark, path)
 
 
 def reject_elevation_lines(lines: DataFrame) -> DataFrame:
@@ -217,7 +217,7 @@ def build_pyramid(lines: DataFrame, zoom_table: DataFrame, out: str) -> DataFram
 
 
 def stored_pyramid(spark: SparkSession, zooms, out: str) -> DataFrame:
-    parts = [spark.read.parquet(f"{out}/{z.table_name}").select(
+    parts = [tables.read_stored(spark, f"{out}/{z.table_name}").select(
         F.lit(z.zoom).cast("int").alias("zoom"), "cell_row", "cell_col", "latitude", "longitude",
         "height_sum", "n", "height_mean") for z in zooms]
     result = parts[0]

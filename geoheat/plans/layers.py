@@ -119,7 +119,7 @@ def build_city_layers(lines: DataFrame, out: str) -> DataFrame:
     valid = ingest.valid_cities(ingest.load_cities(lines)).select(*DETAIL_COLUMNS)
     detail_path = f"{out}/{CITY_TABLES['all']}"
     write_table(valid, detail_path)
-    detail = spark.read.parquet(detail_path)
+    detail = tables.read_stored(spark, detail_path)
 
     levels = layers.aggregate_levels(detail).checkpoint(eager=True)
     write_table(layers.count_levels(levels), f"{out}/layer_counts")
@@ -180,10 +180,10 @@ def _with_row_key(numbered: DataFrame) -> DataFrame:
 
 def stored_city_layers(spark: SparkSession, out: str) -> DataFrame:
     """The four stored city levels as one DataFrame."""
-    parts = [spark.read.parquet(f"{out}/{CITY_TABLES['all']}").select(
+    parts = [tables.read_stored(spark, f"{out}/{CITY_TABLES['all']}").select(
         F.lit("all").alias("level"), *DETAIL_COLUMNS)]
     for level in layers.LEVELS:
-        t = spark.read.parquet(f"{out}/{CITY_TABLES[level]}")
+        t = tables.read_stored(spark, f"{out}/{CITY_TABLES[level]}")
         parts.append(t.select(
             F.lit(level).alias("level"),
             *[(F.col(k) if k == level else F.lit(None).cast("string")).alias(k)
@@ -222,7 +222,7 @@ def layer_to_cells(spark: SparkSession, root: str) -> DataFrame:
         "latitude": ("latitude", "double"), "longitude": ("longitude", "double")})
     path = new_run_dir(output_root(spark), "country_layer_cells")
     write_table(cells, path)
-    return spark.read.parquet(path)
+    return tables.read_stored(spark, path)
 
 
 def thin_layer(spark: SparkSession, root: str) -> DataFrame:

@@ -54,7 +54,7 @@ def city_counters_stream(spark: SparkSession, root: str) -> DataFrame:
     checkpoint, out = stream_locations(spark, "city_counters")
     lines = tables.stream_table(spark, root, "city_lines", CITY_LINES_SCHEMA)
     jobs.run_city_counters(lines, out, checkpoint)
-    return spark.read.parquet(out)
+    return tables.read_stored(spark, out)
 
 
 CITY_COUNTERS_STREAM_SQL = CITY_COUNTERS_SQL

@@ -1,10 +1,9 @@
 """Result files and tables.
 
 Text outputs refuse an existing folder, so a finished result is never
-mixed with a new one. Tables are replaced as a whole: the old files are
-removed before the new ones are committed, and new files appear only when
-the write job commits, so a stopped run never leaves old and new rows
-together, and a rerun replaces the table again.
+mixed with a new one. Tables are replaced as a whole: every write makes a new
+version beside the old one, and readers take the newest version that was
+written to the end. A write that stops halfway leaves the old table readable.
 """
 
 from __future__ import annotations
@@ -14,6 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoheat.sources.tables import hadoop_folder, stored_versions, version_path
+
+# Versions this process wrote, by table path: the only ones it may remove.
+_written: dict[str, list[int]] = {}
+
 
 def delimited(columns: Sequence[str | Column], sep: str) -> Column:
     """Fields joined by ``sep``; NULL fields become empty text so later
@@ -55,12 +59,26 @@ def _with_heading(lines: DataFrame, heading: str) -> DataFrame:
     return head.unionByName(body).orderBy("_o", "_i").select("value")
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Create or replace a Parquet table at ``path`` as a whole."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                keep: int | None = None) -> None:
+    """Create or replace a Parquet table at ``path`` as a whole.
+
+    ``read_stored`` reads it back. Earlier versions stay until they are removed
+    with the storage's own tools. A job that replaces a table again and again,
+    such as a stream, passes ``keep``: of the versions that this process wrote,
+    only the newest ``keep`` stay. Two keep a reader of the last one safe.
+    """
+    spark = df.sparkSession
+    version = max(stored_versions(spark, path, complete=False), default=0) + 1
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(version_path(path, version))
+    own = _written.setdefault(path, [])
+    own.append(version)
+    while keep and len(own) > keep:
+        folder, files = hadoop_folder(spark, version_path(path, own.pop(0)))
+        files.delete(folder, True)
 
 
 def write_json_lines(df: DataFrame, path: str, column: str = "json") -> None:

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoheat.schemas import Zoom
 
+# Folders of a stored table's versions, numbered upwards.
+STORED_VERSION = "version-"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -19,6 +22,37 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def hadoop_folder(spark: SparkSession, path: str):
+    """A path and its file system, as Spark itself reaches them."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def stored_versions(spark: SparkSession, path: str, complete: bool = True) -> list[int]:
+    """Numbers of a stored table's versions, oldest first: those that were
+    written to the end, or with ``complete`` False every one begun."""
+    folder, files = hadoop_folder(spark, path)
+    if not files.exists(folder):
+        return []
+    names = [entry.getPath().getName() for entry in files.listStatus(folder)]
+    found = [int(n.removeprefix(STORED_VERSION)) for n in names if n.startswith(STORED_VERSION)]
+    if complete:
+        found = [v for v in found
+                 if files.exists(hadoop_folder(spark, f"{version_path(path, v)}/_SUCCESS")[0])]
+    return sorted(found)
+
+
+def version_path(path: str, version: int) -> str:
+    return f"{path.rstrip('/')}/{STORED_VERSION}{version:08d}"
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by ``write_table``; a
+    folder of plain Parquet files is read as it is."""
+    versions = stored_versions(spark, path)
+    return spark.read.parquet(version_path(path, versions[-1]) if versions else path)
+
+
 def city_lines(spark: SparkSession, root: str) -> DataFrame:
     """World-city text lines: file_name, line_no, line, loaded_at."""
     return read_table(spark, root, "city_lines")
@@ -34,6 +68,11 @@ def layer_cells(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "layer_cells")
 
 
+def census_places(spark: SparkSession, root: str) -> DataFrame:
+    """A second list of places: place_id, name, position and population."""
+    return read_table(spark, root, "census_places")
+
+
 def survey_boxes(spark: SparkSession, root: str) -> DataFrame:
     """Areas of interest: box_id, label and four bounds."""
     return read_table(spark, root, "survey_boxes")
@@ -92,4 +131,4 @@ def stored_layer(spark: SparkSession, out: str, dataset: str, level: int) -> Dat
         name = f"elevation_{level}"
     else:
         raise ValueError("dataset must be 'cities' or 'elevation'")
-    return spark.read.parquet(f"{out.rstrip('/')}/{name}")
+    return read_stored(spark, f"{out.rstrip('/')}/{name}")

@@ -11,6 +11,7 @@ from geoheat.operators import cells as cell_ops
 from geoheat.operators import grid, ingest, layers, ranking, stats
 from geoheat.schemas import CITY_TABLES, LAYER_CELLS_SCHEMA, Zoom
 from geoheat.sinks.files import write_table
+from geoheat.sources.tables import hadoop_folder, read_stored
 from geoheat.streaming.common import (NOTHING_STORED, VERSION, read_latest_version, run,
                                       write_version)
 
@@ -58,7 +59,7 @@ def run_city_layers(lines: DataFrame, out: str, checkpoint: str, once: bool = Tr
         rows = _layer_rows(batch).persist()
         for level in layers.LEVELS:
             write_table(rows.where(F.col("level") == level).select(
-                level, "population", "latitude", "longitude"), f"{out}/{CITY_TABLES[level]}")
+                level, "population", "latitude", "longitude"), f"{out}/{CITY_TABLES[level]}", keep=2)
         rows.unpersist()
 
     writer = city_layer_state(lines).writeStream.outputMode("complete").foreachBatch(publish)
@@ -68,7 +69,7 @@ def run_city_layers(lines: DataFrame, out: str, checkpoint: str, once: bool = Tr
 def published_city_layers(spark: SparkSession, out: str) -> DataFrame:
     parts = []
     for level in layers.LEVELS:
-        t = spark.read.parquet(f"{out}/{CITY_TABLES[level]}")
+        t = read_stored(spark, f"{out}/{CITY_TABLES[level]}")
         parts.append(t.select(
             F.lit(level).alias("level"),
             *[(F.col(k) if k == level else F.lit(None).cast("string")).alias(k)
@@ -93,7 +94,8 @@ def run_pyramid(lines: DataFrame, zooms: list[Zoom], out: str, checkpoint: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = grid.with_centres(grid.roll_up(batch, zooms), zooms).persist()
         for z in zooms:
-            write_table(rows.where(F.col("zoom") == z.zoom).drop("zoom"), f"{out}/{z.table_name}")
+            write_table(rows.where(F.col("zoom") == z.zoom).drop("zoom"), f"{out}/{z.table_name}",
+                        keep=2)
         rows.unpersist()
 
     writer = pyramid_state(lines, zooms).writeStream.outputMode("complete").foreachBatch(publish)
@@ -101,7 +103,7 @@ def run_pyramid(lines: DataFrame, zooms: list[Zoom], out: str, checkpoint: str,
 
 
 def published_pyramid(spark: SparkSession, zooms: list[Zoom], out: str) -> DataFrame:
-    parts = [spark.read.parquet(f"{out}/{z.table_name}").select(
+    parts = [read_stored(spark, f"{out}/{z.table_name}").select(
         F.lit(z.zoom).cast("int").alias("zoom"), "cell_row", "cell_col", "latitude",
         "longitude", "height_sum", "n", "height_mean") for z in zooms]
     result = parts[0]
@@ -117,7 +119,7 @@ def run_city_counters(lines: DataFrame, out: str, checkpoint: str, once: bool =
     state = ingest.load_cities(lines).agg(*stats.city_counter_columns())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, out)
+        write_table(batch, out, keep=2)
 
     writer = state.writeStream.outputMode("complete").foreachBatch(publish)
     return run(writer, checkpoint, once)
@@ -168,6 +170,20 @@ def _newest_cells(spark: SparkSession, out: str, before: int) -> DataFrame | Non
     return versions.join(newest, ["table_name", "bucket", VERSION], "left_semi")
 
 
+def _remove_replaced(spark: SparkSession, out: str, batch_id: int,
+                     written: dict[str, list[int]]) -> None:
+    """Note the partitions a batch wrote, and remove the versions this run wrote
+    there before the last one, which a repeat of the batch would still read."""
+    pattern, files = hadoop_folder(spark, f"{out}/table_name=*/bucket=*/{VERSION}={batch_id}")
+    for entry in files.globStatus(pattern):
+        partition = entry.getPath().getParent().toString()
+        own = written.setdefault(partition, [])
+        if batch_id not in own:
+            own.append(batch_id)
+        while len(own) > 2:
+            files.delete(hadoop_folder(spark, f"{partition}/{VERSION}={own.pop(0)}")[0], True)
+
+
 def run_current_cells(cells: DataFrame, out: str, checkpoint: str, once: bool = True,
                       buckets: int = CELL_BUCKETS):
     """Upsert cell writes into the stored cell table at ``out``.
@@ -177,9 +193,12 @@ def run_current_cells(cells: DataFrame, out: str, checkpoint: str, once: bool =
     by a later version, so older writes arriving late change nothing. Every
     touched partition is written as a new version beside the one it was read
     from, so a stop at any moment loses nothing and a repeated batch gives
-    the same table. ``buckets`` splits each table: more of them make a batch
+    the same table. Of the versions that this run wrote, each partition keeps
+    the newest two. ``buckets`` splits each table: more of them make a batch
     rewrite less. An output belongs to one checkpoint and number of buckets.
     """
+    written: dict[str, list[int]] = {}
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         bucket = F.pmod(F.xxhash64("row_key"), F.lit(buckets)).cast("int")
         latest = cell_ops.current_cells(batch).withColumn("bucket", bucket)
@@ -191,6 +210,7 @@ def run_current_cells(cells: DataFrame, out: str, checkpoint: str, once: bool =
         (latest.withColumn(VERSION, F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("table_name", "bucket", VERSION).parquet(out))
+        _remove_replaced(batch.sparkSession, out, batch_id, written)
 
     writer = cells.writeStream.outputMode("append").foreachBatch(publish)
     return run(writer, checkpoint, once)

@@ -7,6 +7,7 @@ import pytest
 from geoheat.__main__ import main
 from geoheat.plans import layers, stored
 from geoheat.session import OUTPUT_DIR_CONF
+from geoheat.sources.tables import read_stored
 
 
 @pytest.fixture(autouse=True)
@@ -26,7 +27,7 @@ def test_query_command_writes_rows(spark, data_dir, scratch_dir):
           "--conf", "spark.sql.shuffle.partitions=4"])
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
     spark.conf.set("spark.sql.shuffle.partitions", "8")
-    written = spark.read.parquet(f"{scratch_dir}/country_layer")
+    written = read_stored(spark, f"{scratch_dir}/country_layer")
     assert written.count() == layers.country_layer(spark, root).count()
 
 
@@ -55,7 +56,7 @@ def test_text_command_reads_raw_files(spark, scratch_dir):
                 "aa,b,Bé,01,5,1.0,2.0\n")
     main(["city-layers", "--text", folder, "--encoding", "iso-8859-1",
           "--output", f"{scratch_dir}/out"])
-    assert spark.read.parquet(f"{scratch_dir}/out/cities_all").count() == 1
+    assert read_stored(spark, f"{scratch_dir}/out/cities_all").count() == 1
 
 
 def test_stored_layers_by_dataset_and_level(spark, data_dir):

@@ -6,6 +6,7 @@ from geoheat.operators import grid, ingest, layers, quality
 from geoheat.plans.cities import city_rows, profile_cities
 from geoheat.plans.layers import build_city_layers
 from geoheat.schemas import Zoom
+from geoheat.sources.tables import read_stored
 from tests.helpers import as_set, city_lines, plan_text
 
 POINTS = "latitude double, longitude double, height double"
@@ -41,14 +42,14 @@ def test_layer_counts(spark):
 
 def test_build_stores_the_count_of_empty_levels(spark, scratch_dir):
     build_city_layers(city_lines(spark, ["aa,x,X,01,,1,1"]), scratch_dir)
-    assert as_set(spark.read.parquet(f"{scratch_dir}/layer_counts"), "level", "n") == {
+    assert as_set(read_stored(spark, f"{scratch_dir}/layer_counts"), "level", "n") == {
         ("all", 0), ("country", 0), ("region", 0), ("city", 0)}
 
 
 def test_profile_stores_its_counters(spark, scratch_dir):
     lines = city_lines(spark, ["aa,x,X,01,5,1,1", "aa,x,X,01,5,1,1", "bb,y,Y,02,,1,1", "bb,,Z,02,n/a,1,1"])
     profile_cities(lines, f"{scratch_dir}/p")
-    counters = spark.read.parquet(f"{scratch_dir}/p-counters")
+    counters = read_stored(spark, f"{scratch_dir}/p-counters")
     assert as_set(counters, "nb_cities", "nb_pop", "total_pop") == {(3, 2, 10)}
 
 

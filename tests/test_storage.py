@@ -13,6 +13,7 @@ from geoheat.plans.elevation import build_pyramid
 from geoheat.plans.layers import build_city_layers
 from geoheat.sinks.files import write_json_lines, write_table, write_text
 from geoheat.sources import tables
+from geoheat.sources.tables import read_stored
 from geoheat.sources.text import read_lines
 from tests.helpers import as_set, city_lines
 
@@ -30,7 +31,26 @@ def test_table_is_replaced_as_a_whole(spark, scratch_dir):
     path = f"{scratch_dir}/t"
     write_table(spark.range(10), path)
     write_table(spark.range(3), path)
-    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2]
+    assert sorted(r.id for r in read_stored(spark, path).collect()) == [0, 1, 2]
+
+
+def test_stopped_write_leaves_the_old_table(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    write_table(spark.range(3), path)
+    failing = spark.range(4).select(F.raise_error(F.lit("stopped")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        write_table(failing, path)
+    assert read_stored(spark, path).count() == 3
+    write_table(spark.range(5), path)
+    assert read_stored(spark, path).count() == 5
+
+
+def test_repeated_replacing_keeps_two_versions(spark, scratch_dir):
+    path = f"{scratch_dir}/t"
+    for n in range(5):
+        write_table(spark.range(n), path, keep=2)
+    assert len(os.listdir(path)) == 2
+    assert read_stored(spark, path).count() == 4
 
 
 def test_read_lines_from_text_files(spark, scratch_dir):
@@ -97,7 +117,7 @@ def test_city_build_tables_and_cells_agree(spark, data_dir, scratch_dir):
     cols = ["level", "country", "region", "city", "population"]
     assert sorted(map(tuple, built.select(cols).collect()), key=str) == sorted(
         map(tuple, expected.select(cols).collect()), key=str)
-    cells = spark.read.parquet(f"{out}/layer_cells")
+    cells = read_stored(spark, f"{out}/layer_cells")
     per_table = cells.groupBy("table_name", "row_key").count()
     keys = per_table.groupBy("table_name").agg(F.count("*").alias("n"),
                                                 F.max(F.expr("int(substr(row_key, 4))")).alias("m"))
@@ -105,21 +125,21 @@ def test_city_build_tables_and_cells_agree(spark, data_dir, scratch_dir):
         assert r.m == r.n - 1, r
     country = cell_ops.from_cells(cells.where("table_name = 'cities_country'"),
                                   text=("pays",), numbers=("population", "latitude", "longitude"))
-    stored = spark.read.parquet(f"{out}/cities_country")
+    stored = read_stored(spark, f"{out}/cities_country")
     assert as_set(country, "pays", "population", "latitude", "longitude") == {
         (r.country, float(r.population), r.latitude, r.longitude) for r in stored.collect()}
     # A second run replaces every table.
     build_city_layers(lines, out)
-    assert spark.read.parquet(f"{out}/cities_all").count() == valid.count()
+    assert read_stored(spark, f"{out}/cities_all").count() == valid.count()
 
 
 def test_pyramid_build_cells_are_keyed_per_table(spark, data_dir, scratch_dir):
     root = f"{data_dir}/sf0.001"
     out = f"{scratch_dir}/grid"
     built = build_pyramid(tables.dem_lines(spark, root), tables.zoom_levels(spark, root), out)
-    cells = spark.read.parquet(f"{out}/grid_cells")
+    cells = read_stored(spark, f"{out}/grid_cells")
     for z in (1, 2, 3):
-        table = spark.read.parquet(f"{out}/elevation_{z}")
+        table = read_stored(spark, f"{out}/elevation_{z}")
         n = table.count()
         assert built.where(F.col("zoom") == z).count() == n
         keys = cells.where(F.col("table_name") == f"elevation_{z}").select("row_key").distinct()

@@ -2,6 +2,7 @@
 from their checkpoints, end with the batch results."""
 
 import datetime
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from geoheat.operators import cells as cell_ops
 from geoheat.operators import grid, ingest, layers, ranking, stats
 from geoheat.schemas import CITY_LINES_SCHEMA, DEM_LINES_SCHEMA, LAYER_CELLS_SCHEMA
 from geoheat.sources import tables
+from geoheat.sources.tables import read_stored
 from geoheat.streaming import jobs
 
 
@@ -68,7 +70,7 @@ def test_pyramid_stream(spark, data_dir, arriving):
 
 def test_counters_stream(spark, arriving):
     lines, out = arriving("city_lines", CITY_LINES_SCHEMA, jobs.run_city_counters)
-    got = spark.read.parquet(out).first()
+    got = read_stored(spark, out).first()
     assert tuple(got) == tuple(stats.city_counters(ingest.load_cities(lines)).first())
 
 
@@ -101,6 +103,19 @@ def test_cells_stream_ignores_late_older_versions(spark, scratch_dir):
     assert got == {("ROW0", "new"), ("ROW1", "x")}
 
 
+def test_cells_stream_keeps_a_constant_number_of_versions(spark, scratch_dir):
+    # Made-up writes: twenty files that each change the same cell.
+    t = datetime.datetime(2026, 3, 1)
+    folder, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    for i in range(20):
+        cell = ("t", "ROW0", "layer", "pays", str(i), t + datetime.timedelta(days=i))
+        spark.createDataFrame([cell], LAYER_CELLS_SCHEMA).coalesce(1).write.parquet(f"{folder}/{i}")
+    stream = tables.stream_folder(spark, f"{folder}/*", LAYER_CELLS_SCHEMA, max_files_per_trigger=1)
+    jobs.run_current_cells(stream, out, f"{scratch_dir}/ck")
+    assert [r.value for r in jobs.published_cells(spark, out).collect()] == ["19"]
+    assert len(glob.glob(f"{out}/table_name=t/bucket=*/version=*")) == 2
+
+
 @pytest.mark.parametrize("job", ["counters", "layers", "top_k", "cells"])
 def test_stop_anywhere_then_restart(spark, data_dir, scratch_dir, job):
     import time
@@ -126,7 +141,7 @@ def test_stop_anywhere_then_restart(spark, data_dir, scratch_dir, job):
         return
     cities = ingest.load_cities(lines)
     if job == "counters":
-        assert tuple(spark.read.parquet(out).first()) == tuple(stats.city_counters(cities).first())
+        assert tuple(read_stored(spark, out).first()) == tuple(stats.city_counters(cities).first())
     elif job == "layers":
         got = jobs.published_city_layers(spark, out)
         expected = layers.city_layers(ingest.valid_cities(cities)).where("level <> 'all'")
