@@ -19,7 +19,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from geoheat.plans import cities, elevation, layers, stored, streams
+from geoheat.plans import cities, elevation, layers, places, stored, streams, terrain
 from geoheat.session import OUTPUT_DIR_CONF, build_session
 from geoheat.sinks.files import write_table
 from geoheat.sources import tables
@@ -28,7 +28,7 @@ from geoheat.sources.text import read_lines
 
 def _query_functions():
     found = {}
-    for module in (cities, layers, elevation, stored, streams):
+    for module in (cities, layers, elevation, places, stored, streams, terrain):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (not name.startswith("_") and fn.__module__ == module.__name__

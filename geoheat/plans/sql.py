@@ -48,6 +48,34 @@ valid_cities AS (
     AND latitude > -91 AND latitude < 91 AND longitude > -181 AND longitude < 181
 )"""
 
+REGISTER_CTE = r"""
+register AS (
+  SELECT country, region, city, latitude, longitude, accents.v AS accent_city,
+         populations.v AS population, populations.t AS population_loaded_at
+  FROM (
+    SELECT country, region, city, latitude, longitude,
+           max({'t': loaded_at, 'v': accent_city}) FILTER (WHERE accent_city IS NOT NULL) AS accents,
+           max({'t': loaded_at, 'v': population}) FILTER (WHERE population >= 0) AS populations
+    FROM (
+      SELECT file_name, line_no, line, min(loaded_at) AS loaded_at, accent_city, region, city,
+             lower(regexp_replace(country, '^\s+|\s+$', '', 'g')) AS country, population,
+             latitude + 0.0 AS latitude, longitude + 0.0 AS longitude
+      FROM cities_full GROUP BY ALL
+    )
+    WHERE country <> '' AND region <> '' AND city <> '' AND latitude BETWEEN -90 AND 90
+      AND longitude BETWEEN -180 AND 180
+    GROUP BY ALL
+  )
+)"""
+
+
+def distance_sql(a: str, b: str) -> str:
+    """Great-circle distance in km between two rows with latitude and longitude."""
+    lat, lon = [f"sin(radians({b}.{c} - {a}.{c}) / 2)" for c in ("latitude", "longitude")]
+    return (f"round(12742.0 * asin(least(sqrt({lat} * {lat} + cos(radians({a}.latitude)) "
+            f"* cos(radians({b}.latitude)) * {lon} * {lon}), 1.0)), 9)")
+
+
 ELEVATION_CTE = f"""
 dem_parts AS (
   SELECT tile, file_name, line_no, line, string_split(line, ',') AS p FROM dem_lines

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoheat.operators import cells as cell_ops
-from geoheat.operators import markers, ranking
+from geoheat.operators import history, markers, ranking
 from geoheat.plans.layers import country_layer, region_layer_qualified
 from geoheat.plans.sql import (CITIES_CTE, CURRENT_CELLS_CTE, CURRENT_CELLS_SELECT, class_sql,
                                colour_sql, double_sql, with_ctes)
@@ -45,6 +45,31 @@ def current_cells(spark: SparkSession, root: str) -> DataFrame:
 CURRENT_CELLS_SQL = with_ctes(CURRENT_CELLS_CTE, body=CURRENT_CELLS_SELECT)
 
 
+def layer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored row of every layer, with the periods in which it looked as given."""
+    return history.layer_history(tables.layer_cells(spark, root))
+
+
+_STATES = ", ".join(
+    f"last_value(CASE WHEN qualifier = '{f}' THEN value END IGNORE NULLS) OVER w AS {f}"
+    for f in history.FIELDS)
+_STATE = "{" + ", ".join(f"'{f}': {f}" for f in history.FIELDS) + "}"
+LAYER_HISTORY_SQL = f"""
+WITH states AS (
+  SELECT table_name, family, row_key, written_at, {_STATES}
+  FROM layer_cells WHERE qualifier IN {history.FIELDS}
+  WINDOW w AS (PARTITION BY table_name, family, row_key ORDER BY written_at)
+), changes AS (
+  SELECT DISTINCT * FROM states QUALIFY {_STATE} IS DISTINCT FROM lag({_STATE}) OVER (
+    PARTITION BY table_name, family, row_key ORDER BY written_at)
+)
+SELECT table_name, family, row_key, timezone('UTC', written_at) AS valid_from,
+       timezone('UTC', lead(written_at) OVER (
+         PARTITION BY table_name, family, row_key ORDER BY written_at)) AS valid_to,
+       {', '.join(history.FIELDS)}
+FROM changes"""
+
+
 def _rebuilt_ctes(table: str, family: str, text: list[str], numbers: list[str],
                   name: str = "t") -> str:
     """CTEs ending in ``name``: one row per row_key of a stored table, text

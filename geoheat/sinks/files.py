@@ -8,11 +8,13 @@ written to the end. A write that stops halfway leaves the old table readable.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from geoheat.session import shared_dir
 from geoheat.sources.tables import hadoop_folder, stored_versions, version_path
 
 # Versions this process wrote, by table path: the only ones it may remove.
@@ -81,6 +83,14 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         files.delete(folder, True)
 
 
+def store_step(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """An intermediate result written to the shared folder and read back, so that
+    later steps read only the partitions they need."""
+    path = f"{shared_dir(df.sparkSession)}/geoheat-steps/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_json_lines(df: DataFrame, path: str, column: str = "json") -> None:
     """Write one JSON object per line from a column of JSON text, replacing
     the folder as a whole."""

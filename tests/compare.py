@@ -7,7 +7,8 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("city_lines", "dem_lines", "layer_cells", "survey_boxes", "zoom_levels")
+TABLES = ("city_lines", "dem_lines", "layer_cells", "survey_boxes", "zoom_levels",
+          "census_places")
 
 
 def duckdb_rows(root: str, sql: str) -> pd.DataFrame:

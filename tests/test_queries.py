@@ -6,10 +6,10 @@ import inspect
 
 import pytest
 
-from geoheat.plans import cities, elevation, layers, stored, streams
+from geoheat.plans import cities, elevation, layers, places, stored, streams, terrain
 from tests.compare import assert_same_rows, duckdb_rows
 
-MODULES = (cities, layers, elevation, stored, streams)
+MODULES = (cities, layers, elevation, places, stored, streams, terrain)
 STREAMS = {name for name, _ in inspect.getmembers(streams, inspect.isfunction)}
 
 
