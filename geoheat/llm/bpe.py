@@ -148,7 +148,8 @@ class Codec:
         for kind in "LN":
             pattern = pattern.replace(f"\\p{{{kind}}}", "".join(
                 c for c in map(chr, range(256)) if unicodedata.category(c)[0] == kind))
-        self.latin_words = re.compile(pattern).findall
+        # Python's own \s also takes U+001C to U+001F for white space.
+        self.latin_words = re.compile(pattern.replace(r"\s", SPACE)).findall
         names = "|".join(map(regex.escape, self.special))
         self.specials = regex.compile(f"({names})").split if names else lambda text: [text]
         self.words: dict[str, bytes] = {}

@@ -25,6 +25,8 @@ UNKNOWN = "und"
 # Letters share this many vectors; those of one script never collide.
 SYMBOLS = 4096
 SLOTS = 1 << 15
+# Texts whose triples are counted together while learning.
+TEXTS = 200
 
 
 @functools.cache
@@ -85,12 +87,6 @@ class Bundler:
         return total
 
 
-@functools.cache
-def _bundler() -> Bundler:
-    """The worker's own bundler."""
-    return Bundler()
-
-
 def learn_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
     """Prototype of each language in ``labelled`` (lang, text).
 
@@ -100,13 +96,14 @@ def learn_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
     """
     def bundles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                codes, counts = map(np.concatenate, zip(*map(letter_triples, texts)))
-                codes, which = np.unique(codes, return_inverse=True)
-                if len(codes):
-                    own = _bundler().bundle(codes, np.bincount(which, counts))
-                    totals[lang] = totals.get(lang, 0) + own.astype(np.float64)
+        bundler = Bundler()  # goes with the task, so that later work finds its memory free
+        for lang, texts in (part for batch in batches for first in range(0, len(batch), TEXTS)
+                            for part in batch[first:first + TEXTS].groupby("lang")["text"]):
+            codes, counts = map(np.concatenate, zip(*map(letter_triples, texts)))
+            codes, which = np.unique(codes, return_inverse=True)
+            if len(codes):
+                own = bundler.bundle(codes, np.bincount(which, counts))
+                totals[lang] = totals.get(lang, 0) + own.astype(np.float64)
         for lang, total in totals.items():
             yield pd.DataFrame({"lang": lang, "place": np.arange(DIMENSIONS), "value": total})
 
@@ -137,18 +134,20 @@ def identify(prototypes: dict[str, np.ndarray], text: Column | str) -> Column:
                        for n in names], np.float32)
 
     @F.pandas_udf("lang string, score double")
-    def best(texts: pd.Series) -> pd.DataFrame:
-        out = []
-        for text in texts:
-            codes, counts = letter_triples(text)
-            if not len(codes) or not names:
-                out.append((UNKNOWN, 0.0))
-                continue
-            own = _bundler().bundle(codes, counts)
-            cosines = matrix @ own / max(float(np.linalg.norm(own)), 1e-30)
-            at = int(cosines.argmax())
-            out.append((names[at], float(min(1.0, max(0.0, cosines[at])))))
-        return pd.DataFrame(out, columns=["lang", "score"])
+    def best(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bundler = Bundler()
+        for texts in batches:
+            out = []
+            for text in texts:
+                codes, counts = letter_triples(text)
+                if not len(codes) or not names:
+                    out.append((UNKNOWN, 0.0))
+                    continue
+                own = bundler.bundle(codes, counts)
+                cosines = matrix @ own / max(float(np.linalg.norm(own)), 1e-30)
+                at = int(cosines.argmax())
+                out.append((names[at], float(min(1.0, max(0.0, cosines[at])))))
+            yield pd.DataFrame(out, columns=["lang", "score"])
 
     return best.asNondeterministic()(text)  # one evaluation for both fields
 

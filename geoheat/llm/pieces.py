@@ -26,11 +26,11 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces write a space
 NEVER = np.iinfo(np.int32).max
 # Encodings of words kept in a worker before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
 # Words of the texts that are encoded together.
 BLOCK_WORDS = 500_000
 # Characters of new words that are merged together.
-BLOCK_CHARACTERS = 2_000_000
+BLOCK_CHARACTERS = 500_000
 # Rounds take as long as the longest word; longer ones are merged pair by pair.
 LONG_WORD = 500
 

@@ -34,7 +34,6 @@ def communication_matrix(sizes: list[int], shards: int, seed: int) -> list[list[
     for size in sizes:
         row, left, among = [], size, int(room.sum())
         for free in room.tolist():
-            # numpy draws from at most 10^9 items; a normal draw is as good beyond that.
             among -= free
             row.append(_draw(random, free, among, left))
             left -= row[-1]
@@ -47,9 +46,17 @@ def _draw(random: np.random.Generator, good: int, bad: int, n: int) -> int:
     """How many of ``n`` items drawn from ``good + bad`` are good ones."""
     if good + bad < 1_000_000_000:
         return int(random.hypergeometric(good, bad, n)) if n else 0
+    # numpy draws from at most 10^9 items. Beyond that, each count's chance follows from
+    # the one before it; those left out are too unlikely for a double to hold.
     share = good / (good + bad)
     spread = (n * share * (1 - share) * (good + bad - n) / (good + bad - 1)) ** 0.5
-    return max(0, n - bad, min(good, n, round(random.normal(n * share, spread))))
+    middle, reach = round(n * share), round(12 * spread) + 60
+    counts = np.arange(max(0, n - bad, middle - reach), min(good, n, middle + reach) + 1, dtype=float)
+    steps = (np.log(good - counts[:-1]) + np.log(n - counts[:-1])
+             - np.log(counts[1:]) - np.log(bad - n + counts[1:]))
+    chance = np.append(0, np.cumsum(steps))
+    chance = np.cumsum(np.exp(chance - chance.max()))
+    return int(counts[chance.searchsorted(random.random() * chance[-1], "right")])
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = SEED,

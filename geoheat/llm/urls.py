@@ -39,7 +39,7 @@ STRICT_TERMS = tuple("""
     porn porno porns pornos pornhub pornstar pornstars pornographic pornography xxx hentai milf milfs
     camgirl camgirls camsex sexcam sexcams livesex sexchat sextube sexshop gangbang gangbangs blowjob
     blowjobs handjob handjobs cumshot cumshots creampie bukkake bdsm upskirt escorts callgirl
-    callgirls nudes nsfw fuck fucks fucking fucked pussy pussies dildo dildos x-rated adult-x
+    callgirls nudes nsfw fuck fucks fucking fucked pussy pussies dildo dildos x-rated
     adult-video adult-videos adult-movies adult-cams adult-chat adult-dating adult-toys adult-porn
     adult-sex adult-film adult-films adult-content
 
@@ -48,7 +48,7 @@ STRICT_TERMS = tuple("""
     sportsbook sportsbooks bookie bookies jackpots win-jackpot slot-machine slot-machines online-slots
     online-poker poker-online online-betting sports-betting betting-tips betting-odds bet365
 
-    spam-farm spam-farms spamfarm link-farm link-farms linkfarm link-exchange buy-links buy-backlinks
+    link-farm link-farms linkfarm link-exchange buy-links buy-backlinks
     buy-followers buy-likes get-rich-quick make-money-fast work-from-home-jobs free-iphone
 
     viagra cialis levitra kamagra cheap-pills cheap-meds diet-pills buy-pills online-pharmacy

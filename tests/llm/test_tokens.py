@@ -1,6 +1,7 @@
 """Encoding in pieces against its library, and alignment against plain loops."""
 
 import collections
+import math
 import os
 import random
 
@@ -9,7 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from geoheat.llm import alignment, pieces
+from geoheat.llm import alignment, bpe, pieces, shards
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 PARTS = ["a", "the", "ing", " ", "  ", "\n", "\t", "▁", "é", "😀", "中文", "\x00", "\x1c", "\x85", "\xa0", "</s>",
@@ -41,6 +42,26 @@ def test_pieces_match_the_library(spark, library):
     assert pieces.encode_documents(docs.where("false"), f"{FOLDER}/{pieces.MODEL_FILE}").collect() == []
 
 
+def test_word_tokens_of_every_latin_character_match_the_library():
+    with open(f"{FOLDER}/{bpe.TOKENIZER_FILE}", encoding="utf-8") as file:
+        definition = file.read()
+    library = Tokenizer.from_str(definition)
+    texts = [form.format(chr(c)) for c in range(256) for form in ("ab{}cd", "{}", "1 {}x", "{}中")]
+    for text, ids in zip(texts, bpe.Codec(definition).encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_shares_of_very_large_tables_follow_the_exact_law():
+    # Of ten rows drawn from 10^10, two are in one of eight equal shards with a chance of 0.236.
+    rng = np.random.default_rng(1)
+    drawn = [shards._draw(rng, 1_250_000_000, 8_750_000_000, 10) for _ in range(20_000)]
+    for k in range(5):
+        want = math.comb(10, k) * 0.125 ** k * 0.875 ** (10 - k)
+        assert abs(drawn.count(k) / 20_000 - want) < 0.015
+    many = [shards._draw(rng, 5 * 10**9, 5 * 10**9, 10**8) for _ in range(300)]
+    assert abs(np.mean(many) - 5 * 10**7) < 1500 and 4500 < np.std(many) < 5500
+
+
 def plain_alignment(texts, library):
     """Counts, groups and linked pairs of each text, token by token."""
     byte_level = Tokenizer.from_file(f"{FOLDER}/{alignment.BYTE_FILE}")
