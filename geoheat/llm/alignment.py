@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,11 +31,13 @@ BYTE_FILE = "byte_bpe_50k.json"
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
          r"|\s+(?!\S)|\s+")
 # Chunks of text whose tokens a worker keeps before it starts afresh.
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS = 500_000
 # Chunks that are tokenized as one text.
-JOINED_CHUNKS = 2_000
-# Characters of the texts that are aligned together.
-BLOCK_CHARACTERS = 2_000_000
+JOINED_CHUNKS = 200
+# Characters of the texts whose new chunks are tokenized together, and chunks whose
+# tokens are aligned together: few enough for a processor's cache.
+BLOCK_CHARACTERS = 1_000_000
+ALIGNED_CHUNKS = 30_000
 # Pairs of tokens counted over the corpus that are sent to every worker, the most
 # frequent ones (16 bytes each); rarer ones are joined.
 BROADCAST_PAIRS = 1_000_000
@@ -99,7 +102,7 @@ class Aligner:
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.sides: tuple[Side, Side] = (Side(), Side())
-        self.sound: list[bool] = []
+        self.sound = bytearray()
 
     def learn(self, chunks: list[str]) -> None:
         """Tokenize new chunks, many in one go: no token reaches from one into the next."""
@@ -134,22 +137,30 @@ class Aligner:
                            else np.array([len(own)]))
                 found[i].append(own)
                 found[i + 2].append(np.diff(reached, prepend=0))
-            self.sound += [sound] * len(part)
+            self.sound += bytes([sound]) * len(part)
             self.known.update(zip(part, range(len(self.known), len(self.known) + len(part))))
         for i, side in enumerate(self.sides):
             side.add(found[i], found[i + 2], self.sizes[i])
         if split:
             self.tokenize(split)
 
-    def align(self, texts: list[str | None]) -> pd.DataFrame:
-        """Counts, groups and links of each text."""
-        parts = [self.cut(f" {text}") if text else [] for text in texts]
-        if len(self.known) > REMEMBERED_CHUNKS:
-            self.forget()
-        self.learn([*set().union(*parts) - self.known.keys()])
-        chunks = np.array([self.known[c] for part in parts for c in part], np.int64)
-        doc = np.repeat(np.arange(len(texts)), [*map(len, parts)])
-        faulty = np.bincount(doc, ~np.array(self.sound, bool)[chunks], len(texts)) > 0
+    def align(self, texts: Iterable[str | None]) -> Iterator[pd.DataFrame]:
+        """Counts, groups and links of each text, some texts at a time."""
+        for block in _blocks(texts, BLOCK_CHARACTERS):
+            if len(self.known) > REMEMBERED_CHUNKS:
+                self.forget()
+            parts = [self.cut(f" {text}") if text else [] for text in block]
+            self.learn([*set().union(*parts) - self.known.keys()])
+            for some in _blocks(parts, ALIGNED_CHUNKS):
+                yield self.lay_out(some)
+
+    def lay_out(self, texts: list[list[str]]) -> pd.DataFrame:
+        """Align texts given as known chunks."""
+        lengths = [*map(len, texts)]
+        chunks = np.fromiter(map(self.known.__getitem__, itertools.chain.from_iterable(texts)),
+                             np.int64, sum(lengths))
+        doc = np.repeat(np.arange(len(texts)), lengths)
+        faulty = np.bincount(doc, ~np.frombuffer(self.sound, bool)[chunks], len(texts)) > 0
         chunks, doc = chunks[~faulty[doc]], doc[~faulty[doc]]
         tokens = []
         for side in self.sides:
@@ -195,15 +206,15 @@ def _aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-def _blocks(texts: pd.Series) -> Iterator[list[str | None]]:
-    block: list[str | None] = []
-    size = 0
-    for text in texts:
-        block.append(text)
-        size += len(text or "")
-        if size > BLOCK_CHARACTERS:
+def _blocks(items: Iterable, size: int) -> Iterator[list]:
+    """Texts, or lists, in blocks that end where their lengths add up to ``size``."""
+    block, total = [], 0
+    for item in items:
+        block.append(item)
+        total += len(item or "")
+        if total > size:
             yield block
-            block, size = [], 0
+            block, total = [], 0
     if block:
         yield block
 
@@ -224,16 +235,13 @@ def align_documents(docs: DataFrame, tokenizers: Broadcast, keep_groups: bool =
     have no tokens. Without ``keep_groups`` only the digest of the groups stays.
     """
     @F.pandas_udf(ALIGNED)
-    def aligned(texts: pd.Series) -> pd.DataFrame:
-        aligner, parts = _aligner(*tokenizers.value), []
-        for block in _blocks(texts):
-            part = aligner.align(block)
-            part.insert(5, "groups_sha256", [hashlib.sha256(g.encode()).hexdigest() if g else ""
+    def aligned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        aligner = _aligner(*tokenizers.value)
+        for part in itertools.chain.from_iterable(map(aligner.align, batches)):
+            part.insert(4, "groups_sha256", [hashlib.sha256(g.encode()).hexdigest() if g else ""
                                              for g in part["groups"]])
-            if not keep_groups:
-                part["groups"] = None
-            parts.append(part)
-        return pd.concat(parts, ignore_index=True)
+            part.insert(4, "groups", part.pop("groups") if keep_groups else None)
+            yield part
 
     return docs.withColumn("alignment", aligned.asNondeterministic()(docs["text"]))
 
@@ -242,8 +250,8 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     """How many links of the corpus hold each pair of ids, and whether no other pair
     of the same second id has more: columns pair, n, best."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            pairs, n = np.unique(np.frombuffer(b"".join(batch["links"]), "<i8"), return_counts=True)
+        for links in (batch["links"][i:i + 500] for batch in batches for i in range(0, len(batch), 500)):
+            pairs, n = np.unique(np.frombuffer(b"".join(links), "<i8"), return_counts=True)
             yield pd.DataFrame({"pair": pairs, "n": n})
 
     pairs = (aligned.select("alignment.links").mapInPandas(counted, "pair bigint, n bigint")
