@@ -238,9 +238,10 @@ def align_documents(docs: DataFrame, tokenizers: Broadcast, keep_groups: bool =
     def aligned(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         aligner = _aligner(*tokenizers.value)
         for part in itertools.chain.from_iterable(map(aligner.align, batches)):
-            part.insert(4, "groups_sha256", [hashlib.sha256(g.encode()).hexdigest() if g else ""
-                                             for g in part["groups"]])
-            part.insert(4, "groups", part.pop("groups") if keep_groups else None)
+            groups = part.pop("groups")
+            part.insert(4, "groups", groups if keep_groups else None)
+            part.insert(5, "groups_sha256", [hashlib.sha256(g.encode()).hexdigest() if g else ""
+                                             for g in groups])
             yield part
 
     return docs.withColumn("alignment", aligned.asNondeterministic()(docs["text"]))

@@ -119,6 +119,16 @@ def test_alignment_matches_plain_loops(spark, library, broadcast_pairs):
         assert r.n_best == sum(counts[pair] == most[pair[1]] for pair in links)
 
 
+def test_digests_do_not_need_the_groups(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "Two words"), (2, None)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizers = alignment.load_tokenizers(spark, f"{FOLDER}/{alignment.BYTE_FILE}",
+                                           f"{FOLDER}/{pieces.MODEL_FILE}")
+    want = alignment.align_documents(docs, tokenizers).select("doc_id", "alignment.groups_sha256").collect()
+    got = alignment.document_alignment(spark, str(tmp_path)).select("doc_id", "groups_sha256").collect()
+    assert sorted(got) == sorted(want) and dict(got)[2] == ""
+
+
 def test_alignment_of_an_empty_table(spark):
     tokenizers = alignment.load_tokenizers(spark, f"{FOLDER}/{alignment.BYTE_FILE}",
                                            f"{FOLDER}/{pieces.MODEL_FILE}")
