@@ -1,11 +1,9 @@
-"""Removal of repeated passages with a compacted de Bruijn graph of words.
-
-Every window of 20 words is an edge of the graph, from its first 19 words to its
-last 19. Edges that follow one another in the same way wherever they occur form a
-path without branches. Paths around the same six words are compacted by their
-identifiers, and only where different paths meet are they opened into edges again.
-The coordinates of each path and edge in its documents then tell the first
-occurrence from the repeats.
+"""Removal of repeated passages of words.
+
+Windows of 20 words are grouped by identifiers made from those of their halves:
+first whole runs of windows that share their smallest gram of six words, and one by
+one only where runs with the same gram differ. The coordinates of each run in its
+documents then tell the first occurrence from the repeats.
 """
 
 from __future__ import annotations

@@ -1,10 +1,8 @@
 """Removal of long byte strings that occur earlier in the corpus.
 
-Works on suffixes as bucket-pointer refinement does. Suffixes start in buckets of
-32 equal bytes, one representative for each stretch of text. A bucket with a
-single suffix is in order and leaves. The others are refined by the bucket
-identifiers at later offsets, which are themselves refined ones, until suffixes
-are told apart by 100 bytes. The first suffix of each final bucket is the original.
+Strings of 100 bytes are grouped by identifiers made from those of their halves:
+first whole runs of them that share their smallest gram, and one by one only where
+runs with the same gram differ. The first string of each group is the original.
 """
 
 from __future__ import annotations
