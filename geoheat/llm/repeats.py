@@ -2,7 +2,8 @@
 
 A document is a sequence of symbols (bytes or words). Every substring has an
 identifier made from those of its two halves, so equal substrings get equal
-identifiers in every task and longer ones build on shorter ones.
+identifiers in every task and longer ones build on shorter ones. What counts as
+equal in the end agrees in a second value too, worked out in another way.
 
 Consecutive windows whose smallest gram stands in the same place form a run. A repeated
 window has a repeated gram, so runs with a unique gram are done. Runs that are
@@ -27,6 +28,7 @@ Symbols = Callable[[bytes], np.ndarray]
 
 _LEFT, _SHIFT, _MIX = (np.uint64(c) for c in (
     0x9E3779B97F4A7C15, 0x632BE59BD9B4E019, 0xBF58476D1CE4E5B9))
+_BASE = 0xD1342543DE82EF95
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -37,31 +39,43 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return out
 
 
-def identifiers(symbols: np.ndarray, *lengths: int) -> list[np.ndarray]:
-    """Identifiers of all substrings of each length (ascending), by starting place.
+def identifiers(symbols: np.ndarray, length: int) -> np.ndarray:
+    """Identifiers of all substrings of a length, by starting place.
 
     Substrings of length h are told apart by their first half and by the
     identifier at a later offset, which earlier steps have already made.
     """
-    out, current, length = [], symbols, 1
-    for wanted in lengths:
-        while length < wanted:
-            step = min(length, wanted - length)
-            current = _joined(current[:-step], current[step:]) if len(current) > step else current[:0]
-            length += step
-        out.append(current)
-    return out
+    current, width = symbols, 1
+    while width < length:
+        step = min(width, length - width)
+        current = _joined(current[:-step], current[step:]) if len(current) > step else current[:0]
+        width += step
+    return current
+
+
+def span_names(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Names of the substrings at ``starts``, from sums of all symbols times powers.
+
+    They share nothing with ``identifiers``: two different substrings are taken for
+    one only if both 64-bit values agree by chance.
+    """
+    mixed = (symbols + _SHIFT) * _MIX
+    mixed ^= mixed >> np.uint64(29)
+    mixed *= np.cumprod(np.full(len(symbols), _BASE, np.uint64))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed)))
+    back = np.cumprod(np.full(len(symbols), pow(_BASE, -1, 1 << 64), np.uint64))
+    return _joined((sums[starts + lengths] - sums[starts]) * back[starts], lengths.astype(np.uint64))
 
 
 def runs(symbols: np.ndarray, window: int, gram: int, opened: Iterable[dict] | None = None
          ) -> tuple[np.ndarray, ...]:
-    """Gram, identifier, first window and number of windows of each run.
+    """Gram, name, first window and number of windows of each run.
 
     With ``opened``, only for the windows of these runs of a shorter gram, each cut anew.
     """
-    grams, windows = identifiers(symbols, gram, window)
-    if not len(windows):
-        return windows, windows, np.empty(0, np.int32), np.empty(0, np.int32)
+    if len(symbols) < window:
+        return (*np.empty((2, 0), np.uint64), *np.empty((2, 0), np.int32))
+    grams = identifiers(symbols, gram)
     least, width = grams, 1
     while width < window - gram + 1:
         step = min(width, window - gram + 1 - width)
@@ -78,7 +92,7 @@ def runs(symbols: np.ndarray, window: int, gram: int, opened: Iterable[dict] | N
     edges = np.flatnonzero(begins)
     starts, sizes = edges[:-1], np.diff(edges)
     starts, sizes = starts[wanted[starts]], sizes[wanted[starts]]
-    names = _joined(windows[starts], windows[starts + sizes - 1] + sizes.astype(np.uint64))
+    names = span_names(symbols, starts, sizes - 1 + window)
     return least[starts], names, starts.astype(np.int32), sizes.astype(np.int32)
 
 

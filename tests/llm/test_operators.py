@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from geoheat.llm import (bpe, contamination, embeddings, language, passages, quotations, shards,
+from geoheat.llm import (bpe, contamination, embeddings, language, passages, quotations, repeats, shards,
                          simhash, suffixes, urls)
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, version string"
@@ -290,3 +290,14 @@ def test_pipeline_keeps_texts_of_an_unlabelled_corpus(spark):
     docs = documents(spark).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.known_language(spark, docs, "")
     assert {r.doc_id for r in kept.collect()} == {None, *range(3, 12)}
+
+
+def test_different_runs_with_one_gram_identifier_stay_apart():
+    """Where all grams are taken for equal, the names of runs still tell them apart."""
+    symbols = np.random.default_rng(8).integers(0, 256, 5000).astype(np.uint64)
+    starts, lengths = np.arange(4800), np.full(4800, 100)
+    names = repeats.span_names(np.append(symbols, symbols), np.append(starts, starts + 5000),
+                               np.append(lengths, lengths))
+    assert (names[:4800] == names[4800:]).all() and len(set(names.tolist())) == 4800
+    assert len(set(repeats.span_names(np.zeros(300, np.uint64), np.zeros(200, int),
+                                      np.arange(100, 300)).tolist())) == 200
