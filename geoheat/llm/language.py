@@ -25,6 +25,8 @@ UNKNOWN = "und"
 # Letters share this many vectors; those of one script never collide.
 SYMBOLS = 4096
 SLOTS = 1 << 15
+# Triples whose vectors are made at a time, which bounds the memory of a long text.
+TRIPLES = 1 << 12
 # Texts whose triples are counted together while learning.
 TEXTS = 200
 
@@ -76,12 +78,17 @@ class Bundler:
     def bundle(self, codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         slots = codes * 0x9E3779B1 % 0x7FFFFFFF % SLOTS
         new = self.codes[slots] != codes
-        known = ~new
-        total = counts[known].astype(np.float32) @ self.vectors[slots[known]]
-        for first in range(0, int(new.sum()), SLOTS):  # bounds the memory of a long text
-            part = codes[new][first:first + SLOTS]
-            vectors, held = triple_vectors(part), slots[new][first:first + SLOTS]
-            total = total + counts[new][first:first + SLOTS].astype(np.float32) @ vectors
+        known = np.flatnonzero(~new)
+        total = np.zeros(DIMENSIONS, np.float32)
+        for first in range(0, len(known), TRIPLES):
+            part = known[first:first + TRIPLES]
+            total += counts[part].astype(np.float32) @ self.vectors[slots[part]]
+        new = np.flatnonzero(new)
+        for first in range(0, len(new), TRIPLES):
+            at = new[first:first + TRIPLES]
+            part, held = codes[at], slots[at]
+            vectors = triple_vectors(part)
+            total += counts[at].astype(np.float32) @ vectors
             held, which = np.unique(held, return_index=True)
             self.codes[held], self.vectors[held] = part[which], vectors[which]
         return total
