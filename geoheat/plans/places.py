@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoheat.operators import areas, density, heights, ingest, markers, spellings, visible
+from geoheat.operators import (areas, density, heights, ingest, larger, markers, spellings,
+                               visible)
 from geoheat.operators.register import PLACE, populated
 from geoheat.operators.register import city_register as merged_lines
 from geoheat.plans.sql import (CITIES_CTE, ELEVATION_CTE, REGISTER_CTE, distance_sql, with_ctes)
@@ -90,6 +91,28 @@ def visible_markers(spark: SparkSession, root: str) -> DataFrame:
     return markers.markers(visible.visible_places(populated(register_rows(spark, root))))
 
 
+def nearest_larger_place(spark: SparkSession, root: str) -> DataFrame:
+    """For every place the nearest larger one and its distance, so that each zoom can
+    show the places that no larger one is near."""
+    return larger.nearest_larger(populated(register_rows(spark, root)))
+
+
+NEAREST_LARGER_PLACE_SQL = with_ctes(CITIES_CTE, REGISTER_CTE, body=f"""
+, p AS (
+  SELECT country, region, city, latitude, longitude, population FROM register
+  WHERE population IS NOT NULL
+), near AS (
+  SELECT a.*, b.country AS larger_country, b.region AS larger_region, b.city AS larger_city,
+         b.latitude AS larger_latitude, b.longitude AS larger_longitude,
+         b.population AS larger_population,
+         CASE WHEN b.city IS NOT NULL THEN {distance_sql('a', 'b')} END AS distance_km
+  FROM p a LEFT JOIN p b ON b.population > a.population
+)
+SELECT * FROM near QUALIFY row_number() OVER (
+  PARTITION BY country, region, city, latitude, longitude ORDER BY distance_km, larger_country,
+  larger_region, larger_city, larger_latitude, larger_longitude) = 1""")
+
+
 def place_spellings(spark: SparkSession, root: str) -> DataFrame:
     """Each census place with the register's place of the same name, or nearly the
     same, within 10 km, to fill in populations that the city files lack."""

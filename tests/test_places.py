@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from geoheat.operators import areas, density, heights, spellings, visible
+from geoheat.operators import areas, density, heights, larger, spellings, visible
 from geoheat.operators.register import PLACE, PLACE_SCHEMA, city_register
 from geoheat.schemas import CITY_LINES_SCHEMA, ZOOM_1, Zoom
 
@@ -133,6 +133,31 @@ def test_visible_places_match_the_one_by_one_order(spark, n):
     assert {r.city for r in visible.visible_places(towns).collect()} == {r.city for r in kept}
 
 
+@pytest.mark.parametrize("kind", ["crowded", "one spot", "two rings", "empty"])
+def test_nearest_larger_places_match_a_full_search(spark, kind):
+    if kind == "crowded":
+        towns = crowded(spark, 200)
+    elif kind == "one spot":  # names neither follow nor oppose the populations
+        towns = places(spark, [(5, 5)] * 40 + [(5, 6)], lambda i: i * 7 % 20)
+    elif kind == "two rings":  # many equal distances, from the poles too
+        towns = places(spark, [(lat, lon) for lat in (90, 60, -60, -90) for lon in range(-180, 181, 45)],
+                       lambda i: i // 9 % 3)
+    else:
+        towns = places(spark, [(0, 0)]).where("false")
+    rows = towns.collect()
+    got = {r.city: r for r in larger.nearest_larger(towns).collect()}
+    assert len(got) == len(rows)
+    for r in rows:
+        above = [(round(km(r, o), 6), *[o[c] for c in PLACE], o.population)
+                 for o in rows if o.population > r.population]
+        own = got[r.city]
+        if not above:
+            assert own.larger_city is None and own.distance_km is None
+            continue
+        assert (round(own.distance_km, 6), *[own[f"larger_{c}"] for c in PLACE],
+                own.larger_population) == min(above)
+
+
 def test_spellings_find_every_single_error(spark):
     name = "norvik"
     typed = {name[:i] + name[i + 1:] for i in range(6)} | {
