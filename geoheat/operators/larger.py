@@ -115,7 +115,10 @@ def _near_spots(places: DataFrame, spots: DataFrame) -> DataFrame:
     found = None
     for depth in range(1, DEEPEST + 2):
         larger = F.filter("parts", lambda p: p["largest"]["top"] > F.col("population"))
-        options = (left.join(_parts(spots, depth), "cube")
+        parts = _parts(spots, depth)
+        if depth == 1:  # the whole globe is one row of at most 64 parts
+            parts = F.broadcast(parts)
+        options = (left.join(parts, "cube")
                    .select(*asked, "reach", "parts", *[at[a].alias(f"_{a}") for a in AXES])
                    .select(*asked, "reach", F.transform(larger, judged).alias("parts"))
                    .withColumn("reach", F.least("reach", F.array_min(F.transform("parts", lambda p: p["most"]))))
