@@ -29,6 +29,7 @@ Symbols = Callable[[bytes], np.ndarray]
 _LEFT, _SHIFT, _MIX = (np.uint64(c) for c in (
     0x9E3779B97F4A7C15, 0x632BE59BD9B4E019, 0xBF58476D1CE4E5B9))
 _BASE = 0xD1342543DE82EF95
+_BACK = pow(_BASE, -1, 1 << 64)
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -53,6 +54,17 @@ def identifiers(symbols: np.ndarray, length: int) -> np.ndarray:
     return current
 
 
+@functools.cache
+def _first_powers(base: int) -> np.ndarray:
+    return np.cumprod(np.full(1 << 16, base, np.uint64))
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers; only those for texts of usual length are remembered."""
+    known = _first_powers(base)
+    return known[:n] if n <= len(known) else np.cumprod(np.full(n, base, np.uint64))
+
+
 def span_names(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Names of the substrings at ``starts``, from sums of all symbols times powers.
 
@@ -61,10 +73,11 @@ def span_names(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     """
     mixed = (symbols + _SHIFT) * _MIX
     mixed ^= mixed >> np.uint64(29)
-    mixed *= np.cumprod(np.full(len(symbols), _BASE, np.uint64))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed)))
-    back = np.cumprod(np.full(len(symbols), pow(_BASE, -1, 1 << 64), np.uint64))
-    return _joined((sums[starts + lengths] - sums[starts]) * back[starts], lengths.astype(np.uint64))
+    mixed *= _powers(_BASE, len(symbols))
+    sums = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(mixed, out=sums[1:])
+    return _joined((sums[starts + lengths] - sums[starts]) * _powers(_BACK, len(symbols))[starts],
+                   lengths.astype(np.uint64))
 
 
 def runs(symbols: np.ndarray, window: int, gram: int, opened: Iterable[dict] | None = None
