@@ -1,21 +1,5 @@
 """Keeping intermediate tables."""
 
-from __future__ import annotations
+from geoheat.session import stored
 
-import uuid
-
-from pyspark.sql import DataFrame
-
-from geoheat.session import shared_dir
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    Later steps then start from files that outlive any executor, instead of
-    computing ``df`` again.
-    """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/geoheat-steps/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

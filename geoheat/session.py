@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Folder under which jobs write their result tables. Falls back to the
 # session's warehouse folder, which a cluster points at shared storage.
@@ -63,6 +63,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
             sc.setCheckpointDir(folder)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later steps then start from files that outlive any executor, instead of
+    computing ``df`` again. Unlike a checkpoint, files carry no conditions over
+    from the plan that made them: in a loop those would multiply with every round.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/geoheat-steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder holding the tables the build jobs write.
 

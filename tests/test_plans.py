@@ -2,6 +2,7 @@
 exchange for the layers, and no nested-loop joins."""
 
 from geoheat.operators import grid, ingest, layers, ranking
+from geoheat.operators.graph import connected_groups
 from geoheat.plans import cities, elevation, layers as layer_plans, stored
 from geoheat.sources import tables
 from tests.helpers import plan_text
@@ -85,3 +86,11 @@ def test_pyramid_second_shuffle_moves_cells(spark, data_dir):
     plan = _plan(grid.pyramid(points, tables.zoom_list(tables.zoom_levels(spark, root))))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "Generate explode" in plan
+
+
+def test_groups_start_each_round_from_files(spark):
+    # A checkpoint would carry conditions over, and planning takes longer with every round.
+    nodes = spark.range(8).withColumnRenamed("id", "node")
+    groups = connected_groups(nodes, nodes.where("node > 0").selectExpr("node as a", "node - 1 as b"))
+    assert {r.group for r in groups.collect()} == {0}
+    assert "FileScan parquet" in _plan(groups) and "ExistingRDD" not in _plan(groups)
