@@ -9,6 +9,9 @@ from geoheat.functions.sphere import distance_km, with_cube, with_near_cubes
 from geoheat.operators.register import PLACE
 
 NEAR_KM = 10.0
+# Side of the cubes in which names meet, as a multiple of the distance looked at: with
+# larger cubes a census place lies near fewer of them, but meets more places far away.
+CUBE_REACHES = 4
 
 
 def plain_name(name: Column) -> Column:
@@ -36,6 +39,11 @@ def typing_errors(a: Column, b: Column) -> Column:
             .when((F.length(a) == F.length(b)) & (F.length(a) > 1) & swapped, 1))
 
 
+def _meeting_keys(name: str) -> Column:
+    """One row per spelling of a name, as a single number for the spelling and its cube."""
+    return F.explode(F.transform(spellings(F.col(name)), lambda s: F.xxhash64("cube", s))).alias("key")
+
+
 def match_places(census: DataFrame, register: DataFrame, near_km: float = NEAR_KM) -> DataFrame:
     """Each census place with the register's place of nearly the same name nearby.
 
@@ -45,18 +53,20 @@ def match_places(census: DataFrame, register: DataFrame, near_km: float = NEAR_K
     common name nor a crowded area is compared as a whole.
     """
     on_globe = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+    side = CUBE_REACHES * near_km
     listed = with_near_cubes(
         census.where(on_globe).select("place_id", "latitude", "longitude",
                                       plain_name(F.col("name")).alias("name")).where("name != ''"),
-        2 * near_km, near_km)
+        side, near_km)
     listed = listed.select("place_id", "name", F.col("latitude").alias("_lat"),
-                           F.col("longitude").alias("_lon"), "cube",
-                           F.explode(spellings(F.col("name"))).alias("spelling"))
+                           F.col("longitude").alias("_lon"), _meeting_keys("name"))
     known = with_cube(register.select(*PLACE, "population",
-                                      plain_name(F.col("city")).alias("_name")), 2 * near_km)
-    known = known.withColumn("spelling", F.explode(spellings(F.col("_name"))))
+                                      plain_name(F.col("city")).alias("_name")), side)
+    known = known.select(*PLACE, "population", _meeting_keys("_name"))
     distance = distance_km(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude"))
-    best = (listed.join(known, ["cube", "spelling"])
+    # Spark doesn't see how many rows the spellings make, and would broadcast them all.
+    best = (listed.hint("merge").join(known, "key")
+            .withColumn("_name", plain_name(F.col("city")))
             .select("place_id", typing_errors(F.col("name"), F.col("_name")).alias("errors"),
                     distance.alias("distance_km"), *PLACE, "population")
             .where(F.col("errors").isNotNull() & (F.col("distance_km") <= near_km))

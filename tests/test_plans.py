@@ -1,9 +1,13 @@
 """Physical plan shapes: no Python evaluation, bounded top-K, a single
 exchange for the layers, and no nested-loop joins."""
 
-from geoheat.operators import grid, ingest, layers, ranking
+import itertools
+
+from geoheat.operators import grid, ingest, layers, ranking, spellings
 from geoheat.operators.graph import connected_groups
+from geoheat.operators.register import city_register
 from geoheat.plans import cities, elevation, layers as layer_plans, stored
+from geoheat.session import stored as stored_rows
 from geoheat.sources import tables
 from tests.helpers import plan_text
 
@@ -94,3 +98,14 @@ def test_groups_start_each_round_from_files(spark):
     groups = connected_groups(nodes, nodes.where("node > 0").selectExpr("node as a", "node - 1 as b"))
     assert {r.group for r in groups.collect()} == {0}
     assert "FileScan parquet" in _plan(groups) and "ExistingRDD" not in _plan(groups)
+
+
+def test_names_are_not_broadcast_with_all_their_spellings(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    register = stored_rows(city_register(tables.city_lines(spark, root)))
+    plan = _plan(spellings.match_places(tables.census_places(spark, root), register)).splitlines()
+    for i, line in enumerate(plan):
+        if "BroadcastExchange" in line:
+            depth = line.index("BroadcastExchange")
+            below = itertools.takewhile(lambda x: len(x) - len(x.lstrip(" :+-")) > depth, plan[i + 1:])
+            assert not any("Generate explode" in x for x in below)
