@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from geoheat.functions.sphere import distance_km, with_cube, with_near_cubes
 from geoheat.operators.register import PLACE
-from geoheat.session import ensure_checkpoint_dir
+from geoheat.session import stored
 
 # Height that an elevation sensor writes where it measured nothing.
 FILL_HEIGHT = -32768
 # How far to look for the nearest elevation point, in km: places that find one
-# nearby never look at the many points further away.
-SEARCH_KM = (0.25, 1.5, 10.0)
+# nearby never look at the many points further away. Each step shuffles all points.
+SEARCH_KM = (1.0, 10.0)
 
 
 def measured(points: DataFrame) -> DataFrame:
@@ -31,24 +31,29 @@ def nearest_heights(places: DataFrame, points: DataFrame,
     several points equally near the lowest counts. ``places`` has one row per
     place; its other columns are kept.
     """
-    ensure_checkpoint_dir(places.sparkSession)
-    points = points.groupBy("latitude", "longitude").agg(F.min("height").alias("height"))
-    points = points.checkpoint(eager=True)
-    left, found = places, None
+    at, key = ["latitude", "longitude"], F.xxhash64("cube").alias("key")
+    points = stored(points.groupBy(*at).agg(F.min("height").alias("height")))
+    # Positions with no point anywhere near are left out first. The globe has room for
+    # some 600,000 cubes of 40 km, so these can be broadcast however many points there are.
+    furthest = max(search_km)
+    measured_cubes = with_cube(points, 4 * furthest).select("cube").distinct()
+    left = stored(with_near_cubes(places.select(*at), 4 * furthest, furthest)
+                  .join(F.broadcast(measured_cubes), "cube", "left_semi").select(*at).distinct())
+    found = None
     for reach in search_km:
-        near = with_near_cubes(left.select(*PLACE), 2 * reach, reach)
-        at = with_cube(points, 2 * reach).withColumnsRenamed(
-            {"latitude": "_lat", "longitude": "_lon"})
-        nearest = (near.join(at, "cube")
-                   .withColumn("distance_km", distance_km(
-                       F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon")))
-                   .where(F.col("distance_km") <= reach)
-                   .groupBy(*PLACE).agg(F.min(F.struct("distance_km", "height")).alias("_nearest"))
-                   .select(*PLACE, "_nearest.height", "_nearest.distance_km")
-                   .checkpoint(eager=True))
+        near = with_near_cubes(left, 2 * reach, reach).select(*at, key)
+        known = with_cube(points, 2 * reach).select(
+            F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "height", key)
+        # Spark doesn't see how many cubes a position touches, and might broadcast them all.
+        nearest = stored(near.hint("merge").join(known, "key")
+                         .withColumn("distance_km", distance_km(
+                             F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon")))
+                         .where(F.col("distance_km") <= reach)
+                         .groupBy(*at).agg(F.min(F.struct("distance_km", "height")).alias("_nearest"))
+                         .select(*at, "_nearest.height", "_nearest.distance_km"))
         found = nearest if found is None else found.unionByName(nearest)
-        left = left.join(nearest, list(PLACE), "left_anti")
-    return places.join(found, list(PLACE))
+        left = left.join(nearest, at, "left_anti")
+    return places.join(found, at)
 
 
 def filled_grid(cells: DataFrame, pyramid: DataFrame, zooms: Sequence) -> DataFrame:

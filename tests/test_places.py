@@ -90,6 +90,20 @@ def test_nearest_heights_match_a_full_search(spark):
     assert got == want
 
 
+def test_places_far_from_all_points_are_left_out_of_the_search(spark, monkeypatch):
+    towns = places(spark, [(0, 0), *((40, i) for i in range(30))])
+    points = spark.createDataFrame([(0.0, 0.05, 3.0)], "latitude double, longitude double, height double")
+    searched, near = [], heights.with_near_cubes
+
+    def counted(df, side, reach):
+        searched.append(df.count())
+        return near(df, side, reach)
+
+    monkeypatch.setattr(heights, "with_near_cubes", counted)
+    assert [r.city for r in heights.nearest_heights(towns, points).collect()] == ["city0"]
+    assert searched[-1] == 1
+
+
 def plain_areas(rows):
     """Number of places and population by main place, linking every pair near enough."""
     above = list(range(len(rows)))
