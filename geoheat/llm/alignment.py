@@ -31,7 +31,7 @@ BYTE_FILE = "byte_bpe_50k.json"
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
          r"|\s+(?!\S)|\s+")
 # Chunks of text whose tokens a worker keeps before it starts afresh.
-REMEMBERED_CHUNKS = 500_000
+REMEMBERED_CHUNKS = 250_000
 # Chunks that are tokenized as one text.
 JOINED_CHUNKS = 200
 # Characters of the texts whose new chunks are tokenized together, and chunks whose
@@ -243,6 +243,7 @@ def align_documents(docs: DataFrame, tokenizers: Broadcast, keep_groups: bool =
             part.insert(5, "groups_sha256", [hashlib.sha256(g.encode()).hexdigest() if g else ""
                                              for g in groups])
             yield part
+        aligner.forget()  # an idle worker would keep the tokens through all later steps
 
     return docs.withColumn("alignment", aligned.asNondeterministic()(docs["text"]))
 
@@ -251,6 +252,7 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     """How many links of the corpus hold each pair of ids, and whether no other pair
     of the same second id has more: columns pair, n, best."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        _aligner.cache_clear()  # this worker may have aligned texts before, and still hold their tokens
         for links in (batch["links"][i:i + 500] for batch in batches for i in range(0, len(batch), 500)):
             pairs, n = np.unique(np.frombuffer(b"".join(links), "<i8"), return_counts=True)
             yield pd.DataFrame({"pair": pairs, "n": n})
@@ -286,6 +288,7 @@ def weigh_links(aligned: DataFrame, pairs: DataFrame, broadcast_pairs: int = BRO
 
     @F.pandas_udf("n_best bigint, count_sum bigint, rare array<bigint>")
     def weighed(links: pd.Series) -> pd.DataFrame:
+        _aligner.cache_clear()
         keys, n, best = sent.value
         keys, n, best = np.append(keys, np.iinfo(np.int64).max), np.append(n, 0), np.append(best, False)
         out = []
