@@ -41,6 +41,9 @@ ALIGNED_CHUNKS = 30_000
 # Pairs of tokens counted over the corpus that are sent to every worker, the most
 # frequent ones (16 bytes each); rarer ones are joined.
 BROADCAST_PAIRS = 1_000_000
+# Bytes of texts or links that a worker gets at a time: a text's links take several
+# times its own size.
+BATCH_BYTES = 4_000_000
 ALIGNED = ("n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
            "groups_sha256 string, links binary")
 
@@ -253,13 +256,13 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
     of the same second id has more: columns pair, n, best."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         _aligner.cache_clear()  # this worker may have aligned texts before, and still hold their tokens
-        for links in (batch["links"][i:i + 500] for batch in batches for i in range(0, len(batch), 500)):
-            pairs, n = np.unique(np.frombuffer(b"".join(links), "<i8"), return_counts=True)
+        for batch in batches:
+            pairs, n = np.unique(np.frombuffer(b"".join(batch["links"]), "<i8"), return_counts=True)
             yield pd.DataFrame({"pair": pairs, "n": n})
 
     pairs = (aligned.select("alignment.links").mapInPandas(counted, "pair bigint, n bigint")
              .groupBy("pair").agg(F.sum("n").alias("n")))
-    pairs = stored(pairs.withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF)))
+    pairs = stored(pairs.withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF)), BATCH_BYTES)
     most = pairs.groupBy("b").agg(F.max("n").alias("most"))
     return pairs.join(most, "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
@@ -301,7 +304,7 @@ def weigh_links(aligned: DataFrame, pairs: DataFrame, broadcast_pairs: int = BRO
         return pd.DataFrame(out, columns=["n_best", "count_sum", "rare"])
 
     found = stored(aligned.withColumn("_found", weighed.asNondeterministic()("alignment.links"))
-                   .withColumn("alignment", F.col("alignment").dropFields("links")))
+                   .withColumn("alignment", F.col("alignment").dropFields("links")), BATCH_BYTES)
     rare = (found.select("_row", F.explode("_found.rare").alias("pair")).join(pairs, "pair")
             .groupBy("_row").agg(F.count_if("best").alias("_best"), F.sum("n").alias("_sum")))
     return found.join(rare, "_row", "left").select(
@@ -319,7 +322,7 @@ def document_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     tokenizers = load_tokenizers(spark, os.path.join(folder, BYTE_FILE), os.path.join(folder, MODEL_FILE))
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    aligned = stored(align_documents(docs, tokenizers, keep_groups=False).drop("text"))
+    aligned = stored(align_documents(docs, tokenizers, keep_groups=False).drop("text"), BATCH_BYTES)
     return weigh_links(aligned, count_pairs(aligned)).select(
         "doc_id", *[f"alignment.{c}" for c in ("n_a", "n_b", "n_groups", "n_links")],
         "n_best", "count_sum", "alignment.groups_sha256")

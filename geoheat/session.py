@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Folder under which jobs write their result tables. Falls back to the
 # session's warehouse folder, which a cluster points at shared storage.
 OUTPUT_DIR_CONF = "spark.geoheat.outputDir"
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -63,16 +64,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
             sc.setCheckpointDir(folder)
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, batch_bytes: int | None = None) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps then start from files that outlive any executor, instead of
     computing ``df`` again. Unlike a checkpoint, files carry no conditions over
     from the plan that made them: in a loop those would multiply with every round.
+
+    ``batch_bytes`` bounds what Python functions in ``df`` get at a time, for rows
+    so wide that Spark's usual batches take much memory.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/geoheat-steps/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    if batch_bytes is None:
+        df.write.parquet(path)
+    else:
+        usual = spark.conf.get(BATCH_BYTES_CONF)
+        spark.conf.set(BATCH_BYTES_CONF, batch_bytes)
+        try:
+            df.write.parquet(path)
+        finally:
+            spark.conf.set(BATCH_BYTES_CONF, usual)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -1,7 +1,10 @@
 """Where jobs write: the output folder setting and the shared folder."""
 
-from geoheat.session import (OUTPUT_DIR_CONF, _local_writable, new_run_dir, output_root,
-                             shared_dir)
+import pandas as pd
+from pyspark.sql import functions as F
+
+from geoheat.session import (BATCH_BYTES_CONF, OUTPUT_DIR_CONF, _local_writable, new_run_dir,
+                             output_root, shared_dir, stored)
 
 
 def test_output_root_follows_the_setting(spark, scratch_dir):
@@ -26,3 +29,16 @@ def test_shared_folder_and_run_folders(spark, scratch_dir):
     assert shared_dir(spark)
     a, b = new_run_dir(scratch_dir, "x"), new_run_dir(scratch_dir, "x")
     assert a != b and a.startswith(f"{scratch_dir}/x/run-")
+
+
+def test_wide_rows_reach_python_in_small_batches(spark):
+    @F.pandas_udf("long")
+    def together(rows: pd.Series) -> pd.Series:
+        return pd.Series([len(rows)] * len(rows))
+
+    wide = spark.range(2000, numPartitions=1).select("id", F.repeat(F.lit("x"), 10_000).alias("row"))
+    usual = spark.conf.get(BATCH_BYTES_CONF)
+    kept = stored(wide.select("id", together("row").alias("n")), batch_bytes=1_000_000)
+    assert kept.count() == 2000
+    assert kept.agg(F.max("n")).first()[0] <= 110
+    assert spark.conf.get(BATCH_BYTES_CONF) == usual
