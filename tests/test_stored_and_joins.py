@@ -49,6 +49,24 @@ def test_boxes_beyond_the_bound_are_not_broadcast(spark):
     assert [tuple(r) for r in joined.collect()] == [(1, 0.5, 0.5, 1.0)]
 
 
+def test_wide_boxes_take_few_cells_and_lose_no_point(spark):
+    points = [(lat / 2, lon / 2, 1.0) for lat in range(-179, 180, 7) for lon in range(-359, 360, 9)]
+    boxes = [(1, -90.0, 90.0, -180.0, 180.0), (2, -500.0, 500.0, -500.0, 500.0),
+             (3, 8.0, 24.0, 16.0, 48.0), (4, -89.5, 89.5, 0.5, 5.0), (5, 3.0, 3.5, -179.5, 179.5),
+             (6, -40.5, 31.0, -100.0, 64.5), (7, 10.0, 5.0, 0.0, 50.0)]
+    frame = spark.createDataFrame(boxes, "box_id long, lat_min double, lat_max double, "
+                                  "lon_min double, lon_max double")
+    cells = grid.box_level_cells(frame).groupBy("box_id").count().collect()
+    assert len(cells) == 6 and max(r["count"] for r in cells) <= grid.CELLS_PER_BOX
+    want = sorted((b, *p) for b, south, north, west, east in boxes for p in points
+                  if south < p[0] < north and west < p[1] < east)
+    positions = spark.createDataFrame(points, "latitude double, longitude double, height double")
+    for bound, join in ((2000, "BroadcastHashJoin"), (0, "SortMergeJoin")):
+        joined = grid.points_in_boxes(positions, frame, broadcast_rows=bound)
+        assert join in plan_text(joined)
+        assert sorted(map(tuple, joined.collect())) == want
+
+
 def test_numbering_in_scan_order_is_gapless(spark):
     rows = ranking.number_rows(spark.range(1000).repartition(7), [])
     assert sorted(r.ordinal for r in rows.collect()) == list(range(1000))
