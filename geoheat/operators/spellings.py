place_spellings: match names by their beginning or end

Symptom: The query shuffled many times the size of its input, and most of it was copies of place names.
Evidence: On 1,047,174 city lines and 150,000 census places, 402 of 549 MB shuffled were one row per place for every way to leave out a letter of its name, 12.2 million rows in all.
Fix: A single typing error leaves either the beginning or the end of a name intact, so names are now joined on those two parts. Pairs are told apart by latitude and name before a distance is worked out.
Effect: at 1 GB of input CPU 762 -> 482 s, shuffle 6.79 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2953 -> 2183 s, shuffle 40.76 -> 21.28 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.64 GB, longest task 43 -> 31 s, peak JVM execution memory of a task 579 -> 369 MB; with hot keys, at 1 GB of input CPU 678 -> 598 s, shuffle 6.79 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoheat.functions.sphere import distance_km, with_cube, with_near_cubes
+from geoheat.functions.sphere import EARTH_KM, distance_km, with_cube, with_near_cubes
 from geoheat.operators.register import PLACE
 
 NEAR_KM = 10.0
@@ -19,15 +22,22 @@ def plain_name(name: Column) -> Column:
     return F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
 
 
-def spellings(name: Column) -> Column:
-    """A name and all it becomes without one of its characters.
+def spellings(name: Column, lengths_off: Sequence[int] = (0,)) -> Column:
+    """How a name begins and ends, without the one character between.
 
-    Two names that differ by one missing, added or replaced character, or by two
-    neighbours swapped, always have a spelling in common.
+    A typing error, be it a swap of two neighbours, leaves a name's beginning or its
+    end as it was. Cut for the same length, two names one error apart therefore share
+    one of the two. ``lengths_off`` gives the lengths to cut for, from the name's own.
     """
-    shorter = F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: F.concat(
-        F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name))))
-    return F.array_distinct(F.concat(F.array(name), shorter))
+    found = []
+    for off in lengths_off:
+        length = F.length(name) + off
+        begin = F.greatest(F.floor((length - 1) / 2), F.lit(0)).cast("int")
+        end = F.floor(length / 2).cast("int")
+        found += [F.struct(length.alias("length"), F.lit(at_end).alias("at_end"), text.alias("text"))
+                  for at_end, text in ((False, F.substring(name, F.lit(1), begin)),
+                                       (True, F.substring(name, F.length(name) - end + 1, end)))]
+    return F.array(*found)
 
 
 def typing_errors(a: Column, b: Column) -> Column:
@@ -35,13 +45,16 @@ def typing_errors(a: Column, b: Column) -> Column:
     swapped = F.exists(F.sequence(F.lit(1), F.length(a) - 1), lambda i: F.concat(
         F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)),
         F.substring(a, i, F.lit(1)), F.substring(a, i + 2, F.length(a))) == b)
-    return (F.when(a == b, 0).when(F.levenshtein(a, b, 1) >= 0, 1)
-            .when((F.length(a) == F.length(b)) & (F.length(a) > 1) & swapped, 1))
+    # Two swapped characters count as two changed ones, so few names need the search for a swap.
+    changes = F.levenshtein(a, b, 2)
+    return (F.when(changes.between(0, 1), changes)
+            .when((changes == 2) & (F.length(a) == F.length(b)) & (F.length(a) > 1) & swapped, 1))
 
 
-def _meeting_keys(name: str) -> Column:
-    """One row per spelling of a name, as a single number for the spelling and its cube."""
-    return F.explode(F.transform(spellings(F.col(name)), lambda s: F.xxhash64("cube", s))).alias("key")
+def _meeting_keys(name: str, lengths_off: Sequence[int] = (0,)) -> Column:
+    """One row per part of a name, as a single number for the part and its cube."""
+    return F.explode(F.transform(spellings(F.col(name), lengths_off),
+                                 lambda s: F.xxhash64("cube", s))).alias("key")
 
 
 def match_places(census: DataFrame, register: DataFrame, near_km: float = NEAR_KM) -> DataFrame:
@@ -49,7 +62,7 @@ def match_places(census: DataFrame, register: DataFrame, near_km: float = NEAR_K
 
     The place with the fewest typing errors (0 or 1) counts, then the nearest, then
     the smallest by name and position; its columns are NULL where none fits. Names
-    meet through the spellings they share within a cube of space, so neither a
+    meet through a beginning or end they share within a cube of space, so neither a
     common name nor a crowded area is compared as a whole.
     """
     on_globe = F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
@@ -59,17 +72,20 @@ def match_places(census: DataFrame, register: DataFrame, near_km: float = NEAR_K
                                       plain_name(F.col("name")).alias("name")).where("name != ''"),
         side, near_km)
     listed = listed.select("place_id", "name", F.col("latitude").alias("_lat"),
-                           F.col("longitude").alias("_lon"), _meeting_keys("name"))
+                           F.col("longitude").alias("_lon"), _meeting_keys("name", (-1, 0, 1)))
     known = with_cube(register.select(*PLACE, "population",
                                       plain_name(F.col("city")).alias("_name")), side)
-    known = known.select(*PLACE, "population", _meeting_keys("_name"))
+    known = known.select(*PLACE, "population", "_name", _meeting_keys("_name"))
     distance = distance_km(F.col("_lat"), F.col("_lon"), F.col("latitude"), F.col("longitude"))
+    # Most pairs are told apart by latitude or name, before any distance is worked out.
+    most_degrees = math.degrees(near_km / EARTH_KM) + 1e-6
     # Spark doesn't see how many rows the spellings make, and would broadcast them all.
     best = (listed.hint("merge").join(known, "key")
-            .withColumn("_name", plain_name(F.col("city")))
+            .where((F.abs(F.col("latitude") - F.col("_lat")) <= most_degrees)
+                   & (F.levenshtein("name", "_name", 2) >= 0) & (distance <= near_km))
             .select("place_id", typing_errors(F.col("name"), F.col("_name")).alias("errors"),
                     distance.alias("distance_km"), *PLACE, "population")
-            .where(F.col("errors").isNotNull() & (F.col("distance_km") <= near_km))
+            .where("errors is not null")
             .groupBy("place_id").agg(F.min(F.struct(
                 "errors", "distance_km", *PLACE, "population")).alias("best")))
     return census.select("place_id", F.col("population").alias("census_population")).join(

@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from geoheat.operators import areas, density, heights, larger, spellings, visible
 from geoheat.operators.register import PLACE, PLACE_SCHEMA, city_register
@@ -190,6 +191,40 @@ def test_spellings_find_every_single_error(spark):
         assert got[i] == ((0 if n.strip().lower() == name else 1) if fits else None), n
 
 
+def one_error_apart(a, b):
+    """0, 1 or None, by trying every typing error."""
+    if a == b:
+        return 0
+    letters = set(b) | {"x"}
+    changed = {a[:i] + a[i + 1:] for i in range(len(a))} | {
+        a[:i] + c + a[i + skip:] for i in range(len(a) + 1) for c in letters for skip in (0, 1)} | {
+        a[:i] + a[i + 1] + a[i] + a[i + 2:] for i in range(len(a) - 1)}
+    return 1 if b in changed else None
+
+
+def test_short_names_meet_as_in_a_full_search(spark):
+    names = ["".join(n) for k in range(1, 6) for n in itertools.product("aé", repeat=k)]
+    census = [(i, n, 5.0, 5.0, None) for i, n in enumerate([*names, None, " "])]
+    known = [("aa", str(i), n, 5.0, 5.0, i) for i, n in enumerate([*names[::3], " ", None])]
+    register = spark.createDataFrame(known, POPULATED)
+    got = spellings.match_places(spark.createDataFrame(
+        census, "place_id bigint, name string, latitude double, longitude double, population bigint"),
+        register).collect()
+    assert len(got) == len(census)
+    for r in got:
+        name = (census[r.place_id][1] or "").strip()
+        fits = [(errors, *known_place[:3]) for known_place in known if name and known_place[2] is not None
+                and (errors := one_error_apart(name, known_place[2].strip())) is not None]
+        assert (r.errors, r.country, r.region, r.city) == min(fits, default=(None,) * 4), name
+
+
+def test_a_long_name_is_looked_up_no_more_often_than_a_short_one(spark):
+    names = spark.createDataFrame([("ur",), ("llanfairpwllgwyngyll",)], "name string")
+    for lengths_off in ((0,), (-1, 0, 1)):
+        parts = spellings.spellings(F.col("name"), lengths_off)
+        assert {r.n for r in names.select(F.size(parts).alias("n")).collect()} == {2 * len(lengths_off)}
+
+
 def test_density_keeps_everybody(spark):
     zooms = [ZOOM_1, Zoom(3, 5.625, 11.25, 32, 32, "elevation_3")]
     towns = places(spark, [(0, 179.9), (90, -180), (-90, 180), (45, 7)], lambda i: 16 * (i + 1))
